@@ -81,6 +81,15 @@ def inventory_batch_counts(batch: DataFrame, film: DataFrame) -> DataFrame:
         "'null_film_id', null_film_id, 'unknown_film', unknown_film) AS (check_name, observed)")
 
 
+def land_and_check_batch(batch: DataFrame, batch_id: int, schema: T.StructType, landing_dir: str,
+                         report_dir: str, batch_checks) -> None:
+    """Land one micro-batch and record its counts; running it again changes nothing."""
+    target = f"{landing_dir}/batch_id={batch_id}"
+    batch.write.mode("overwrite").parquet(target)
+    landed = batch.sparkSession.read.schema(schema).parquet(target)
+    batch_checks(landed).coalesce(1).write.mode("overwrite").parquet(f"{report_dir}/batch_id={batch_id}")
+
+
 def stream_ingest_with_checks(spark: SparkSession, source_dir: str, schema: T.StructType,
                               landing_dir: str, report_dir: str, checkpoint_dir: str,
                               batch_checks, max_files_per_trigger: int | None = None,
@@ -95,10 +104,7 @@ def stream_ingest_with_checks(spark: SparkSession, source_dir: str, schema: T.St
     """
 
     def land_and_check(batch: DataFrame, batch_id: int) -> None:
-        target = f"{landing_dir}/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(target)
-        landed = batch.sparkSession.read.schema(schema).parquet(target)
-        batch_checks(landed).coalesce(1).write.mode("overwrite").parquet(f"{report_dir}/batch_id={batch_id}")
+        land_and_check_batch(batch, batch_id, schema, landing_dir, report_dir, batch_checks)
 
     stream = read_arrivals(spark, source_dir, schema, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(land_and_check)
