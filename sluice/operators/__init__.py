@@ -1,10 +1,10 @@
 """Operators over DataFrames: checks, loads, reconciliation, models and check suites."""
 
-from sluice.operators.checks import (approx_distinct_keys, check_any_present, check_condition,
+from sluice.operators.checks import (approx_distinct_keys, approx_distinct_keys_of, check_any_present, check_condition,
                                      check_consistency, check_foreign_key, check_max_length,
                                      check_missing_children, check_not_null, check_range, check_row_count,
                                      check_unique, check_unreferenced, duplicates_ignoring_case,
-                                     find_duplicates, is_not_empty, not_in, null_counts, reference_counts,
+                                     find_duplicates, is_not_empty, not_in, unmatched_keys, null_counts, reference_counts,
                                      repeated_rows, row_count, rows_matching)
 from sluice.operators.ingest import (LoadLog, LoadResult, backfill_hourly, cast_columns, full_refresh,
                                      high_watermark, incremental_extract, incremental_load, ordered_page,

@@ -121,10 +121,30 @@ def approx_distinct_keys(df: DataFrame, column: str, table_name: str, rsd: float
     The sketch is merged map-side, so the cost is one scan with no shuffle of rows;
     ``rsd=0.01`` keeps the error near 1%.
     """
-    return df.agg(
+    return approx_distinct_keys_of({table_name: (df, column)}, rsd)
+
+
+def approx_distinct_keys_of(tables: dict, rsd: float = 0.01) -> DataFrame:
+    """``approx_distinct_keys`` of several tables, ``{name: (df, key column)}``, as one job.
+
+    The key columns of all tables are stacked under their table name and grouped
+    once, so every table costs a scan but the sketches share one aggregate. Keys
+    of differing types are replaced by their 64-bit hash, which leaves the
+    estimate unchanged.
+    """
+    types = {df.schema[key].dataType for df, key in tables.values()}
+
+    def key_of(df, key):
+        c = F.col(key)
+        return c if len(types) == 1 else F.when(c.isNotNull(), F.xxhash64(c))
+
+    stacked = None
+    for name, (df, key) in tables.items():
+        part = df.select(F.lit(name).alias("table_name"), key_of(df, key).alias("__key"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    return stacked.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.approx_count_distinct(F.col(column), rsd).cast("double").alias("distinct_estimate"),
-    ).select(F.lit(table_name).alias("table_name"), "row_count", "distinct_estimate")
+        F.approx_count_distinct("__key", rsd).cast("double").alias("distinct_estimate"))
 
 
 # --- duplicates ---------------------------------------------------------------
@@ -181,22 +201,57 @@ def duplicates_ignoring_case(df: DataFrame, column: str, key_name: str | None =
 # --- references ---------------------------------------------------------------
 
 
-def _parent_keys(parent: DataFrame, parent_cols: list[str]) -> DataFrame:
-    names = [f"{_PARENT_KEY}{i}" for i in range(len(parent_cols))]
-    keys = parent.select(*[F.col(c).alias(n) for c, n in zip(parent_cols, names)])
-    keys = keys.where(" AND ".join(f"{n} IS NOT NULL" for n in names))
-    # The distinct is hash-partitioned on the key, which the join reuses.
-    return keys.distinct()
+def _distinct_keys(df: DataFrame, cols: list[str], prefix: str) -> DataFrame:
+    """The distinct non-NULL values of ``cols``, renamed ``<prefix>0``, ``<prefix>1``, ...
+
+    The distinct runs partially on every partition before its shuffle, so a key
+    held by a third of all rows still moves once per partition, and the shuffle
+    moves keys, never whole rows.
+    """
+    names = [f"{prefix}{i}" for i in range(len(cols))]
+    keys = df.select(*[F.col(c).alias(n) for c, n in zip(cols, names)])
+    return keys.where(" AND ".join(f"{n} IS NOT NULL" for n in names)).distinct()
 
 
-def _key_match(child: DataFrame, keys: DataFrame, child_cols: list[str]) -> Column:
+def _match(left: DataFrame, left_cols: list[str], keys: DataFrame, prefix: str) -> Column:
     cond = None
-    for i, c in enumerate(child_cols):
-        term = child[c] == keys[f"{_PARENT_KEY}{i}"]
+    for i, c in enumerate(left_cols):
+        term = left[c] == keys[f"{prefix}{i}"]
         cond = term if cond is None else cond & term
     return cond
 
 
+def unmatched_keys(child: DataFrame, parent: DataFrame, child_cols: list[str],
+                   parent_cols: list[str]) -> DataFrame:
+    """Distinct non-NULL child keys (``__key0``...) equal to no non-NULL parent key.
+
+    A join of two distinct key sets: neither side carries whole rows, and neither
+    side can be skewed, since every key occurs once. It is written as a left
+    outer join keeping the unmatched keys rather than as an anti join, because
+    the optimizer would push an anti join below the child's distinct and probe
+    every child row instead of every child key.
+    """
+    child_keys = _distinct_keys(child, child_cols, "__key")
+    parent_keys = _distinct_keys(parent, parent_cols, _PARENT_KEY)
+    cond = None
+    for i in range(len(child_cols)):
+        term = child_keys[f"__key{i}"] == parent_keys[f"{_PARENT_KEY}{i}"]
+        cond = term if cond is None else cond & term
+    joined = child_keys.join(parent_keys, cond, "left_outer")
+    return joined.where(F.col(f"{_PARENT_KEY}0").isNull()).select(
+        *[f"__key{i}" for i in range(len(child_cols))])
+
+
+def _rows_with_keys(df: DataFrame, cols: list[str], keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose key is among ``keys``: a semi join on the (usually few) keys.
+
+    Adaptive execution broadcasts ``keys`` when its measured size is small, so
+    ``df`` is then filtered where it lies and never shuffled; otherwise the semi
+    join is a sort-merge join whose skewed partitions are split.
+    """
+    return df.join(keys, _match(df, cols, keys, "__key"), "left_semi")
+
+
 def parent_key_state(parent: DataFrame, parent_col: str) -> Column:
     """A scalar subquery: 0 if the parent is empty, 1 if it has a NULL key, else 2."""
     n_rows = F.count(F.lit(1))
@@ -209,26 +264,28 @@ def not_in(child: DataFrame, parent: DataFrame, child_columns: str | Sequence[st
            parent_columns: str | Sequence[str] | None = None, nulls: str = "sql") -> DataFrame:
     """Child rows whose key is not among the parent's keys; all child columns, repeats kept.
 
-    Runs as a left anti join on the non-NULL parent keys, never as a null-aware
-    broadcast: the parent may be as large as the child. With ``nulls="sql"`` the
-    parent's emptiness and NULL-ness is one scalar subquery evaluated once.
+    Keys first: the distinct child keys that match no parent key are found by an
+    anti join of two key sets, then the child rows holding those keys are picked
+    by a semi join. The child's rows are never shuffled whole, and no null-aware
+    broadcast of the parent is needed, however large it is. With ``nulls="sql"``
+    the parent's emptiness and NULL-ness is one scalar subquery evaluated once;
+    child rows with a NULL key are read through a pushed ``IS NULL`` filter.
     Composite keys support ``nulls="ignore"`` only.
     """
     child_cols = _cols(child_columns)
     parent_cols = _cols(parent_columns) if parent_columns is not None else child_cols
     if len(child_cols) != len(parent_cols):
         raise ValueError("child and parent keys need the same number of columns")
-    keys = _parent_keys(parent, parent_cols)
-    if nulls == "ignore":
-        present = child.where(" AND ".join(f"`{c}` IS NOT NULL" for c in child_cols))
-        return present.join(keys, _key_match(present, keys, child_cols), "left_anti")
-    if nulls != "sql":
+    if nulls not in ("sql", "ignore"):
         raise ValueError(f"nulls must be 'sql' or 'ignore', not {nulls!r}")
-    if len(child_cols) != 1:
+    if nulls == "sql" and len(child_cols) != 1:
         raise ValueError("the SQL NULL rule applies to single-column keys; use nulls='ignore'")
+    orphans = _rows_with_keys(child, child_cols, unmatched_keys(child, parent, child_cols, parent_cols))
+    if nulls == "ignore":
+        return orphans
     state = parent_key_state(parent, parent_cols[0])
-    missing = child.join(keys, _key_match(child, keys, child_cols), "left_anti")
-    return missing.where((state == 0) | ((state == 2) & F.col(child_cols[0]).isNotNull()))
+    null_children = child.where(F.col(child_cols[0]).isNull() & (state == 0))
+    return orphans.where(state != 1).unionByName(null_children)
 
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, child_columns: str | Sequence[str],
@@ -248,26 +305,33 @@ def check_missing_children(parent: DataFrame, child: DataFrame, parent_columns:
     """Parent rows with no child row of equal, non-NULL key (outer join semantics).
 
     A parent row with a NULL key never matches and is always reported. Several
-    children of one parent count as one match.
+    children of one parent count as one match. Keys first, as in ``not_in``.
     """
     parent_cols = _cols(parent_columns)
     child_cols = _cols(child_columns) if child_columns is not None else parent_cols
-    keys = _parent_keys(child, child_cols)
-    return parent.join(keys, _key_match(parent, keys, parent_cols), "left_anti")
+    childless = _rows_with_keys(parent, parent_cols, unmatched_keys(parent, child, parent_cols, child_cols))
+    any_null = None
+    for c in parent_cols:
+        any_null = F.col(c).isNull() if any_null is None else any_null | F.col(c).isNull()
+    return childless.unionByName(parent.where(any_null))
 
 
 def reference_counts(child: DataFrame, parent: DataFrame, child_column: str, parent_column: str) -> DataFrame:
     """One row: ``child_rows``, ``null_rows`` and ``orphan_rows`` of one reference.
 
     Orphans are child rows with a non-NULL key equal to no non-NULL parent key.
-    The orphan count comes from a left outer join against the distinct parent
-    keys, so all three counts need a single pass over the child.
+    The child is first reduced to a row count per key (partially, on each
+    partition), and only those counts meet the distinct parent keys.
     """
-    keys = _parent_keys(parent, [parent_column])
-    matched = child.select(F.col(child_column).alias("__child_key")).join(
-        keys, F.col("__child_key") == keys[f"{_PARENT_KEY}0"], "left_outer")
+    per_key = child.groupBy(F.col(child_column).alias("__child_key")).agg(F.count(F.lit(1)).alias("__n"))
+    keys = _distinct_keys(parent, [parent_column], _PARENT_KEY)
+    matched = per_key.join(keys, per_key["__child_key"] == keys[f"{_PARENT_KEY}0"], "left_outer")
+
+    def total(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("__n"))), F.lit(0)).cast("bigint")
+
     return matched.agg(
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count_if(F.col("__child_key").isNull()).alias("null_rows"),
-        F.count_if(F.col("__child_key").isNotNull() & F.col(f"{_PARENT_KEY}0").isNull()).alias("orphan_rows"),
+        total(F.lit(True)).alias("child_rows"),
+        total(F.col("__child_key").isNull()).alias("null_rows"),
+        total(F.col("__child_key").isNotNull() & F.col(f"{_PARENT_KEY}0").isNull()).alias("orphan_rows"),
     )

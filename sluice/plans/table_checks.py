@@ -329,11 +329,8 @@ def null_counts_by_column(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_key_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact rows and estimated distinct keys of every table, a cheap duplicate screen."""
-    parts = [checks.approx_distinct_keys(table(spark, base_dir, t), TABLE_KEYS[t], t) for t in CATALOGUE_TABLES]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return checks.approx_distinct_keys_of(
+        {t: (table(spark, base_dir, t), TABLE_KEYS[t]) for t in CATALOGUE_TABLES})
 
 
 def _null_counts_sql() -> str:

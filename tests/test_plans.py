@@ -47,7 +47,7 @@ def test_not_in_never_needs_a_broadcast(spark, sf001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         text = plan(table_checks.films_with_unknown_language(spark, sf001))
-        assert "SortMergeJoin LeftAnti" in text
+        assert "SortMergeJoin" in text and "LeftSemi" in text
         assert "Broadcast" not in text
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
@@ -78,3 +78,12 @@ def test_missed_late_keys_uses_anti_join(spark, sf001):
     film = spark.read.parquet(f"{sf001}/film.parquet")
     raw = spark.read.parquet(f"{sf001}/raw_film.parquet")
     assert "LeftAnti" in plan(reconcile.missed_late_keys(film, raw, "film_id"))
+
+
+def test_reference_check_shuffles_keys_not_rows(spark, sf001):
+    text = plan(table_checks.inventory_with_unknown_film(spark, sf001))
+    assert "LeftSemi" in text and "LeftOuter" in text and "LeftAnti" not in text
+    # Every exchange moves a single key column.
+    for line in text.splitlines():
+        if line.startswith("Arguments: hashpartitioning("):
+            assert line.count("#") == 1
