@@ -187,3 +187,67 @@ SELECT * FROM film f
 WHERE f.film_id IS NOT NULL AND f.film_id <= (SELECT max(film_id) FROM raw_film)
   AND NOT EXISTS (SELECT 1 FROM raw_film r WHERE r.film_id = f.film_id)
 """
+
+
+# --- load health ----------------------------------------------------------------------------------
+
+# Landed tables and the source each one copies, with its key.
+LANDED_PAIRS = (("raw_actor", "actor", "actor_id"), ("raw_film", "film", "film_id"))
+
+
+def load_lag_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the watermark strategy leaves behind, per landed table.
+
+    ``watermark``: the landed maximum key; ``pending_rows``: source rows above it,
+    which the next load copies; ``missed_rows``: source rows at or below it
+    whose key never landed (late keys, never copied); ``null_key_rows``: source
+    rows with no key, copied only by a first load.
+    """
+    parts = []
+    for target, source_name, key in LANDED_PAIRS:
+        source, landed = table(spark, base_dir, source_name), table(spark, base_dir, target)
+        mark = landed.select(F.max(key)).scalar()
+        missed = reconcile.missed_late_keys(source, landed, key).select(F.count(F.lit(1))).scalar()
+        counts = source.agg(
+            F.count_if(F.col(key) > mark).alias("pending_rows"),
+            F.count_if(F.col(key).isNull()).alias("null_key_rows"))
+        parts.append(counts.select(
+            F.lit(target).alias("table_name"), mark.alias("watermark"),
+            F.coalesce("pending_rows", F.lit(0)).cast("bigint").alias("pending_rows"),
+            missed.cast("bigint").alias("missed_rows"), F.col("null_key_rows").cast("bigint")))
+    return parts[0].unionByName(parts[1])
+
+
+LOAD_LAG_REPORT_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT max({k}) FROM {t}) AS watermark, "
+    f"(SELECT count(*) FROM {s} WHERE {k} > (SELECT max({k}) FROM {t})) AS pending_rows, "
+    f"(SELECT count(*) FROM {s} x WHERE x.{k} <= (SELECT max({k}) FROM {t}) "
+    f"AND NOT EXISTS (SELECT 1 FROM {t} y WHERE y.{k} = x.{k})) AS missed_rows, "
+    f"(SELECT count(*) FROM {s} WHERE {k} IS NULL) AS null_key_rows"
+    for t, s, k in LANDED_PAIRS)
+
+
+def freshness_lag_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each landed table trails its source in time.
+
+    ``source_latest`` and ``target_latest`` are the latest ``last_update`` of each
+    side; ``lag_seconds`` is the whole seconds between them (0 when the copy is
+    current).
+    """
+    parts = []
+    for target, source_name, _ in LANDED_PAIRS:
+        source_latest = table(spark, base_dir, source_name).select(F.max("last_update")).scalar()
+        target_latest = table(spark, base_dir, target).select(F.max("last_update")).scalar()
+        parts.append(spark.range(1).select(
+            F.lit(target).alias("table_name"), source_latest.alias("source_latest"),
+            target_latest.alias("target_latest"),
+            F.timestamp_diff("SECOND", target_latest, source_latest).cast("bigint").alias("lag_seconds")))
+    return parts[0].unionByName(parts[1])
+
+
+FRESHNESS_LAG_REPORT_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT max(last_update) FROM {s}) AS source_latest, "
+    f"(SELECT max(last_update) FROM {t}) AS target_latest, "
+    f"CAST(trunc((epoch_us((SELECT max(last_update) FROM {s})) - epoch_us((SELECT max(last_update) FROM {t})))"
+    f" / 1000000.0) AS BIGINT) AS lag_seconds"
+    for t, s, _ in LANDED_PAIRS)

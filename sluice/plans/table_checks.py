@@ -344,3 +344,15 @@ def _null_counts_sql() -> str:
 
 
 NULL_COUNTS_BY_COLUMN_SQL = _null_counts_sql()
+
+
+CATEGORY_NAME_DUPLICATES_IGNORING_CASE_SQL = """
+SELECT lower(rtrim(name, ' ')) AS name_key, count(*) AS n, count(DISTINCT name) AS variants
+FROM category WHERE name IS NOT NULL
+GROUP BY 1 HAVING count(*) > 1
+"""
+
+
+def category_name_duplicates_ignoring_case(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category names that a case-insensitive source database would see as equal."""
+    return checks.duplicates_ignoring_case(table(spark, base_dir, "category"), "name", key_name="name_key")

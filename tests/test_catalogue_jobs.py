@@ -30,6 +30,9 @@ CASES = [
     (models.language_ids_and_null, models.LANGUAGE_IDS_AND_NULL_SQL),
     (models.store_category_names, models.CATEGORY_NAMES_SQL),
     (models.film_view, models.FILM_VIEW_SQL),
+    (models.load_lag_report, models.LOAD_LAG_REPORT_SQL),
+    (models.freshness_lag_report, models.FRESHNESS_LAG_REPORT_SQL),
+    (table_checks.category_name_duplicates_ignoring_case, table_checks.CATEGORY_NAME_DUPLICATES_IGNORING_CASE_SQL),
     (table_checks.actor_id_duplicates, table_checks.ACTOR_ID_DUPLICATES_SQL),
     (table_checks.language_id_duplicates, table_checks.LANGUAGE_ID_DUPLICATES_SQL),
     (table_checks.category_id_consistency, table_checks.CATEGORY_ID_CONSISTENCY_SQL),
