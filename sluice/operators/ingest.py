@@ -39,6 +39,7 @@ LOAD_LOG_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("event", T.StringType()),
     T.StructField("watermark_before", T.StringType()),
+    T.StructField("watermark_after", T.StringType()),
     T.StructField("logged_at", T.TimestampNTZType()),
 ])
 
@@ -108,18 +109,32 @@ class LoadLog:
         self.store = store
         self.table = table
 
-    def _write(self, run_id: str, table_name: str, event: str, watermark: str | None) -> None:
+    def _write(self, run_id: str, table_name: str, event: str, before: str | None, after: str | None) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        row = self.store.spark.createDataFrame([(run_id, table_name, event, watermark, now)], LOAD_LOG_SCHEMA)
+        row = self.store.spark.createDataFrame([(run_id, table_name, event, before, after, now)], LOAD_LOG_SCHEMA)
         self.store.append(self.table, row)
 
     def start(self, table_name: str, watermark: str | None) -> str:
         run_id = uuid.uuid4().hex
-        self._write(run_id, table_name, "started", watermark)
+        self._write(run_id, table_name, "started", watermark, None)
         return run_id
 
-    def commit(self, run_id: str, table_name: str) -> None:
-        self._write(run_id, table_name, "committed", None)
+    def commit(self, run_id: str, table_name: str, watermark_after: str | None = None) -> None:
+        self._write(run_id, table_name, "committed", None, watermark_after)
+
+    def committed_watermark(self, table_name: str):
+        """``(True, watermark text)`` of the latest committed load of ``table_name``.
+
+        ``(False, None)`` when no load has committed, or when a load is still
+        unfinished: its rows may be partly landed, so the log cannot vouch for
+        the table's maximum until it is resumed.
+        """
+        if not self.store.exists(self.table) or self.unfinished(table_name) is not None:
+            return False, None
+        row = (self.store.read(self.table)
+               .where((F.col("table_name") == table_name) & (F.col("event") == "committed"))
+               .orderBy(F.col("logged_at").desc()).select("watermark_after").first())
+        return (True, row["watermark_after"]) if row else (False, None)
 
     def unfinished(self, table_name: str):
         """The oldest unfinished run of ``table_name`` as (run_id, watermark text), or None."""
@@ -164,23 +179,35 @@ def _later(a: str | None, b: str | None, data_type: T.DataType, spark: SparkSess
 
 
 def incremental_load(source: DataFrame, store, table: str, key: str,
-                     log: LoadLog | None = None) -> LoadResult:
+                     log: LoadLog | None = None, watermark_from: str = "table") -> LoadResult:
     """Append the source rows above the landed watermark to ``table`` of ``store``.
 
     Creates the table (with the source schema) when absent, matches columns by
     name and raises ``SchemaMismatchError`` before writing anything if the
-    schemas differ. Returns the audit; the row count is observed on the write
-    itself rather than by a second scan.
+    schemas differ. Returns the audit; the row count and the largest appended
+    key are observed on the write itself rather than by a second scan.
+
+    ``watermark_from="table"`` reads the watermark as the table's maximum key.
+    ``"log"`` takes it from the load log's latest committed load instead, which
+    costs a read of a few log rows rather than a scan of the table's key column,
+    and falls back to the table when the log cannot vouch for it. It relies on
+    this loader being the table's only writer.
     """
     _check_schema(source, store, table)
-    before = watermark_value(store.read(table), key)[1] if store.exists(table) else None
+    before, known = None, False
+    if watermark_from == "log" and log is not None:
+        known, before = log.committed_watermark(table)
+    elif watermark_from not in ("table", "log"):
+        raise ValueError(f"watermark_from must be 'table' or 'log', not {watermark_from!r}")
+    if not known and store.exists(table):
+        before = watermark_value(store.read(table), key)[1]
     key_type = source.schema[key].dataType
     batch = incremental_extract(source, key, _typed_literal(before, key_type))
     run_id = log.start(table, before) if log else None
     rows, max_key = _observe_and_append(batch, store, table, key)
-    if log:
-        log.commit(run_id, table)
     after = _later(before, max_key, key_type, source.sparkSession)
+    if log:
+        log.commit(run_id, table, after)
     return LoadResult(table, before, after, rows)
 
 
@@ -208,8 +235,8 @@ def resume_load(source: DataFrame, store, table: str, key: str, log: LoadLog) ->
     # Materialise the difference before appending: it reads the table it writes to.
     staged = stage_rows(missing, store, table)
     rows, max_key = _observe_and_append(staged, store, table, key)
-    log.commit(run_id, table)
     current = watermark_value(store.read(table), key)[1]
+    log.commit(run_id, table, current)
     return LoadResult(table, before, current, rows)
 
 

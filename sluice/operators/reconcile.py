@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators.checks import find_duplicates
+from sluice.operators.checks import find_duplicates, not_in
 
 
 def reconcile_join(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
@@ -64,25 +64,34 @@ def reconcile_rows(source: DataFrame, target: DataFrame, key: str,
     * ``changed``: the sets of distinct full rows differ (NULL equals NULL);
     * ``repeated``: the same distinct rows, in different numbers.
 
-    Keys with equal rows and counts give no row. The set comparison is exact: a
-    set difference (an anti join on every column, NULL-safe) in each direction,
-    done on distinct rows so that repeats of one row cost one comparison.
+    Keys with equal rows and counts give no row. Two shuffles do the work: the
+    row counts of both sides are one grouping of the stacked keys, and the set
+    comparison is one full outer join of the two sides' distinct rows on every
+    column (NULL-safe). The join is exact; repeats of a row cost one comparison.
     """
     columns = list(columns or source.columns)
     src = source.where(F.col(key).isNotNull()).select(*columns)
     tgt = target.where(F.col(key).isNotNull()).select(*columns)
-    counts = (src.groupBy(key).agg(F.count(F.lit(1)).alias("source_rows"))
-              .join(tgt.groupBy(key).agg(F.count(F.lit(1)).alias("target_rows")), key, "full_outer")
-              .na.fill(0, ["source_rows", "target_rows"]))
-    differing = (src.subtract(tgt).select(key).union(tgt.subtract(src).select(key))
-                 .distinct().withColumn("__differs", F.lit(True)))
+    counts = (src.select(key, F.lit(1).alias("__s"), F.lit(0).alias("__t"))
+              .unionByName(tgt.select(key, F.lit(0).alias("__s"), F.lit(1).alias("__t")))
+              .groupBy(key).agg(F.sum("__s").cast("bigint").alias("source_rows"),
+                                F.sum("__t").cast("bigint").alias("target_rows")))
+    left = src.distinct().withColumn("__in_source", F.lit(True))
+    right = tgt.distinct().withColumn("__in_target", F.lit(True))
+    same_row = None
+    for c in columns:
+        term = left[c].eqNullSafe(right[c])
+        same_row = term if same_row is None else same_row & term
+    paired = left.join(right, same_row, "full_outer")
+    differing = (paired.where(F.col("__in_source").isNull() | F.col("__in_target").isNull())
+                 .select(F.coalesce(left[key], right[key]).alias(key)).distinct()
+                 .withColumn("__differs", F.lit(True)))
     status = (F.when(F.col("target_rows") == 0, "missing_in_target")
               .when(F.col("source_rows") == 0, "missing_in_source")
               .when(F.col("__differs"), "changed")
               .when(F.col("source_rows") != F.col("target_rows"), "repeated"))
     return (counts.join(differing, key, "left")
-            .select(key, status.alias("status"), F.col("source_rows").cast("bigint"),
-                    F.col("target_rows").cast("bigint"))
+            .select(key, status.alias("status"), "source_rows", "target_rows")
             .where(F.col("status").isNotNull()))
 
 
@@ -90,13 +99,12 @@ def missed_late_keys(source: DataFrame, landed: DataFrame, key: str) -> DataFram
     """Source rows the watermark will never load: key at or below it, never landed.
 
     The watermark is a scalar subquery over the landed keys; the "never landed"
-    test is an anti join against the distinct landed keys. With no landed key the
-    result is empty. Repeats are kept.
+    test is ``not_in`` with NULLs ignored, which compares distinct keys first.
+    With no landed key the result is empty. Repeats are kept.
     """
     mark = landed.select(F.max(F.col(key))).scalar()
-    landed_keys = landed.select(F.col(key).alias("__landed")).where("__landed IS NOT NULL").distinct()
     below = source.where(F.col(key).isNotNull() & (F.col(key) <= mark))
-    return below.join(landed_keys, below[key] == landed_keys["__landed"], "left_anti")
+    return not_in(below, landed, key, key, nulls="ignore")
 
 
 def value_shared_by_rows(report: DataFrame, column: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Structured Streaming jobs: landing arriving files, checking micro-batches, counting keys."""
 
-from sluice.streaming.ingest import (inventory_batch_counts, land_and_check_batch, landed_batches, read_arrivals, read_landed,
-                                     repeated_keys, running_report, stream_ingest, stream_ingest_with_checks,
-                                     stream_key_counts)
+from sluice.streaming.ingest import (inventory_batch_counts, land_and_check_batch, landed_batches,
+                                     read_arrivals, read_landed, repeated_keys, running_report, static_key_set,
+                                     stream_ingest, stream_ingest_with_checks, stream_key_counts)
 
 __all__ = [
     "inventory_batch_counts", "land_and_check_batch", "landed_batches", "read_arrivals", "read_landed", "repeated_keys",
-    "running_report", "stream_ingest", "stream_ingest_with_checks", "stream_key_counts",
+    "running_report", "static_key_set", "stream_ingest", "stream_ingest_with_checks", "stream_key_counts",
 ]

@@ -68,9 +68,23 @@ def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
     return spark.read.parquet(landing_dir)
 
 
-def inventory_batch_counts(batch: DataFrame, film: DataFrame) -> DataFrame:
-    """The checks of one micro-batch of inventory rows, one row per check."""
-    unknown = not_in(batch, film, "film_id", "film_id", nulls="ignore").select(F.count(F.lit(1))).scalar()
+def static_key_set(df: DataFrame, column: str, path: str) -> DataFrame:
+    """The distinct non-NULL values of ``column``, written once to ``path`` and read back.
+
+    A stream checks every micro-batch against the same static table; reading
+    its key set from one stored copy spares recomputing it for each batch.
+    """
+    df.where(F.col(column).isNotNull()).select(column).distinct().write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def inventory_batch_counts(batch: DataFrame, film_keys: DataFrame) -> DataFrame:
+    """The checks of one micro-batch of inventory rows, one row per check.
+
+    ``film_keys`` holds the known film ids (see ``static_key_set``); a film id
+    absent from it is unknown.
+    """
+    unknown = not_in(batch, film_keys, "film_id", "film_id", nulls="ignore").select(F.count(F.lit(1))).scalar()
     counts = batch.agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(F.col("inventory_id").isNull()).alias("null_inventory_id"),
@@ -122,9 +136,13 @@ def landed_batches(spark: SparkSession, landing_dir: str, schema: T.StructType)
     return spark.read.schema(schema).parquet(landing_dir).select(*schema.fieldNames())
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def stream_key_counts(spark: SparkSession, source_dir: str, schema: T.StructType, key: str,
                       repeats_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                      available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                      available_now: bool = True, processing_time: str | None = None,
+                      rocksdb_state: bool = True) -> StreamingQuery:
     """Count every non-NULL key over the whole stream; record keys seen twice or more.
 
     The counts live in the state store (keyed by ``key``; RocksDB keeps large
@@ -133,7 +151,16 @@ def stream_key_counts(spark: SparkSession, source_dir: str, schema: T.StructType
     counted. Each batch emits only the keys it updated; of those, the ones at two
     or more are written to ``repeats_dir/batch_id=b``, replacing that folder on a
     replay.
+
+    One count per distinct key is kept, so the state grows with the number of
+    keys: ``rocksdb_state`` selects the RocksDB state store, which keeps it on
+    local disk rather than on the executor heap. A restarted query keeps the
+    store its checkpoint was made with. The state's partition count is fixed by
+    ``spark.sql.shuffle.partitions`` at the first start; size it for the key
+    count before the first run.
     """
+    if rocksdb_state:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
     def record(updated: DataFrame, batch_id: int) -> None:
         (updated.where(F.col("n") >= 2).write.mode("overwrite")

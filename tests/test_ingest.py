@@ -176,3 +176,17 @@ def test_high_watermark_ignores_nulls(spark):
     df = spark.createDataFrame([(None,), (4,), (4,)], "id BIGINT")
     assert ingest.high_watermark(df, "id", "t").first().watermark == 4
     assert ingest.high_watermark(df.where(F.col("id").isNull()), "id").first().watermark is None
+
+
+def test_watermark_from_the_log_matches_the_table(spark, scratch):
+    store = ParquetStore(spark, scratch)
+    log = ingest.LoadLog(store)
+    first = ingest.incremental_load(_source(spark, [1, 2]), store, "raw_t", "id", log, watermark_from="log")
+    assert first.watermark_before is None
+    second = ingest.incremental_load(_source(spark, [1, 2, 5]), store, "raw_t", "id", log, watermark_from="log")
+    assert (second.watermark_before, second.watermark_after, second.rows_loaded) == ("2", "5", 1)
+    # An unfinished load makes the log fall back to the table itself.
+    log.start("raw_t", "5")
+    store.append("raw_t", _source(spark, [9]))
+    third = ingest.incremental_load(_source(spark, [9, 10]), store, "raw_t", "id", log, watermark_from="log")
+    assert (third.watermark_before, third.rows_loaded) == ("9", 1)

@@ -74,10 +74,11 @@ def test_find_duplicates_aggregates_partially(spark, sf001):
     assert text.count("HashAggregate") >= 2
 
 
-def test_missed_late_keys_uses_anti_join(spark, sf001):
+def test_missed_late_keys_compares_keys_first(spark, sf001):
     film = spark.read.parquet(f"{sf001}/film.parquet")
     raw = spark.read.parquet(f"{sf001}/raw_film.parquet")
-    assert "LeftAnti" in plan(reconcile.missed_late_keys(film, raw, "film_id"))
+    text = plan(reconcile.missed_late_keys(film, raw, "film_id"))
+    assert "LeftSemi" in text and "LeftAnti" not in text
 
 
 def test_reference_check_shuffles_keys_not_rows(spark, sf001):
