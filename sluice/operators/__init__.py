@@ -4,7 +4,8 @@ from sluice.operators.checks import (approx_distinct_keys, approx_distinct_keys_
                                      check_consistency, check_foreign_key, check_max_length,
                                      check_missing_children, check_not_null, check_range, check_row_count,
                                      check_unique, check_unreferenced, duplicates_ignoring_case,
-                                     find_duplicates, is_not_empty, not_in, unmatched_keys, null_counts, reference_counts,
+                                     find_duplicates, is_not_empty, missing_children_count, not_in,
+                                     not_in_count, unmatched_keys, null_counts, reference_counts,
                                      repeated_rows, row_count, rows_matching)
 from sluice.operators.ingest import (LoadLog, LoadResult, backfill_hourly, cast_columns, full_refresh,
                                      high_watermark, incremental_extract, incremental_load, ordered_page,

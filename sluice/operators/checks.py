@@ -335,3 +335,59 @@ def reference_counts(child: DataFrame, parent: DataFrame, child_column: str, par
         total(F.col("__child_key").isNull()).alias("null_rows"),
         total(F.col("__child_key").isNotNull() & F.col(f"{_PARENT_KEY}0").isNull()).alias("orphan_rows"),
     )
+
+
+def _per_key_match_counts(df: DataFrame, cols: list[str], other: DataFrame, other_cols: list[str]) -> DataFrame:
+    """Rows of ``df`` per key (``__n``), with ``__matched``: whether ``other`` holds the key.
+
+    ``df`` is grouped on its key first (partially on every partition), so only
+    one row per key meets the distinct keys of ``other``.
+    """
+    names = [f"__key{i}" for i in range(len(cols))]
+    per_key = df.groupBy(*[F.col(c).alias(n) for c, n in zip(cols, names)]).agg(F.count(F.lit(1)).alias("__n"))
+    keys = _distinct_keys(other, other_cols, _PARENT_KEY).withColumn("__matched", F.lit(True))
+    cond = None
+    for i, n in enumerate(names):
+        term = per_key[n] == keys[f"{_PARENT_KEY}{i}"]
+        cond = term if cond is None else cond & term
+    joined = per_key.join(keys, cond, "left_outer")
+    any_null = None
+    for n in names:
+        any_null = F.col(n).isNull() if any_null is None else any_null | F.col(n).isNull()
+    return joined.select("__n", F.coalesce("__matched", F.lit(False)).alias("__matched"),
+                         any_null.alias("__null_key"))
+
+
+def not_in_count(child: DataFrame, parent: DataFrame, child_columns: str | Sequence[str],
+                 parent_columns: str | Sequence[str] | None = None, nulls: str = "sql") -> DataFrame:
+    """One row, ``observed``: the number of rows ``not_in`` would return.
+
+    Counts without picking rows: a row count per child key, joined with the
+    distinct parent keys, summed over the unmatched keys. One grouping of the
+    child; its rows are never shuffled.
+    """
+    child_cols = _cols(child_columns)
+    parent_cols = _cols(parent_columns) if parent_columns is not None else child_cols
+    counts = _per_key_match_counts(child, child_cols, parent, parent_cols)
+
+    def total(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("__n"))), F.lit(0)).cast("bigint")
+
+    orphans = total(~F.col("__null_key") & ~F.col("__matched"))
+    if nulls == "ignore":
+        return counts.agg(orphans.alias("observed"))
+    if nulls != "sql" or len(child_cols) != 1:
+        raise ValueError("the SQL NULL rule applies to single-column keys; use nulls='ignore'")
+    state = parent_key_state(parent, parent_cols[0])
+    observed = F.when(state == 1, F.lit(0)).when(state == 0, total(F.lit(True))).otherwise(orphans)
+    return counts.agg(observed.cast("bigint").alias("observed"))
+
+
+def missing_children_count(parent: DataFrame, child: DataFrame, parent_columns: str | Sequence[str],
+                           child_columns: str | Sequence[str] | None = None) -> DataFrame:
+    """One row, ``observed``: the number of rows ``check_missing_children`` would return."""
+    parent_cols = _cols(parent_columns)
+    child_cols = _cols(child_columns) if child_columns is not None else parent_cols
+    counts = _per_key_match_counts(parent, parent_cols, child, child_cols)
+    return counts.agg(F.coalesce(F.sum(F.when(~F.col("__matched"), F.col("__n"))), F.lit(0))
+                      .cast("bigint").alias("observed"))

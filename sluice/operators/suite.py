@@ -11,8 +11,9 @@ warning and ``fail`` for an error.
 
 The report shares work between checks: all row-level checks of one table are a
 single aggregate (one scan, one ``count_if`` per check), and all duplicate
-checks on one set of columns share one grouping. Reference checks are one anti
-join each. Nothing is collected; the report is one lazy DataFrame.
+checks on one set of columns share one grouping. Reference checks count rows
+per key and join those counts with the related table's distinct keys, so no
+row is shuffled whole. Nothing is collected; the report is one lazy DataFrame.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.predicates import all_null, is_not_true
 from sluice.functions.schema import SchemaMismatchError, schema_differences
-from sluice.operators.checks import check_missing_children, not_in
+from sluice.operators.checks import missing_children_count, not_in_count
 from sluice.operators.ingest import AUDIT_SCHEMA, LoadLog, cast_columns, full_refresh, incremental_load
 from sluice.spec import Check, JobSpec
 
@@ -83,8 +84,8 @@ def _group_checks(table_name: str, df: DataFrame, columns: tuple[str, ...], chec
     return _stacked(table_name, measured, checks, names)
 
 
-def _single_check(table_name: str, violations: DataFrame, check: Check) -> DataFrame:
-    return violations.agg(F.count(F.lit(1)).alias("observed")).select(
+def _counted_check(table_name: str, counted: DataFrame, check: Check) -> DataFrame:
+    return counted.select(
         F.lit(table_name).alias("table_name"), F.lit(check.name).alias("check_name"),
         F.lit(check.severity).alias("severity"), "observed")
 
@@ -123,13 +124,12 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Iterable[Check],
         for c in table_checks:
             if c.kind == "not_in":
                 parent = related[c.related_table]
-                violations = not_in(df, parent, list(c.columns), list(c.related_columns or c.columns), c.nulls)
-                parts.append(_single_check(table_name, violations, c))
+                counted = not_in_count(df, parent, list(c.columns), list(c.related_columns or c.columns), c.nulls)
+                parts.append(_counted_check(table_name, counted, c))
             elif c.kind == "missing_children":
                 child = related[c.related_table]
-                violations = check_missing_children(df, child, list(c.columns),
-                                                    list(c.related_columns or c.columns))
-                parts.append(_single_check(table_name, violations, c))
+                counted = missing_children_count(df, child, list(c.columns), list(c.related_columns or c.columns))
+                parts.append(_counted_check(table_name, counted, c))
             elif c.kind not in ROW_KINDS + GROUP_KINDS:
                 raise ValueError(f"unknown check kind {c.kind!r}")
     if not parts:

@@ -124,3 +124,18 @@ def test_approx_distinct_keys_is_close(spark):
     row = checks.approx_distinct_keys(df, "k", "t").first()
     assert row.row_count == 200_000
     assert abs(row.distinct_estimate - 50_000) / 50_000 < 0.05
+
+
+def test_counts_equal_the_rows_they_count(spark):
+    film, language, cast, actor = (frame(spark, "film"), frame(spark, "language"), frame(spark, "film_actor"),
+                                   frame(spark, "actor"))
+    cases = [(film, language, "language_id", "sql"), (film, language.limit(0), "language_id", "sql"),
+             (film, frame(spark, "language", [(1,), (None,)]), "language_id", "sql"),
+             (cast, actor, "actor_id", "ignore"), (actor, cast, "actor_id", "sql"),
+             (actor, cast, "actor_id", "ignore")]
+    for child, parent, column, nulls in cases:
+        expected = checks.not_in(child, parent, column, nulls=nulls).count()
+        assert checks.not_in_count(child, parent, column, nulls=nulls).first().observed == expected
+    for parent, child, column in [(film, frame(spark, "film_category"), "film_id"), (film, language, "language_id")]:
+        expected = checks.check_missing_children(parent, child, column).count()
+        assert checks.missing_children_count(parent, child, column).first().observed == expected
