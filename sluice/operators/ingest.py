@@ -17,6 +17,7 @@ rows.
 from __future__ import annotations
 
 import datetime as _dt
+import threading
 import uuid
 from dataclasses import dataclass
 
@@ -108,11 +109,14 @@ class LoadLog:
     def __init__(self, store, table: str = LOAD_LOG_TABLE):
         self.store = store
         self.table = table
+        # Loads of several tables may run in threads of one application.
+        self._lock = threading.Lock()
 
     def _write(self, run_id: str, table_name: str, event: str, before: str | None, after: str | None) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         row = self.store.spark.createDataFrame([(run_id, table_name, event, before, after, now)], LOAD_LOG_SCHEMA)
-        self.store.append(self.table, row)
+        with self._lock:
+            self.store.append(self.table, row)
 
     def start(self, table_name: str, watermark: str | None) -> str:
         run_id = uuid.uuid4().hex

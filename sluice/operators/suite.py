@@ -169,13 +169,16 @@ def validate_job_schemas(sources: Mapping[str, DataFrame], store, job: JobSpec)
 
 
 def ingest_tables(spark: SparkSession, sources: Mapping[str, DataFrame], store, job: JobSpec,
-                  load_log: LoadLog | None = None, parallelism: int = 1) -> DataFrame:
+                  load_log: LoadLog | None = None, parallelism: int | None = None) -> DataFrame:
     """Load every table of ``job`` into its landing table; one audit row per table.
 
     Each table loads on its own key. Tables whose strategy is ``full_refresh``
-    are replaced instead. With ``parallelism > 1`` the tables load as concurrent
-    Spark jobs.
+    are replaced instead. The tables load as concurrent Spark jobs, at most
+    ``parallelism`` at a time (default: every table, up to 8), so the scheduler
+    can fill the cluster with small tables while a large one loads.
     """
+    if parallelism is None:
+        parallelism = min(len(job.tables), 8)
     validate_job_schemas(sources, store, job)
     if hasattr(store, "ensure_namespace"):
         store.ensure_namespace()
