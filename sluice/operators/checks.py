@@ -201,7 +201,7 @@ def duplicates_ignoring_case(df: DataFrame, column: str, key_name: str | None =
 # --- references ---------------------------------------------------------------
 
 
-def _distinct_keys(df: DataFrame, cols: list[str], prefix: str) -> DataFrame:
+def distinct_keys(df: DataFrame, cols: list[str], prefix: str) -> DataFrame:
     """The distinct non-NULL values of ``cols``, renamed ``<prefix>0``, ``<prefix>1``, ...
 
     The distinct runs partially on every partition before its shuffle, so a key
@@ -231,8 +231,8 @@ def unmatched_keys(child: DataFrame, parent: DataFrame, child_cols: list[str],
     the optimizer would push an anti join below the child's distinct and probe
     every child row instead of every child key.
     """
-    child_keys = _distinct_keys(child, child_cols, "__key")
-    parent_keys = _distinct_keys(parent, parent_cols, _PARENT_KEY)
+    child_keys = distinct_keys(child, child_cols, "__key")
+    parent_keys = distinct_keys(parent, parent_cols, _PARENT_KEY)
     cond = None
     for i in range(len(child_cols)):
         term = child_keys[f"__key{i}"] == parent_keys[f"{_PARENT_KEY}{i}"]
@@ -324,7 +324,7 @@ def reference_counts(child: DataFrame, parent: DataFrame, child_column: str, par
     partition), and only those counts meet the distinct parent keys.
     """
     per_key = child.groupBy(F.col(child_column).alias("__child_key")).agg(F.count(F.lit(1)).alias("__n"))
-    keys = _distinct_keys(parent, [parent_column], _PARENT_KEY)
+    keys = distinct_keys(parent, [parent_column], _PARENT_KEY)
     matched = per_key.join(keys, per_key["__child_key"] == keys[f"{_PARENT_KEY}0"], "left_outer")
 
     def total(condition):
@@ -345,7 +345,7 @@ def _per_key_match_counts(df: DataFrame, cols: list[str], other: DataFrame, othe
     """
     names = [f"__key{i}" for i in range(len(cols))]
     per_key = df.groupBy(*[F.col(c).alias(n) for c, n in zip(cols, names)]).agg(F.count(F.lit(1)).alias("__n"))
-    keys = _distinct_keys(other, other_cols, _PARENT_KEY).withColumn("__matched", F.lit(True))
+    keys = distinct_keys(other, other_cols, _PARENT_KEY).withColumn("__matched", F.lit(True))
     cond = None
     for i, n in enumerate(names):
         term = per_key[n] == keys[f"{_PARENT_KEY}{i}"]

@@ -10,9 +10,9 @@ when nothing was observed or the severity is ``info``, else ``warn`` for a
 warning and ``fail`` for an error.
 
 The report shares work between checks: all row-level checks of one table are a
-single aggregate (one scan, one ``count_if`` per check), and all duplicate
-checks on one set of columns share one grouping. Reference checks count rows
-per key and join those counts with the related table's distinct keys, so no
+single aggregate (one scan, one ``count_if`` per check), and all duplicate and
+reference checks on one key of a table share one grouping of it. Reference
+checks join those per-key counts with the related table's distinct keys, so no
 row is shuffled whole. Nothing is collected; the report is one lazy DataFrame.
 """
 
@@ -27,14 +27,14 @@ from pyspark.sql import functions as F
 
 from sluice.functions.predicates import all_null, is_not_true
 from sluice.functions.schema import SchemaMismatchError, schema_differences
-from sluice.operators.checks import missing_children_count, not_in_count
+from sluice.operators.checks import distinct_keys, parent_key_state
 from sluice.operators.ingest import AUDIT_SCHEMA, LoadLog, cast_columns, full_refresh, incremental_load
 from sluice.spec import Check, JobSpec
 
 log = logging.getLogger(__name__)
 
 ROW_KINDS = ("row_count", "condition", "not_null", "any_present", "max_length")
-GROUP_KINDS = ("duplicates", "unique")
+KEY_KINDS = ("duplicates", "unique", "not_in", "missing_children")
 
 
 class CheckFailed(RuntimeError):
@@ -72,22 +72,54 @@ def _row_checks(table_name: str, df: DataFrame, checks: list[Check]) -> DataFram
     return _stacked(table_name, measured, checks, names)
 
 
-def _group_checks(table_name: str, df: DataFrame, columns: tuple[str, ...], checks: list[Check]) -> DataFrame:
-    all_present = F.lit(True)
-    for c in columns:
-        all_present = all_present & F.col(c).isNotNull()
-    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n"), all_present.alias("__present"))
-    measured = groups.agg(
-        F.count_if(F.col("__n") > 1).alias("__dup_all"),
-        F.count_if((F.col("__n") > 1) & F.col("__present")).alias("__dup_present"))
-    names = ["__dup_all" if c.kind == "duplicates" else "__dup_present" for c in checks]
-    return _stacked(table_name, measured, checks, names)
-
+def _key_checks(table_name: str, df: DataFrame, columns: tuple[str, ...], checks: list[Check],
+                related: Mapping[str, DataFrame]) -> DataFrame:
+    """All duplicate and reference checks of one table on one key, from one grouping.
 
-def _counted_check(table_name: str, counted: DataFrame, check: Check) -> DataFrame:
-    return counted.select(
-        F.lit(table_name).alias("table_name"), F.lit(check.name).alias("check_name"),
-        F.lit(check.severity).alias("severity"), "observed")
+    The table is grouped once on the key (partially on every partition), giving
+    one row count per key. Duplicate checks count keys with more than one row;
+    each reference check joins those per-key counts with the related table's
+    distinct keys and sums the counts of unmatched keys. No row of the table is
+    shuffled whole, and a hot key is one row after the partial aggregate.
+    """
+    names = [f"__key{i}" for i in range(len(columns))]
+    per_key = df.groupBy(*[F.col(c).alias(n) for c, n in zip(columns, names)]).agg(
+        F.count(F.lit(1)).alias("__n"))
+    present = F.lit(True)
+    for n in names:
+        present = present & F.col(n).isNotNull()
+
+    def total(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("__n"))), F.lit(0))
+
+    measures = []
+    for j, check in enumerate(checks):
+        if check.kind == "duplicates":
+            measures.append(F.count_if(F.col("__n") > 1))
+        elif check.kind == "unique":
+            measures.append(F.count_if((F.col("__n") > 1) & present))
+        else:
+            other = related[check.related_table]
+            other_cols = list(check.related_columns or check.columns)
+            prefix = f"__p{j}_"
+            keys = distinct_keys(other, other_cols, prefix).withColumn(f"__m{j}", F.lit(True))
+            cond = None
+            for i, n in enumerate(names):
+                term = per_key[n] == keys[f"{prefix}{i}"]
+                cond = term if cond is None else cond & term
+            per_key = per_key.join(keys, cond, "left_outer").drop(*[f"{prefix}{i}" for i in range(len(names))])
+            matched = F.coalesce(F.col(f"__m{j}"), F.lit(False))
+            if check.kind == "missing_children":
+                measures.append(total(~matched))
+            elif check.nulls == "ignore":
+                measures.append(total(present & ~matched))
+            else:
+                state = parent_key_state(other, other_cols[0])
+                measures.append(F.when(state == 1, F.lit(0)).when(state == 0, total(F.lit(True)))
+                                .otherwise(total(present & ~matched)))
+    labels = [f"__c{j}" for j in range(len(checks))]
+    measured = per_key.agg(*[m.cast("bigint").alias(label) for m, label in zip(measures, labels)])
+    return _stacked(table_name, measured, checks, labels)
 
 
 def with_status(report: DataFrame) -> DataFrame:
@@ -115,23 +147,14 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Iterable[Check],
         row_level = [c for c in table_checks if c.kind in ROW_KINDS]
         if row_level:
             parts.append(_row_checks(table_name, df, row_level))
-        grouped: dict[tuple, list[Check]] = {}
-        for c in table_checks:
-            if c.kind in GROUP_KINDS:
-                grouped.setdefault(tuple(c.columns), []).append(c)
-        for columns, group in grouped.items():
-            parts.append(_group_checks(table_name, df, columns, group))
+        keyed: dict[tuple, list[Check]] = {}
         for c in table_checks:
-            if c.kind == "not_in":
-                parent = related[c.related_table]
-                counted = not_in_count(df, parent, list(c.columns), list(c.related_columns or c.columns), c.nulls)
-                parts.append(_counted_check(table_name, counted, c))
-            elif c.kind == "missing_children":
-                child = related[c.related_table]
-                counted = missing_children_count(df, child, list(c.columns), list(c.related_columns or c.columns))
-                parts.append(_counted_check(table_name, counted, c))
-            elif c.kind not in ROW_KINDS + GROUP_KINDS:
+            if c.kind in KEY_KINDS:
+                keyed.setdefault(tuple(c.columns), []).append(c)
+            elif c.kind not in ROW_KINDS:
                 raise ValueError(f"unknown check kind {c.kind!r}")
+        for columns, group in keyed.items():
+            parts.append(_key_checks(table_name, df, columns, group, related))
     if not parts:
         raise ValueError("no checks to run")
     report = parts[0]
