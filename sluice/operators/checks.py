@@ -150,20 +150,30 @@ def approx_distinct_keys_of(tables: dict, rsd: float = 0.01) -> DataFrame:
 # --- duplicates ---------------------------------------------------------------
 
 
-def find_duplicates(df: DataFrame, columns: str | Sequence[str], nulls: str = "group") -> DataFrame:
+def find_duplicates(df: DataFrame, columns: str | Sequence[str], nulls: str = "group",
+                    collation: str | None = None) -> DataFrame:
     """Values of ``columns`` that occur on more than one row, with their count ``n``.
 
     ``nulls="group"`` treats NULL as one value (a ``GROUP BY``); ``"ignore"``
     drops rows with a NULL in any of the columns first. The aggregate runs
     partially on each partition before the shuffle, so a value held by a third of
     all rows still moves only one partial count per partition.
+
+    ``collation`` compares string columns under a Spark collation, for example
+    ``"UTF8_LCASE_RTRIM"`` to see values as a case- and trailing-space-insensitive
+    database does; each group then shows one of its spellings.
     """
     cols = _cols(columns)
     if nulls not in ("group", "ignore"):
         raise ValueError(f"nulls must be 'group' or 'ignore', not {nulls!r}")
     if nulls == "ignore":
         df = df.where(" AND ".join(f"`{c}` IS NOT NULL" for c in cols))
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COUNT)).where(F.col(_COUNT) > 1)
+    if collation:
+        text = {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}
+        keys = [F.collate(F.col(c), collation).alias(c) if c in text else F.col(c) for c in cols]
+    else:
+        keys = cols
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(_COUNT)).where(F.col(_COUNT) > 1)
 
 
 def check_unique(df: DataFrame, column: str | Sequence[str]) -> DataFrame:

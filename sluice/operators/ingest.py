@@ -183,7 +183,8 @@ def _later(a: str | None, b: str | None, data_type: T.DataType, spark: SparkSess
 
 
 def incremental_load(source: DataFrame, store, table: str, key: str,
-                     log: LoadLog | None = None, watermark_from: str = "table") -> LoadResult:
+                     log: LoadLog | None = None, watermark_from: str = "table",
+                     fix_upper_bound: bool = False) -> LoadResult:
     """Append the source rows above the landed watermark to ``table`` of ``store``.
 
     Creates the table (with the source schema) when absent, matches columns by
@@ -196,6 +197,11 @@ def incremental_load(source: DataFrame, store, table: str, key: str,
     costs a read of a few log rows rather than a scan of the table's key column,
     and falls back to the table when the log cannot vouch for it. It relies on
     this loader being the table's only writer.
+
+    ``fix_upper_bound`` first reads the source's largest key and loads only keys
+    up to it. A source that changes during the load (a database read as many
+    parallel transactions) then cannot land a new high key in one partition
+    while a lower one is missed in another; the next load starts at the bound.
     """
     _check_schema(source, store, table)
     before, known = None, False
@@ -207,6 +213,10 @@ def incremental_load(source: DataFrame, store, table: str, key: str,
         before = watermark_value(store.read(table), key)[1]
     key_type = source.schema[key].dataType
     batch = incremental_extract(source, key, _typed_literal(before, key_type))
+    if fix_upper_bound:
+        bound, _ = watermark_value(source, key)
+        if bound is not None:
+            batch = batch.where(F.col(key) <= F.lit(bound))
     run_id = log.start(table, before) if log else None
     rows, max_key = _observe_and_append(batch, store, table, key)
     after = _later(before, max_key, key_type, source.sparkSession)

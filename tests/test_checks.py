@@ -139,3 +139,10 @@ def test_counts_equal_the_rows_they_count(spark):
     for parent, child, column in [(film, frame(spark, "film_category"), "film_id"), (film, language, "language_id")]:
         expected = checks.check_missing_children(parent, child, column).count()
         assert checks.missing_children_count(parent, child, column).first().observed == expected
+
+
+def test_duplicates_under_a_collation(spark):
+    df = frame(spark, "film", [(1, "abc", None, None), (2, "ABC ", None, None), (3, " abc", None, None),
+                               (4, "x", None, None)])
+    out = checks.find_duplicates(df, "title", collation="UTF8_LCASE_RTRIM").collect()
+    assert [r.n for r in out] == [2] and out[0].title.lower().rstrip() == "abc"

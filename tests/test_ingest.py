@@ -190,3 +190,10 @@ def test_watermark_from_the_log_matches_the_table(spark, scratch):
     store.append("raw_t", _source(spark, [9]))
     third = ingest.incremental_load(_source(spark, [9, 10]), store, "raw_t", "id", log, watermark_from="log")
     assert (third.watermark_before, third.rows_loaded) == ("9", 1)
+
+
+def test_fixed_upper_bound_loads_the_same_rows(spark, store):
+    store.append("raw_t", _source(spark, [1]))
+    result = ingest.incremental_load(_source(spark, [1, 2, 3, None]), store, "raw_t", "id", fix_upper_bound=True)
+    assert (result.rows_loaded, result.watermark_after) == (2, "3")
+    assert _ids(store.read("raw_t")) == [1, 2, 3]
