@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -143,13 +144,14 @@ def reconcile_counts_report(spark: SparkSession, base_dir: str) -> DataFrame:
         "actor": (table(spark, base_dir, "actor"), table(spark, base_dir, "raw_actor")),
         "film": (table(spark, base_dir, "film"), table(spark, base_dir, "raw_film")),
     })
-    report = spark.createDataFrame(report.collect(), report.schema)
+    # One row per table: the report is small and bounded, so its tests run here.
+    rows = report.collect()
     for column in ("source_rows", "target_rows"):
-        shared = reconcile.value_shared_by_rows(report, column).collect()
+        seen = collections.Counter(r[column] for r in rows if r[column] is not None)
+        shared = sorted(v for v, n in seen.items() if n > 1)
         if shared:
-            log.warning("reconcile counts: %s values shared by several tables: %s",
-                        column, [r[column] for r in shared])
-    return report
+            log.warning("reconcile counts: %s values shared by several tables: %s", column, shared)
+    return spark.createDataFrame(rows, report.schema)
 
 
 def film_row_drift(spark: SparkSession, base_dir: str) -> DataFrame:

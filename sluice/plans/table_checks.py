@@ -295,11 +295,11 @@ def tables_not_empty(spark: SparkSession, base_dir: str, names=("actor", "catego
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    result = spark.createDataFrame(out.collect(), out.schema)
-    empty = [r.table_name for r in result.collect() if not r.passed]
+    rows = out.collect()
+    empty = [r.table_name for r in rows if not r.passed]
     if empty:
         raise EmptyTableError(f"empty source tables: {', '.join(empty)}")
-    return result
+    return spark.createDataFrame(rows, out.schema)
 
 
 CATALOGUE_TABLES = SOURCE_TABLES + LANDED_TABLES
