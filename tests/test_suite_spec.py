@@ -112,3 +112,29 @@ def test_catalogue_yaml_defaults_keys():
     specs = catalogue_from_yaml("sources:\n  - tables:\n    - name: t\n      check_type: [uniqueness]\n",
                                 {"t": "k"})
     assert specs[0].configured_checks()[0].columns == ("k",)
+
+
+def test_empty_source_table_raises(spark, scratch):
+    from sluice.plans.table_checks import EmptyTableError, tables_not_empty
+    frame(spark, "actor", []).write.parquet(f"{scratch}/actor.parquet")
+    frame(spark, "category").write.parquet(f"{scratch}/category.parquet")
+    frame(spark, "film").write.parquet(f"{scratch}/film.parquet")
+    with pytest.raises(EmptyTableError, match="actor"):
+        tables_not_empty(spark, scratch)
+    assert tuples(tables_not_empty(spark, scratch, ("category", "film"))) == [("category", True), ("film", True)]
+
+
+def test_full_refresh_strategy_replaces_the_table(spark, scratch):
+    job = JobSpec.from_yaml("""
+demo:
+    table_name:
+        category:
+            unique_key_id: [category_id]
+            strategy: full_refresh
+            check_type: [consistency]
+""")[0]
+    store = CatalogStore(spark, unique_name("landing_test"), location=scratch)
+    store.append("raw_category", frame(spark, "category", [(1, "old"), (1, "old")]))
+    audit = tuples(ingest_tables(spark, {"category": frame(spark, "category")}, store, job))
+    assert audit == [("category", None, None, 5)]
+    assert tuples(store.read("raw_category")) == tuples(frame(spark, "category"))
