@@ -38,9 +38,8 @@ def _check_append_schema(incoming: DataFrame, existing_schema, table: str) -> Da
 class ParquetStore:
     """Tables as Parquet folders under one root folder: ``<root>/<name>``.
 
-    Appends add files; a failed job commits none of its files. ``overwrite``
-    replaces the folder's contents, so readers can briefly see a partial table;
-    use ``CatalogStore`` where readers must switch atomically.
+    Appends add files; a failed job commits none of its files. Tables are never
+    replaced or deleted; ``CatalogStore`` replaces tables atomically.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -69,7 +68,15 @@ class ParquetStore:
         df.write.mode("append").parquet(self.path(name))
 
     def overwrite(self, name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(name))
+        """Write ``df`` as a new table; a folder store never deletes an existing one.
+
+        Replacing a table in place would delete files and let readers see a
+        partial table, so an existing table raises; use ``CatalogStore``, which
+        swaps a table to new files in one catalog change.
+        """
+        if self.exists(name):
+            raise ValueError(f"{name} exists; a folder store does not replace tables, use CatalogStore")
+        df.write.parquet(self.path(name))
 
     def __repr__(self) -> str:
         return f"ParquetStore({self.root!r})"
@@ -125,18 +132,19 @@ class CatalogStore:
         else:
             df.write.format("parquet").saveAsTable(self.full_name(name))
 
-    def overwrite(self, name: str, df: DataFrame, allow_schema_change: bool = False) -> None:
+    def overwrite(self, name: str, df: DataFrame) -> None:
+        """Replace the table's contents with ``df``, atomically for readers.
+
+        The schema must stay the same (``SchemaMismatchError`` otherwise); no
+        file is deleted.
+        """
         self.ensure_namespace()
         if not self.exists(name):
             df.write.format("parquet").saveAsTable(self.full_name(name))
             return
         diffs = schema_differences(df.schema, self.schema(name))
-        if diffs and not allow_schema_change:
-            raise SchemaMismatchError(name, diffs)
         if diffs:
-            self.spark.sql(f"DROP TABLE {self.full_name(name)}")
-            df.write.format("parquet").saveAsTable(self.full_name(name))
-            return
+            raise SchemaMismatchError(name, diffs)
         parent = self.table_location(name).rstrip("/").rsplit("/", 1)[0]
         fresh = f"{parent}/{name}__{uuid.uuid4().hex[:12]}"
         df.select(*[quote_ident(f.name) for f in self.schema(name).fields]).write.parquet(fresh)

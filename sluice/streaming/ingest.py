@@ -7,8 +7,8 @@ and keep a checkpoint, so a stopped job restarts where it left off:
   file sink, whose commit log makes a restart land no file twice;
 * ``stream_ingest_with_checks`` lands each micro-batch into its own folder and
   writes that batch's check counts beside it. A batch replayed after a restart
-  overwrites its own folders, so nothing is counted twice; the running report is
-  the sum over batch folders;
+  finds its folders written and keeps them, so nothing is counted twice; the
+  running report is the sum over batch folders;
 * ``stream_key_counts`` keeps a count per key in the state store and records,
   per batch, the keys whose count has reached two or more.
 
@@ -18,6 +18,7 @@ timestamp: a file is new or it is not.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,7 +75,7 @@ def static_key_set(df: DataFrame, column: str, path: str) -> DataFrame:
     A stream checks every micro-batch against the same static table; reading
     its key set from one stored copy spares recomputing it for each batch.
     """
-    df.where(F.col(column).isNotNull()).select(column).distinct().write.mode("overwrite").parquet(path)
+    df.where(F.col(column).isNotNull()).select(column).distinct().write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -95,13 +96,34 @@ def inventory_batch_counts(batch: DataFrame, film_keys: DataFrame) -> DataFrame:
         "'null_film_id', null_film_id, 'unknown_film', unknown_film) AS (check_name, observed)")
 
 
+def _written(spark: SparkSession, path: str) -> bool:
+    """Whether a completed write left readable Parquet files at ``path``.
+
+    Files of a failed job stay in its temporary folder, which readers skip.
+    """
+    try:
+        return spark.read.parquet(path).inputFiles() != []
+    except AnalysisException:
+        return False
+
+
+def _write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless an earlier attempt already completed it."""
+    if not _written(df.sparkSession, path):
+        df.write.mode("append").parquet(path)
+
+
 def land_and_check_batch(batch: DataFrame, batch_id: int, schema: T.StructType, landing_dir: str,
                          report_dir: str, batch_checks) -> None:
-    """Land one micro-batch and record its counts; running it again changes nothing."""
+    """Land one micro-batch and record its counts; running it again changes nothing.
+
+    A batch replayed after a failure finds its folders already written and
+    leaves them as they are; nothing is deleted or written twice.
+    """
     target = f"{landing_dir}/batch_id={batch_id}"
-    batch.write.mode("overwrite").parquet(target)
+    _write_once(batch, target)
     landed = batch.sparkSession.read.schema(schema).parquet(target)
-    batch_checks(landed).coalesce(1).write.mode("overwrite").parquet(f"{report_dir}/batch_id={batch_id}")
+    _write_once(batch_checks(landed).coalesce(1), f"{report_dir}/batch_id={batch_id}")
 
 
 def stream_ingest_with_checks(spark: SparkSession, source_dir: str, schema: T.StructType,
@@ -112,9 +134,9 @@ def stream_ingest_with_checks(spark: SparkSession, source_dir: str, schema: T.St
 
     ``batch_checks(batch_df) -> DataFrame(check_name, observed)`` computes the
     counts of one batch. Batch ``b`` lands in ``landing_dir/batch_id=b`` and its
-    counts in ``report_dir/batch_id=b``; both writes replace that folder, so a
-    batch replayed after a failure leaves exactly one copy. The counts are taken
-    from the landed rows, read back, so they describe what actually landed.
+    counts in ``report_dir/batch_id=b``; a batch replayed after a failure finds
+    completed folders and leaves them, so exactly one copy remains. The counts
+    are taken from the landed rows, read back, so they describe what landed.
     """
 
     def land_and_check(batch: DataFrame, batch_id: int) -> None:
@@ -149,8 +171,8 @@ def stream_key_counts(spark: SparkSession, source_dir: str, schema: T.StructType
     state off the heap), survive restarts through the checkpoint, and grow
     across batches, so a repeat arriving batches after its original is still
     counted. Each batch emits only the keys it updated; of those, the ones at two
-    or more are written to ``repeats_dir/batch_id=b``, replacing that folder on a
-    replay.
+    or more are written to ``repeats_dir/batch_id=b``, once: a replay keeps the
+    completed folder.
 
     One count per distinct key is kept, so the state grows with the number of
     keys: ``rocksdb_state`` selects the RocksDB state store, which keeps it on
@@ -163,8 +185,7 @@ def stream_key_counts(spark: SparkSession, source_dir: str, schema: T.StructType
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
     def record(updated: DataFrame, batch_id: int) -> None:
-        (updated.where(F.col("n") >= 2).write.mode("overwrite")
-         .parquet(f"{repeats_dir}/batch_id={batch_id}"))
+        _write_once(updated.where(F.col("n") >= 2), f"{repeats_dir}/batch_id={batch_id}")
 
     counts = (read_arrivals(spark, source_dir, schema, max_files_per_trigger)
               .where(F.col(key).isNotNull())

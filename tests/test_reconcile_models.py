@@ -56,15 +56,22 @@ def test_view_sees_later_changes(spark, scratch):
     assert spark.table("later_changes_view").count() == 2
 
 
-@pytest.mark.parametrize("kind", ["parquet", "catalog"])
-def test_materialize_table_replaces(spark, scratch, kind):
-    store = (ParquetStore(spark, scratch) if kind == "parquet"
-             else CatalogStore(spark, unique_name("models_test"), location=scratch))
+def test_materialize_table_replaces(spark, scratch):
+    store = CatalogStore(spark, unique_name("models_test"), location=scratch)
     df = spark.createDataFrame([(1, "a"), (None, "b"), (1, "a")], SCHEMA)
     models.materialize_table(store, "m", df)
     assert models.materialize_table(store, "m", df).count() == 3
 
 
+def test_folder_store_never_replaces_a_table(spark, scratch):
+    store = ParquetStore(spark, scratch)
+    df = spark.createDataFrame([(1, "a")], SCHEMA)
+    models.materialize_table(store, "m", df)
+    with pytest.raises(ValueError):
+        models.materialize_table(store, "m", df)
+    assert store.read("m").count() == 1
+
+
 def test_union_all_keeps_duplicates_and_types_the_null(spark):
     ids = spark.createDataFrame([(1,), (1,)], "id BIGINT")
     out = models.union_all(ids, models.null_row_like(ids))
