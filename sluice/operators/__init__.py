@@ -13,7 +13,7 @@ from sluice.operators.ingest import (LoadLog, LoadResult, backfill_hourly, cast_
 from sluice.operators.models import (filter_model, materialize_table, model_tests, null_row_like,
                                      publish_view, select_source, union_all)
 from sluice.operators.reconcile import (missed_late_keys, reconcile_counts, reconcile_join,
-                                        reconcile_rows, value_shared_by_rows)
+                                        reconcile_rows, stale_keys, value_shared_by_rows)
 from sluice.operators.suite import (CheckFailed, ingest_and_validate, ingest_tables, landed_checks,
                                     raise_on_failure, run_checks, with_status)
 

@@ -110,3 +110,19 @@ def missed_late_keys(source: DataFrame, landed: DataFrame, key: str) -> DataFram
 def value_shared_by_rows(report: DataFrame, column: str) -> DataFrame:
     """A uniqueness test on a report column: values held by more than one report row."""
     return find_duplicates(report, column, nulls="ignore")
+
+
+def stale_keys(source: DataFrame, landed: DataFrame, key: str, changed_at: str) -> DataFrame:
+    """Keys whose latest source change is later than their latest landed change.
+
+    Returns ``key, landed_update, source_update``. Each side is first reduced to
+    one row per key (partially on every partition), so the join meets one row
+    per key from each side whatever the skew.
+    """
+    def latest(df: DataFrame, alias: str) -> DataFrame:
+        return (df.where(F.col(key).isNotNull()).groupBy(key)
+                .agg(F.max(changed_at).alias(alias)))
+
+    joined = latest(source, "source_update").join(latest(landed, "landed_update"), key)
+    return (joined.where(F.col("source_update") > F.col("landed_update"))
+            .select(key, "landed_update", "source_update"))

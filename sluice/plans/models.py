@@ -88,6 +88,18 @@ SELECT t.* FROM actor s JOIN raw_actor t ON s.actor_id = t.actor_id
 """
 
 
+# The same join as TARGET_MODEL_QUERY, written so that a hot actor_id never lands
+# in one task: the source side is reduced to one count per id, and each landed row
+# is repeated that many times after the join.
+TARGET_MODEL_VIEW = """
+SELECT t.* FROM raw_actor t
+JOIN (SELECT actor_id AS source_id, count(*) AS source_rows FROM actor
+      WHERE actor_id IS NOT NULL GROUP BY actor_id) s
+  ON t.actor_id = s.source_id
+LATERAL VIEW explode(sequence(1, CAST(s.source_rows AS INT))) copies AS copy
+"""
+
+
 def build_target_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish ``target_data_quality``, source actors joined to landed actors, and test it.
 
@@ -95,7 +107,7 @@ def build_target_model(spark: SparkSession, base_dir: str) -> DataFrame:
     returns the results of its ``unique`` and ``not_null`` tests on actor_id.
     """
     register_views(spark, base_dir, ["actor", "raw_actor"])
-    view = models.publish_view(spark, "target_data_quality", TARGET_MODEL_QUERY)
+    view = models.publish_view(spark, "target_data_quality", TARGET_MODEL_VIEW)
     return models.model_tests(view, "target_data_quality", ["actor_id"])
 
 
@@ -253,3 +265,23 @@ FRESHNESS_LAG_REPORT_SQL = "\nUNION ALL ".join(
     f"CAST(trunc((epoch_us((SELECT max(last_update) FROM {s})) - epoch_us((SELECT max(last_update) FROM {t})))"
     f" / 1000000.0) AS BIGINT) AS lag_seconds"
     for t, s, _ in LANDED_PAIRS)
+
+
+STALE_FILMS_SQL = """
+SELECT s.film_id, t.landed_update, s.source_update FROM
+  (SELECT film_id, max(last_update) AS source_update FROM film WHERE film_id IS NOT NULL GROUP BY 1) s
+  JOIN (SELECT film_id, max(last_update) AS landed_update FROM raw_film WHERE film_id IS NOT NULL GROUP BY 1) t
+  ON s.film_id = t.film_id
+WHERE s.source_update > t.landed_update
+"""
+
+
+def stale_films(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed films whose source row changed after it landed: updates a watermark load never copies.
+
+    One row per film id present on both sides whose latest source ``last_update``
+    is later than its latest landed one, with both timestamps. Both sides are
+    reduced to one row per id before the join.
+    """
+    return reconcile.stale_keys(table(spark, base_dir, "film"), table(spark, base_dir, "raw_film"),
+                                "film_id", "last_update")

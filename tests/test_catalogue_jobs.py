@@ -32,6 +32,7 @@ CASES = [
     (models.film_view, models.FILM_VIEW_SQL),
     (models.load_lag_report, models.LOAD_LAG_REPORT_SQL),
     (models.freshness_lag_report, models.FRESHNESS_LAG_REPORT_SQL),
+    (models.stale_films, models.STALE_FILMS_SQL),
     (table_checks.category_name_duplicates_ignoring_case, table_checks.CATEGORY_NAME_DUPLICATES_IGNORING_CASE_SQL),
     (table_checks.actor_id_duplicates, table_checks.ACTOR_ID_DUPLICATES_SQL),
     (table_checks.language_id_duplicates, table_checks.LANGUAGE_ID_DUPLICATES_SQL),
