@@ -25,7 +25,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.predicates import all_null, is_not_true
+from sluice.functions.predicates import all_null, as_column, is_not_true
 from sluice.functions.schema import SchemaMismatchError, schema_differences
 from sluice.operators.checks import distinct_keys, parent_key_state
 from sluice.operators.ingest import AUDIT_SCHEMA, LoadLog, cast_columns, full_refresh, incremental_load
@@ -49,6 +49,8 @@ def _row_measure(check: Check) -> Column:
     if check.kind == "row_count":
         return F.count(F.lit(1))
     if check.kind == "condition":
+        if check.allow_null:
+            return F.count_if(~as_column(check.condition))
         return F.count_if(is_not_true(check.condition))
     if check.kind == "not_null":
         return F.count_if(F.col(check.columns[0]).isNull())

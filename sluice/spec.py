@@ -42,8 +42,8 @@ class Check:
 
     ``kind`` is one of ``row_count``, ``duplicates`` (NULL keys form a group),
     ``unique`` (NULL keys ignored), ``condition`` (rows where ``condition`` is not
-    true), ``not_null``, ``any_present``, ``max_length``, ``not_in`` and
-    ``missing_children``.
+    true; with ``allow_null`` only rows where it is false), ``not_null``,
+    ``any_present``, ``max_length``, ``not_in`` and ``missing_children``.
     """
 
     table: str
@@ -56,6 +56,7 @@ class Check:
     severity: str = "error"
     nulls: str = "sql"
     limit: int | None = None
+    allow_null: bool = False
 
     def __post_init__(self):
         if self.severity not in SEVERITIES:

@@ -146,3 +146,26 @@ def test_duplicates_under_a_collation(spark):
                                (4, "x", None, None)])
     out = checks.find_duplicates(df, "title", collation="UTF8_LCASE_RTRIM").collect()
     assert [r.n for r in out] == [2] and out[0].title.lower().rstrip() == "abc"
+
+
+def test_a_key_with_a_third_of_all_rows_is_counted_whole(spark):
+    hot = spark.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"), F.col("id").alias("v"))
+    parents = spark.range(0, 30_000, 2).select(F.col("id").alias("k"))
+    dups = {r.k: r.n for r in checks.find_duplicates(hot, "k").collect()}
+    assert dups == {7: 10_001}
+    orphans = checks.not_in(hot, parents, "k", nulls="ignore")
+    keys = [7 if i % 3 == 0 else i for i in range(30_000)]
+    assert orphans.count() == sum(1 for k in keys if k % 2 == 1)
+    assert checks.not_in_count(hot, parents, "k", nulls="ignore").first().observed == orphans.count()
+
+
+def test_report_condition_allowing_null(spark):
+    from sluice.operators.suite import run_checks
+    from sluice.spec import Check
+    film = frame(spark, "film")
+    cond = "release_year > 1900 and release_year <= 2024"
+    report = {r.check_name: r.observed for r in run_checks({"film": film}, [
+        Check("film", "strict", "condition", condition=cond),
+        Check("film", "lenient", "condition", condition=cond, allow_null=True)]).collect()}
+    assert report == {"strict": 3, "lenient": 2}
