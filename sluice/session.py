@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass":
@@ -30,9 +32,8 @@ RECOMMENDED_CONF = {
 def build_session(master: str | None = None, app_name: str = "sluice", **conf: str) -> SparkSession:
     """Return a session with the settings the jobs rely on.
 
-    ``conf`` entries override or extend ``RECOMMENDED_CONF``; pass
-    ``spark_checkpoint_dir="..."`` style keys with dots instead of underscores
-    through a dict if needed.
+    ``conf`` entries (Spark keys, passed as ``**{"spark.x": "y"}``) override or
+    extend ``RECOMMENDED_CONF``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -46,8 +47,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for this application's files.
 
     Taken from the checkpoint folder of the running context, else from
-    ``spark.checkpoint.dir``. Raises when neither is set: guessing a local path
-    would lose data on a cluster.
+    ``spark.checkpoint.dir``. When neither is set, a ``local[...]`` master gets
+    a fresh temporary folder (one machine runs every task); any other master
+    raises, since a guessed local path would lose data on a cluster.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
