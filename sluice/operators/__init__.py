@@ -15,6 +15,6 @@ from sluice.operators.models import (filter_model, materialize_table, model_test
 from sluice.operators.reconcile import (missed_late_keys, reconcile_counts, reconcile_join,
                                         reconcile_rows, stale_keys, value_shared_by_rows)
 from sluice.operators.suite import (CheckFailed, ingest_and_validate, ingest_tables, landed_checks,
-                                    raise_on_failure, run_checks, with_status)
+                                    raise_on_failure, record_report, run_checks, with_status)
 
 __all__ = [name for name in dir() if not name.startswith("_")]

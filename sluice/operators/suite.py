@@ -18,7 +18,9 @@ row is shuffled whole. Nothing is collected; the report is one lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as _dt
 import logging
+import uuid
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -33,6 +35,8 @@ from sluice.spec import Check, JobSpec
 
 log = logging.getLogger(__name__)
 
+CHECK_RESULTS_TABLE = "_check_results"
+
 ROW_KINDS = ("row_count", "condition", "not_null", "any_present", "max_length")
 KEY_KINDS = ("duplicates", "unique", "not_in", "missing_children")
 
@@ -239,14 +243,39 @@ def landed_checks(job: JobSpec) -> list[Check]:
     return checks
 
 
+def record_report(store, report: DataFrame, table: str = CHECK_RESULTS_TABLE) -> DataFrame:
+    """Append a report, stamped with the time it was taken, to a results table.
+
+    The report is computed once, by this write, and read back from the table, so
+    later reads do not rerun the checks. Returns the rows written.
+    """
+    run_id = uuid.uuid4().hex
+    stamped = report.select(F.lit(run_id).alias("run_id"),
+                            F.lit(_now_text()).cast("timestamp_ntz").alias("checked_at"), "*")
+    store.append(table, stamped)
+    return store.read(table).where(F.col("run_id") == run_id).drop("run_id", "checked_at")
+
+
+def _now_text() -> str:
+    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
+
+
 def ingest_and_validate(spark: SparkSession, sources: Mapping[str, DataFrame], store, job: JobSpec,
-                        related: Mapping[str, DataFrame], load_log: LoadLog | None = None):
+                        related: Mapping[str, DataFrame], load_log: LoadLog | None = None,
+                        record: bool = False, fail_on_error: bool = False):
     """Load every table of ``job``, then count and check each landed table.
 
     Returns ``(audit, report)``. Checks run on the landed copies; the tables
-    they reference are taken from ``related`` (normally the sources).
+    they reference are taken from ``related`` (normally the sources). With
+    ``record`` the report is appended to the store's results table (and read
+    back from it); with ``fail_on_error`` a failed error-level check raises
+    ``CheckFailed`` after the loads are done.
     """
     audit = ingest_tables(spark, sources, store, job, load_log)
     landed = {job.landing_name(s.name): store.read(job.landing_name(s.name)) for s in job.tables}
     report = run_checks(landed, landed_checks(job), related)
+    if record:
+        report = record_report(store, report)
+    if fail_on_error:
+        raise_on_failure(report)
     return audit, report

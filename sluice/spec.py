@@ -11,7 +11,8 @@ that hourly loaders of this kind commonly use::
         table_name:
             <table>:
                 primary_key: <column>
-                unique_key_id: [<column>, ...]      # first one is the load cursor
+                unique_key_id: [<column>, ...]      # first one is the key
+                update_column: [<column>]           # load cursor; the key when absent
                 strategy: ID_STRATEGY | full_refresh
                 changing_column_datatype: {<column>: <type>}
                 too_long_size_column: {<column>: <max characters>}
@@ -90,10 +91,24 @@ class TableSpec:
     strategy: str = "ID_STRATEGY"
     casts: dict = field(default_factory=dict)
     max_lengths: dict = field(default_factory=dict)
+    update_columns: tuple[str, ...] = ()
 
     @property
     def cursor(self) -> str:
-        """The load cursor: the first key column."""
+        """The load cursor: the first update column if one is declared, else the first key column.
+
+        Any orderable column works (ids, dates, timestamps); rows arriving with a
+        cursor value at or below the watermark are not copied by a later load.
+        """
+        if self.update_columns:
+            return self.update_columns[0]
+        if not self.key:
+            raise ValueError(f"table {self.name} declares no key")
+        return self.key[0]
+
+    @property
+    def key_column(self) -> str:
+        """The column whose duplicates the monitor reports: the first key column."""
         if not self.key:
             raise ValueError(f"table {self.name} declares no key")
         return self.key[0]
@@ -119,6 +134,7 @@ class TableSpec:
             strategy=str(spec.get("strategy") or "ID_STRATEGY"),
             casts=dict(spec.get("changing_column_datatype") or {}),
             max_lengths=dict(spec.get("too_long_size_column") or {}),
+            update_columns=tuple(_as_list(spec.get("update_column"))),
         )
 
     def configured_checks(self, severity: str = "error", table: str | None = None) -> list[Check]:
@@ -155,7 +171,7 @@ class TableSpec:
         """The hourly monitor: row count (info) and duplicated key values (warning)."""
         table = table or self.name
         return [Check(table, "row_count", "row_count", severity="info"),
-                Check(table, "duplicates", "duplicates", (self.cursor,), severity="warning")]
+                Check(table, "duplicates", "duplicates", (self.key_column,), severity="warning")]
 
 
 @dataclass(frozen=True)
@@ -232,6 +248,7 @@ film_catalogue:
         actor:
             primary_key: actor_id
             unique_key_id: [actor_id]
+            update_column: [actor_id]
             strategy: ID_STRATEGY
             changing_column_datatype: {}
             too_long_size_column: {}
@@ -243,6 +260,7 @@ film_catalogue:
         category:
             primary_key: category_id
             unique_key_id: [category_id]
+            update_column: [category_id]
             strategy: ID_STRATEGY
             changing_column_datatype: {}
             too_long_size_column: {}
@@ -254,6 +272,7 @@ film_catalogue:
         film:
             primary_key: film_id
             unique_key_id: [film_id]
+            update_column: [film_id]
             strategy: ID_STRATEGY
             changing_column_datatype: {}
             too_long_size_column: {}

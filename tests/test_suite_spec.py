@@ -138,3 +138,22 @@ demo:
     audit = tuples(ingest_tables(spark, {"category": frame(spark, "category")}, store, job))
     assert audit == [("category", None, None, 5)]
     assert tuples(store.read("raw_category")) == tuples(frame(spark, "category"))
+
+
+def test_update_column_is_the_cursor():
+    spec = TableSpec.from_dict("t", {"unique_key_id": ["id"], "update_column": ["changed_at"],
+                                     "check_type": ["uniqueness"]})
+    assert spec.cursor == "changed_at" and spec.key_column == "id"
+    assert spec.monitor_checks()[1].columns == ("id",)
+    assert TableSpec.from_dict("t", {"unique_key_id": ["id"]}).cursor == "id"
+
+
+def test_recorded_report_and_failing_on_error(spark, scratch):
+    job = JobSpec.from_yaml(JOB_YAML)[0]
+    store = CatalogStore(spark, unique_name("landing_test"), location=scratch)
+    sources = {"actor": frame(spark, "actor"), "category": frame(spark, "category")}
+    related = {"film_actor": frame(spark, "film_actor")}
+    _, report = ingest_and_validate(spark, sources, store, job, related, record=True)
+    assert report.count() == 9 and store.read("_check_results").count() == 9
+    with pytest.raises(CheckFailed):
+        ingest_and_validate(spark, sources, store, job, related, fail_on_error=True)
