@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.operators.checks import not_in
+from sluice.operators.checks import not_in_count
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("check_name", T.StringType()),
@@ -85,7 +85,7 @@ def inventory_batch_counts(batch: DataFrame, film_keys: DataFrame) -> DataFrame:
     ``film_keys`` holds the known film ids (see ``static_key_set``); a film id
     absent from it is unknown.
     """
-    unknown = not_in(batch, film_keys, "film_id", "film_id", nulls="ignore").select(F.count(F.lit(1))).scalar()
+    unknown = not_in_count(batch, film_keys, "film_id", "film_id", nulls="ignore").select("observed").scalar()
     counts = batch.agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(F.col("inventory_id").isNull()).alias("null_inventory_id"),

@@ -120,9 +120,11 @@ def test_backfill_keeps_landed_rows_and_adds_only_new_keys(spark, sf001):
     assert out.count() >= landed[0][0]
 
 
-def test_key_cardinality_estimates_within_five_percent(spark, sf001):
-    for row in table_checks.approx_key_cardinality(spark, sf001).collect():
-        _, exact = _duck(sf001, f"SELECT count(*), count(DISTINCT {table_checks.TABLE_KEYS[row.table_name]}) "
-                                f"FROM {row.table_name}")
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1", "odd"])
+def test_key_cardinality_estimates_within_five_percent(spark, data_root, sf):
+    sf_dir = f"{data_root}/{sf}"
+    for row in table_checks.approx_key_cardinality(spark, sf_dir).collect():
+        _, exact = _duck(sf_dir, f"SELECT count(*), count(DISTINCT {table_checks.TABLE_KEYS[row.table_name]}) "
+                                 f"FROM {row.table_name}")
         assert row.row_count == exact[0][0]
         assert abs(row.distinct_estimate - exact[0][1]) <= 0.05 * exact[0][1]
