@@ -210,7 +210,7 @@ def incremental_load(source: DataFrame, store, table: str, key: str,
     elif watermark_from not in ("table", "log"):
         raise ValueError(f"watermark_from must be 'table' or 'log', not {watermark_from!r}")
     if not known and store.exists(table):
-        before = watermark_value(store.read(table), key)[1]
+        before = store.max_value(table, key)[1]
     key_type = source.schema[key].dataType
     batch = incremental_extract(source, key, _typed_literal(before, key_type))
     if fix_upper_bound:
@@ -249,7 +249,7 @@ def resume_load(source: DataFrame, store, table: str, key: str, log: LoadLog) ->
     # Materialise the difference before appending: it reads the table it writes to.
     staged = stage_rows(missing, store, table)
     rows, max_key = _observe_and_append(staged, store, table, key)
-    current = watermark_value(store.read(table), key)[1]
+    current = store.max_value(table, key)[1]
     log.commit(run_id, table, current)
     return LoadResult(table, before, current, rows)
 

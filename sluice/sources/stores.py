@@ -14,10 +14,13 @@ before writing anything when the incoming schema differs from the table's.
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice.functions.schema import SchemaMismatchError, schema_differences
 
@@ -35,6 +38,27 @@ def _check_append_schema(incoming: DataFrame, existing_schema, table: str) -> Da
     return incoming.select(*[quote_ident(f.name) for f in existing_schema.fields])
 
 
+def _max_value(df: DataFrame, column: str):
+    c = F.col(quote_ident(column))
+    row = df.agg(F.max(c).alias("v"), F.max(c).cast("string").alias("t")).first()
+    return row["v"], row["t"]
+
+
+def sql_literal(value) -> str:
+    """A value as an ANSI SQL literal, for queries sent to a database."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, (int, float, decimal.Decimal)):
+        return str(value)
+    if isinstance(value, dt.datetime):
+        return f"TIMESTAMP '{value.isoformat(sep=' ')}'"
+    if isinstance(value, dt.date):
+        return f"DATE '{value.isoformat()}'"
+    return "'" + str(value).replace("'", "''") + "'"
+
+
 class ParquetStore:
     """Tables as Parquet folders under one root folder: ``<root>/<name>``.
 
@@ -62,6 +86,10 @@ class ParquetStore:
     def schema(self, name: str):
         return self.read(name).schema
 
+    def max_value(self, name: str, column: str):
+        """The largest non-NULL value of ``column`` and its text (None, None when there is none)."""
+        return _max_value(self.read(name), column)
+
     def append(self, name: str, df: DataFrame) -> None:
         if self.exists(name):
             df = _check_append_schema(df, self.schema(name), name)
@@ -119,6 +147,10 @@ class CatalogStore:
     def schema(self, name: str):
         return self.read(name).schema
 
+    def max_value(self, name: str, column: str):
+        """The largest non-NULL value of ``column`` and its text (None, None when there is none)."""
+        return _max_value(self.read(name), column)
+
     def table_location(self, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name(name)}").where(
             "col_name = 'Location'").select("data_type").collect()
@@ -192,22 +224,41 @@ class JdbcStore:
         except Exception:
             return False
 
-    def bounds(self, name: str, column: str):
-        """Smallest and largest value of ``column``, computed by the database."""
+    def bounds(self, name: str, column: str, above=None):
+        """Smallest and largest value of ``column`` (above ``above``), computed by the database."""
+        where = f' WHERE "{column}" > {sql_literal(above)}' if above is not None else ""
         row = self._reader().option(
-            "query", f'SELECT MIN("{column}") AS lo, MAX("{column}") AS hi FROM {self.qualified(name)}'
+            "query", f'SELECT MIN("{column}") AS lo, MAX("{column}") AS hi FROM {self.qualified(name)}{where}'
         ).load().first()
         return row["lo"], row["hi"]
 
-    def read(self, name: str, partition_column: str | None = None, num_partitions: int = 64) -> DataFrame:
+    def max_value(self, name: str, column: str):
+        """The largest non-NULL value of ``column`` and its text, computed by the database."""
+        _, hi = self.bounds(name, column)
+        return hi, (None if hi is None else str(hi))
+
+    def read(self, name: str, partition_column: str | None = None, num_partitions: int = 64,
+             above=None) -> DataFrame:
+        """Read a table, split into ``num_partitions`` ranges of ``partition_column``.
+
+        With ``above`` only rows whose partition column is above it are read:
+        the filter is sent to the database, and the ranges split the rows above
+        it, so an incremental extract spreads its new rows over every partition
+        instead of leaving the ranges below the watermark empty.
+        """
+        if above is not None and not partition_column:
+            raise ValueError("'above' needs a partition_column")
         reader = self._reader().option("dbtable", self.qualified(name))
         if partition_column:
-            lo, hi = self.bounds(name, partition_column)
+            lo, hi = self.bounds(name, partition_column, above)
             if lo is not None and hi is not None and lo != hi:
                 reader = (reader.option("partitionColumn", partition_column)
                           .option("lowerBound", str(lo)).option("upperBound", str(hi))
                           .option("numPartitions", num_partitions))
-        return reader.load()
+        df = reader.load()
+        if above is not None:
+            df = df.where(F.col(quote_ident(partition_column)) > F.lit(above))
+        return df
 
     def schema(self, name: str):
         return self._reader().option("query", f"SELECT * FROM {self.qualified(name)} WHERE 1 = 0").load().schema

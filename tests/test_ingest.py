@@ -197,3 +197,17 @@ def test_fixed_upper_bound_loads_the_same_rows(spark, store):
     result = ingest.incremental_load(_source(spark, [1, 2, 3, None]), store, "raw_t", "id", fix_upper_bound=True)
     assert (result.rows_loaded, result.watermark_after) == (2, "3")
     assert _ids(store.read("raw_t")) == [1, 2, 3]
+
+
+def test_sql_literals_for_database_queries():
+    from sluice.sources.stores import sql_literal
+    assert sql_literal(5) == "5"
+    assert sql_literal("O'Hara") == "'O''Hara'"
+    assert sql_literal(dt.date(2024, 1, 2)) == "DATE '2024-01-02'"
+    assert sql_literal(dt.datetime(2024, 1, 2, 3, 4, 5)) == "TIMESTAMP '2024-01-02 03:04:05'"
+    assert sql_literal(None) == "NULL"
+
+
+def test_store_max_value(spark, store):
+    store.append("raw_t", _source(spark, [3, None, 11]))
+    assert store.max_value("raw_t", "id") == (11, "11")
