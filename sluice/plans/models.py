@@ -64,14 +64,20 @@ def film_view(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- published models and their tests ----------------------------------------------------------
 
+# Catalogue tables are named for the models' SQL with this prefix, so that the
+# views never shadow a table or view of the same plain name in the session.
+SOURCE_VIEW_PREFIX = "catalogue_"
+
+SOURCE_MODEL_VIEW = "WITH s AS (SELECT * FROM catalogue_actor) SELECT s.* FROM s"
+
 
 def build_source_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish ``source_data_quality``, a pass-through view of actor, and test actor_id.
 
     Returns the results of its ``unique`` and ``not_null`` tests.
     """
-    register_views(spark, base_dir, ["actor"])
-    view = models.publish_view(spark, "source_data_quality", "WITH s AS (SELECT * FROM actor) SELECT s.* FROM s")
+    register_views(spark, base_dir, ["actor"], prefix=SOURCE_VIEW_PREFIX)
+    view = models.publish_view(spark, "source_data_quality", SOURCE_MODEL_VIEW)
     return models.model_tests(view, "source_data_quality", ["actor_id"])
 
 
@@ -92,8 +98,8 @@ SELECT t.* FROM actor s JOIN raw_actor t ON s.actor_id = t.actor_id
 # in one task: the source side is reduced to one count per id, and each landed row
 # is repeated that many times after the join.
 TARGET_MODEL_VIEW = """
-SELECT t.* FROM raw_actor t
-JOIN (SELECT actor_id AS source_id, count(*) AS source_rows FROM actor
+SELECT t.* FROM catalogue_raw_actor t
+JOIN (SELECT actor_id AS source_id, count(*) AS source_rows FROM catalogue_actor
       WHERE actor_id IS NOT NULL GROUP BY actor_id) s
   ON t.actor_id = s.source_id
 LATERAL VIEW explode(sequence(1, CAST(s.source_rows AS INT))) copies AS copy
@@ -106,7 +112,7 @@ def build_target_model(spark: SparkSession, base_dir: str) -> DataFrame:
     The view is the reconciliation join (one landed row per matching pair);
     returns the results of its ``unique`` and ``not_null`` tests on actor_id.
     """
-    register_views(spark, base_dir, ["actor", "raw_actor"])
+    register_views(spark, base_dir, ["actor", "raw_actor"], prefix=SOURCE_VIEW_PREFIX)
     view = models.publish_view(spark, "target_data_quality", TARGET_MODEL_VIEW)
     return models.model_tests(view, "target_data_quality", ["actor_id"])
 
