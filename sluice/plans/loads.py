@@ -234,3 +234,21 @@ def _hourly_report_sql() -> str:
 
 
 HOURLY_JOB_REPORT_SQL = _hourly_report_sql()
+
+
+def run_spec(spark: SparkSession, source_dir: str, spec_yaml: str, landing_dir: str,
+             record: bool = True):
+    """Run the first job of a YAML job spec: load its tables, then check the landed copies.
+
+    The landing namespace is the spec's ``target_schema``, stored at
+    ``landing_dir``. Returns ``(audit, report)``; with ``record`` the report is
+    also appended to the namespace's results table.
+    """
+    from sluice.sources.stores import CatalogStore
+    from sluice.spec import JobSpec
+    job = JobSpec.from_yaml(spec_yaml)[0]
+    store = CatalogStore(spark, job.target_schema, location=landing_dir)
+    sources = read_tables(spark, source_dir, [s.name for s in job.tables])
+    related_names = sorted({r for s in job.tables for r in s.related_tables})
+    related = read_tables(spark, source_dir, related_names)
+    return ingest_and_validate(spark, sources, store, job, related, ingest.LoadLog(store), record=record)

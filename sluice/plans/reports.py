@@ -153,3 +153,30 @@ MONITOR_FILM_QUALITY_SQL = report_sql([
 ])
 LANDED_CHECKS_REPORT_SQL = report_sql([c for n in ("actor", "film")
                                        for c in film_job().table(n).configured_checks("error", table=f"raw_{n}")])
+
+
+# --- any spec ---------------------------------------------------------------------------------
+
+
+def table_specs_from_yaml(text: str, keys: dict | None = None):
+    """Table specs of a job spec or a source catalogue, whichever ``text`` holds."""
+    import yaml
+
+    from sluice.spec import JobSpec, catalogue_from_yaml
+    document = yaml.safe_load(text) or {}
+    if "sources" in document:
+        return catalogue_from_yaml(text, keys or {})
+    return [table for job in JobSpec.from_yaml(text) for table in job.tables]
+
+
+def spec_checks_report(spark: SparkSession, base_dir: str, spec_yaml: str, severity: str = "error",
+                       keys: dict | None = None) -> DataFrame:
+    """Every check a YAML spec configures, run on the tables of ``base_dir``.
+
+    ``spec_yaml`` is a job spec or a source catalogue; ``keys`` supplies the key
+    of catalogue tables that declare none.
+    """
+    specs = table_specs_from_yaml(spec_yaml, keys)
+    checks = [c for spec in specs for c in spec.configured_checks(severity)]
+    names = {c.table for c in checks} | {c.related_table for c in checks if c.related_table}
+    return run_checks(read_tables(spark, base_dir, sorted(names)), checks)
