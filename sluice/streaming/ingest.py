@@ -108,9 +108,19 @@ def _written(spark: SparkSession, path: str) -> bool:
 
 
 def _write_once(df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path`` unless an earlier attempt already completed it."""
-    if not _written(df.sparkSession, path):
-        df.write.mode("append").parquet(path)
+    """Write ``df`` to ``path`` unless an earlier attempt already completed it.
+
+    The first attempt writes to a new folder. A replay finds the folder; it
+    keeps it when it holds a completed write, and otherwise (an attempt that
+    failed before committing any file) writes into it.
+    """
+    try:
+        df.write.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+        if not _written(df.sparkSession, path):
+            df.write.mode("append").parquet(path)
 
 
 def land_and_check_batch(batch: DataFrame, batch_id: int, schema: T.StructType, landing_dir: str,
