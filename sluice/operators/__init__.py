@@ -6,7 +6,7 @@ from sluice.operators.checks import (approx_distinct_keys, approx_distinct_keys_
                                      check_unique, check_unreferenced, duplicates_ignoring_case,
                                      find_duplicates, is_not_empty, missing_children_count, not_in,
                                      not_in_count, unmatched_keys, null_counts, reference_counts,
-                                     repeated_rows, row_count, rows_matching)
+                                     repeated_rows, row_count, rows_matching, untrimmed_counts)
 from sluice.operators.ingest import (LoadLog, LoadResult, backfill_hourly, cast_columns, full_refresh,
                                      high_watermark, incremental_extract, incremental_load, ordered_page,
                                      resume_load, stage_rows, watermark_value)

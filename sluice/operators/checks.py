@@ -115,6 +115,26 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
     ).select("table_name", "column_name", "row_count", F.col("null_count").cast("bigint"))
 
 
+def untrimmed_counts(df: DataFrame, table_name: str) -> DataFrame:
+    """One row per string column: rows whose value has leading or trailing spaces.
+
+    ``table_name, column_name, row_count, untrimmed_rows``; fixed-width source
+    columns and hand-typed names show up here. NULLs are not counted. All
+    string columns are counted in a single pass.
+    """
+    names = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    if not names:
+        raise ValueError(f"{table_name} has no string column")
+    counted = df.agg(
+        F.count(F.lit(1)).alias("__rows"),
+        *[F.count_if(F.col(f"`{c}`") != F.trim(F.col(f"`{c}`"))).alias(f"__pad_{i}") for i, c in enumerate(names)])
+    pairs = ", ".join(f"'{c.replace(chr(39), chr(39) * 2)}', `__pad_{i}`" for i, c in enumerate(names))
+    return counted.selectExpr(
+        f"'{table_name}' AS table_name", f"stack({len(names)}, {pairs}) AS (column_name, untrimmed_rows)",
+        "__rows AS row_count",
+    ).select("table_name", "column_name", "row_count", F.col("untrimmed_rows").cast("bigint"))
+
+
 def approx_distinct_keys(df: DataFrame, column: str, table_name: str, rsd: float = 0.01) -> DataFrame:
     """One row: exact row count and a HyperLogLog++ estimate of distinct non-NULL keys.
 

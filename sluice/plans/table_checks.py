@@ -356,3 +356,30 @@ GROUP BY 1 HAVING count(*) > 1
 def category_name_duplicates_ignoring_case(spark: SparkSession, base_dir: str) -> DataFrame:
     """Category names that a case-insensitive source database would see as equal."""
     return checks.duplicates_ignoring_case(table(spark, base_dir, "category"), "name", key_name="name_key")
+
+
+def _untrimmed_text_sql() -> str:
+    from sluice.sources.catalogue import TABLE_SCHEMAS
+    parts = []
+    for t in SOURCE_TABLES:
+        for column, type_name in (c.split() for c in TABLE_SCHEMAS[t].split(",")):
+            if type_name == "STRING":
+                parts.append(f"SELECT '{t}' AS table_name, '{column}' AS column_name, count(*) AS row_count, "
+                             f"count(*) FILTER (WHERE {column} <> trim({column})) AS untrimmed_rows FROM {t}")
+    return "\nUNION ALL ".join(parts)
+
+
+UNTRIMMED_TEXT_SQL = _untrimmed_text_sql()
+
+
+def untrimmed_text_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text values with leading or trailing spaces, per string column of every source table."""
+    parts = []
+    for t in SOURCE_TABLES:
+        df = table(spark, base_dir, t)
+        if any(f.dataType.typeName() == "string" for f in df.schema.fields):
+            parts.append(checks.untrimmed_counts(df, t))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -62,6 +62,7 @@ CASES = [
     (table_checks.tables_not_empty, table_checks.TABLES_NOT_EMPTY_SQL),
     (table_checks.table_row_counts, table_checks.TABLE_ROW_COUNTS_SQL),
     (table_checks.null_counts_by_column, table_checks.NULL_COUNTS_BY_COLUMN_SQL),
+    (table_checks.untrimmed_text_report, table_checks.UNTRIMMED_TEXT_SQL),
     (loads.scan_film, loads.FILM_SCAN_SQL),
     (loads.landed_watermarks, loads.LANDED_WATERMARKS_SQL),
     (loads.new_films, loads.NEW_FILMS_SQL),

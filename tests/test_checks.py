@@ -169,3 +169,9 @@ def test_report_condition_allowing_null(spark):
         Check("film", "strict", "condition", condition=cond),
         Check("film", "lenient", "condition", condition=cond, allow_null=True)]).collect()}
     assert report == {"strict": 3, "lenient": 2}
+
+
+def test_untrimmed_counts_only_spaces_at_the_ends(spark):
+    df = frame(spark, "actor", [(1, " Ada", "Stone"), (2, "Bo", "Reed  "), (3, "Cy Di", None), (4, "", "x")])
+    out = {r.column_name: (r.row_count, r.untrimmed_rows) for r in checks.untrimmed_counts(df, "actor").collect()}
+    assert out == {"first_name": (4, 1), "last_name": (4, 1)}
