@@ -198,12 +198,19 @@ def incremental_load(source: DataFrame, store, table: str, key: str,
     and falls back to the table when the log cannot vouch for it. It relies on
     this loader being the table's only writer.
 
+    With a ``log``, a load of the same table that stopped halfway is finished
+    first (see ``resume_load``), so a scheduled run after a crash loses nothing.
+
     ``fix_upper_bound`` first reads the source's largest key and loads only keys
     up to it. A source that changes during the load (a database read as many
     parallel transactions) then cannot land a new high key in one partition
     while a lower one is missed in another; the next load starts at the bound.
     """
     _check_schema(source, store, table)
+    if log is not None and log.unfinished(table) is not None:
+        # A stopped load raised the table's maximum without landing all its
+        # rows; finish it first, or its missing rows would fall below the mark.
+        resume_load(source, store, table, key, log)
     before, known = None, False
     if watermark_from == "log" and log is not None:
         known, before = log.committed_watermark(table)

@@ -185,11 +185,12 @@ def test_watermark_from_the_log_matches_the_table(spark, scratch):
     assert first.watermark_before is None
     second = ingest.incremental_load(_source(spark, [1, 2, 5]), store, "raw_t", "id", log, watermark_from="log")
     assert (second.watermark_before, second.watermark_after, second.rows_loaded) == ("2", "5", 1)
-    # An unfinished load makes the log fall back to the table itself.
+    # An unfinished load is finished first; the log then vouches for the new maximum.
     log.start("raw_t", "5")
     store.append("raw_t", _source(spark, [9]))
     third = ingest.incremental_load(_source(spark, [9, 10]), store, "raw_t", "id", log, watermark_from="log")
-    assert (third.watermark_before, third.rows_loaded) == ("9", 1)
+    assert (third.watermark_before, third.rows_loaded) == ("10", 0)
+    assert _ids(store.read("raw_t")) == [1, 2, 5, 9, 10]
 
 
 def test_fixed_upper_bound_loads_the_same_rows(spark, store):
@@ -211,3 +212,15 @@ def test_sql_literals_for_database_queries():
 def test_store_max_value(spark, store):
     store.append("raw_t", _source(spark, [3, None, 11]))
     assert store.max_value("raw_t", "id") == (11, "11")
+
+
+def test_next_load_finishes_a_stopped_one_first(spark, scratch):
+    store = ParquetStore(spark, scratch)
+    log = ingest.LoadLog(store)
+    store.append("raw_t", _source(spark, [1, 2]))
+    log.start("raw_t", "2")
+    store.append("raw_t", _source(spark, [5]))  # the stopped run landed only its highest key
+    result = ingest.incremental_load(_source(spark, [1, 2, 3, 4, 5, 6]), store, "raw_t", "id", log)
+    assert _ids(store.read("raw_t")) == [1, 2, 3, 4, 5, 6]
+    assert result.watermark_before == "6" and result.rows_loaded == 0
+    assert log.unfinished("raw_t") is None
