@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.operators.checks import not_in_count
+from sluice.operators.checks import distinct_keys
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("check_name", T.StringType()),
@@ -83,14 +83,23 @@ def inventory_batch_counts(batch: DataFrame, film_keys: DataFrame) -> DataFrame:
     """The checks of one micro-batch of inventory rows, one row per check.
 
     ``film_keys`` holds the known film ids (see ``static_key_set``); a film id
-    absent from it is unknown.
+    absent from it is unknown. All four counts come from one grouping of the
+    batch by film id, joined once with the known ids.
     """
-    unknown = not_in_count(batch, film_keys, "film_id", "film_id", nulls="ignore").select("observed").scalar()
-    counts = batch.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(F.col("inventory_id").isNull()).alias("null_inventory_id"),
-        F.count_if(F.col("film_id").isNull()).alias("null_film_id"),
-    ).withColumn("unknown_film", unknown)
+    per_film = batch.groupBy(F.col("film_id").alias("__film")).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.count_if(F.col("inventory_id").isNull()).alias("__null_inventory"))
+    known = distinct_keys(film_keys, ["film_id"], "__known").withColumn("__is_known", F.lit(True))
+    joined = per_film.join(known, per_film["__film"] == known["__known0"], "left_outer")
+
+    def total(value, condition=F.lit(True)):
+        return F.coalesce(F.sum(F.when(condition, value)), F.lit(0)).cast("bigint")
+
+    counts = joined.agg(
+        total(F.col("__n")).alias("row_count"),
+        total(F.col("__null_inventory")).alias("null_inventory_id"),
+        total(F.col("__n"), F.col("__film").isNull()).alias("null_film_id"),
+        total(F.col("__n"), F.col("__film").isNotNull() & F.col("__is_known").isNull()).alias("unknown_film"))
     return counts.selectExpr(
         "stack(4, 'row_count', row_count, 'null_inventory_id', null_inventory_id, "
         "'null_film_id', null_film_id, 'unknown_film', unknown_film) AS (check_name, observed)")
