@@ -28,8 +28,10 @@ def _jobs() -> dict:
     for module_name in PLAN_MODULES:
         module = importlib.import_module(f"sluice.plans.{module_name}")
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if fn.__module__ == module.__name__ and not name.startswith("_") and \
-                    list(inspect.signature(fn).parameters)[:2] == ["spark", "base_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            runnable = ([p.name for p in params[:2]] == ["spark", "base_dir"]
+                        and all(p.default is not inspect.Parameter.empty for p in params[2:]))
+            if fn.__module__ == module.__name__ and not name.startswith("_") and runnable:
                 jobs[f"{module_name}.{name}"] = fn
     return jobs
 

@@ -88,3 +88,15 @@ def test_reference_check_shuffles_keys_not_rows(spark, sf001):
     for line in text.splitlines():
         if line.startswith("Arguments: hashpartitioning("):
             assert line.count("#") == 1
+
+
+def _catalogue_jobs():
+    from sluice.__main__ import _jobs
+    return sorted(_jobs().items())
+
+
+@pytest.mark.parametrize("name, job", _catalogue_jobs(), ids=[n for n, _ in _catalogue_jobs()])
+def test_every_job_stays_in_the_jvm_without_pairing_rows(spark, sf001, name, job):
+    text = plan(job(spark, sf001))
+    for operator in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
+        assert operator not in text, f"{name} plans {operator}"
