@@ -66,10 +66,11 @@ def map_texts(df: DataFrame, text: Column, function: Callable[[list[bytes]], lis
     """Append to ``df`` the columns (DDL ``added``) that ``function`` computes from texts.
 
     ``function`` gets the UTF-8 bytes of consecutive rows and returns one array for
-    each added column. The text itself is kept only if ``df`` has it as a column.
+    each added column. A column named ``text`` is only read, not returned.
     """
     new = T.StructType.fromDDL(added)
-    names, new_names = list(df.columns), new.names
+    rows = df.drop("text")
+    names, new_names = list(rows.columns), new.names
     types = [pa.int64() if isinstance(f.dataType, T.LongType) else
              pa.int32() if isinstance(f.dataType, T.IntegerType) else
              pa.float64() if isinstance(f.dataType, T.DoubleType) else
@@ -86,5 +87,5 @@ def map_texts(df: DataFrame, text: Column, function: Callable[[list[bytes]], lis
                 arrays = [v if isinstance(v, pa.Array) else pa.array(v, t) for v, t in zip(values, types)]
                 yield pa.RecordBatch.from_arrays(part.columns[:-1] + arrays, names=names + new_names)
 
-    schema = T.StructType([*df.schema.fields, *new.fields])
-    return df.select("*", utf8(text).alias("__text")).mapInArrow(run, schema)
+    schema = T.StructType([*rows.schema.fields, *new.fields])
+    return df.select(*rows.columns, utf8(text).alias("__text")).mapInArrow(run, schema)

@@ -149,7 +149,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
     Null and empty texts get the score of a text without n-grams. Columns of ``docs`` named like an added column are replaced.
     """
     scored = map_texts(docs.select(packed(docs).alias("doc"), "text"), F.col("text"),
-                       lambda texts: [model.scores(texts)], "score double").drop("text")
+                       lambda texts: [model.scores(texts)], "score double")
     scored = scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
     return scored.select(*unpacked(scored, "doc", "score", "predicted"))
 
