@@ -99,3 +99,14 @@ def map_texts(df: DataFrame, text: Column, function: Callable[[list[bytes]], lis
 
     schema = T.StructType([*rows.schema.fields, *new.fields])
     return df.select(*rows.columns, utf8(text).alias("__text")).mapInArrow(run, schema)
+
+
+def join_split(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on ``key`` where ``right`` has one row a key, and some keys may hold much of ``left``.
+
+    The key's hash as a second join key gives ``right`` a shuffle of its own even if it was just
+    grouped by the key; adaptive execution can only split a large key between two plain shuffles.
+    """
+    right = right.withColumn("_part", F.xxhash64(key)).withColumnRenamed(key, "_key")
+    on = (F.col(key) == F.col("_key")) & (F.xxhash64(F.col(key)) == F.col("_part"))
+    return left.join(right, on, how).drop("_key", "_part")
