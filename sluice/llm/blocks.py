@@ -88,6 +88,16 @@ def part_bounds(values: np.ndarray, bits: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(values, firsts), [len(values)]])
 
 
+def pack_sorted(values: np.ndarray) -> bytes:
+    """Sorted 64-bit values as differences, byte by byte, so that the shuffle's compression removes the empty high bytes."""
+    return np.diff(values, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_sorted(data: bytes | pa.Buffer) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for i in range(batch.num_rows):

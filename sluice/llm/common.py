@@ -110,3 +110,12 @@ def join_split(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
     right = right.withColumn("_part", F.xxhash64(key)).withColumnRenamed(key, "_key")
     on = (F.col(key) == F.col("_key")) & (F.xxhash64(F.col(key)) == F.col("_part"))
     return left.join(right, on, how).drop("_key", "_part")
+
+
+def rows_with(df: DataFrame, keys: DataFrame, on, max_rows: int = 2_000_000) -> DataFrame:
+    """The rows of ``df`` that match ``keys`` (a few numbers a row).
+
+    Up to ``max_rows`` keys, by count, are broadcast, so that wide rows stay where they are; more are joined by a shuffle.
+    """
+    few = keys.limit(max_rows + 1).count() <= max_rows
+    return df.join(F.broadcast(keys) if few else keys, on, "left_semi")

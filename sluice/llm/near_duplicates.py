@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.common import join_split, map_texts, materialize, packed, read_table, same, unpacked
+from sluice.llm.common import join_split, map_texts, materialize, packed, read_table, rows_with, same, unpacked
 from sluice.llm.components import connected_components
 from sluice.llm.tokens import Texts, mix, powers
 
@@ -56,7 +56,7 @@ def signature(shingles: np.ndarray, step: int = 4096) -> np.ndarray:
 
 def _describe(texts: list[bytes]) -> list:
     """Node, set size, signature and compressed text; a text without words has no node."""
-    sets, packer = shingle_sets(texts), zstandard.ZstdCompressor(level=1)
+    sets, packer = shingle_sets(texts), zstandard.ZstdCompressor(level=3)
     nodes = [int((np.bitwise_xor.reduce(mix(s)) + np.uint64(len(s))).astype(np.int64)) if len(s) else None for s in sets]
     signatures = [signature(s).view(np.int64) for s in sets if len(s)]
     offsets = np.concatenate([[0], np.cumsum([COORDINATES * bool(len(s)) for s in sets])]).astype(np.int32)
@@ -66,6 +66,9 @@ def _describe(texts: list[bytes]) -> list:
 
 def _similar(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) of nodes that have enough equal coordinates and are similar on their full sets."""
+    pairs = materialize(pairs, "pairs")
+    ends = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct()
+    bodies = rows_with(bodies, ends, "node")
     for side in ("a", "b"):
         body = bodies.select("node", F.col("signature").alias(f"signature_{side}"), F.col("body").alias(f"body_{side}"))
         pairs = join_split(pairs, body.withColumnRenamed("node", side), side)
@@ -105,9 +108,10 @@ def _near_size(n: str, m: str):
 def _links(nodes: DataFrame, described: DataFrame) -> DataFrame:
     """Links that connect every two similar nodes, directly or through others."""
     postings = materialize(_postings(nodes), "postings")
-    involved = postings.select("node").distinct().join(nodes.select("node", "holder"), "node").withColumnsRenamed({"node": "node_i"})
+    involved = materialize(rows_with(nodes.select("node", "holder"), postings.select("node").distinct(), "node")
+                           .withColumnsRenamed({"node": "node_i"}), "involved")
     # The holder's id spreads the copies of a text over tasks.
-    bodies = described.join(involved, (F.col("node") == F.col("node_i")) & same(F.col("id"), F.col("holder")), "left_semi")
+    bodies = rows_with(described, involved, (F.col("node") == F.col("node_i")) & same(F.col("id"), F.col("holder")))
     bodies = materialize(bodies.groupBy("node").agg(F.first(F.struct("signature", "body")).alias("of")).select("node", "of.*"), "bodies")
 
     central = postings.groupBy("value").agg(F.max(F.struct("weight", "node", "n")).alias("centre"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.blocks import answer, ask, pack_blocks, part_bits, part_bounds
+from sluice.llm.blocks import answer, ask, pack_blocks, pack_sorted, part_bits, part_bounds, unpack_sorted
 from sluice.llm.common import read_table, unpacked
 from sluice.llm.tokens import Texts, window_hashes
 
@@ -40,10 +40,10 @@ def repeated_edges(blocks: DataFrame, span: int) -> DataFrame:
         distinct = np.unique(_edges(Texts(texts), span)[0])
         bounds = part_bounds(distinct, bits)
         for part in np.flatnonzero(np.diff(bounds)):
-            yield int(part), distinct[bounds[part]:bounds[part + 1]].tobytes()
+            yield int(part), pack_sorted(distinct[bounds[part]:bounds[part + 1]])
 
     def meet(table: pa.Table) -> pa.Table:
-        lists = [np.frombuffer(v.as_buffer(), np.uint64) for v in table.column("edges")]
+        lists = [unpack_sorted(v.as_buffer()) for v in table.column("edges")]
         every = np.sort(np.concatenate(lists))
         repeated = np.unique(every[1:][every[1:] == every[:-1]])
         flags = []
