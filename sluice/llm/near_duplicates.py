@@ -7,8 +7,9 @@ as often as their similarity says, so similar documents collide in at least ``MA
 Documents are posted under their coordinate values. Documents with enough collisions must
 already meet among the rarest values of each, so values that only one document has are
 skipped, and of the rest each document is posted under a prefix, rarest first. Members
-of a posting list are compared with its most central document, and then, only where that
-left them in different groups, with each other. Pairs with enough equal coordinates are
+of a posting list are compared with its most central document. Those that this leaves outside the list's
+largest group are compared with one of its documents, drawn anew for each value, and what
+then still stands outside with every document of the list. Pairs with enough equal coordinates are
 confirmed on the full sets.
 
 Documents with equal sets are one node from the start. With 64-bit set hashes, a wrong merge
@@ -33,6 +34,8 @@ COORDINATES = 48
 #: A pair at a similarity of 0.8 has fewer equal coordinates than this with a chance below 1 in a million.
 MATCHES = 24
 LEAST_PERCENT = 80
+#: Rounds in which stragglers of a posting list meet drawn members of its largest group.
+DRAWS = 2
 
 _FACTORS = mix(powers(0xD1342543DE82EF95, COORDINATES)) | np.uint64(1)
 _SHIFTS = mix(_FACTORS)
@@ -98,7 +101,20 @@ def _postings(nodes: DataFrame) -> DataFrame:
     per_node = join_split(posted, shared, "value").groupBy("node", "n").agg(
         F.sort_array(F.collect_list(F.struct("frequency", "value"))).alias("values"), F.sum(F.log("frequency")).alias("weight"))
     prefix = F.slice("values", F.lit(1), F.size("values") - MATCHES + 1)
-    return per_node.where(F.size("values") >= MATCHES).select("node", "n", "weight", F.explode(prefix.getField("value")).alias("value"))
+    per_node = per_node.where(F.size("values") >= MATCHES).select("node", "n", "weight", prefix.getField("value").alias("prefix"))
+    return per_node.select("*", F.explode("prefix").alias("value"))
+
+
+def _mixed(postings: DataFrame, links: DataFrame) -> DataFrame:
+    """The postings of values whose documents are in several groups, with their ``component`` and the list's ``largest``."""
+    grouped = materialize(postings.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node")), "postings")
+    largest = (grouped.groupBy("value", "component").agg(F.count("*").alias("members")).groupBy("value")
+               .agg(F.max(F.struct("members", "component")).getField("component").alias("largest"), F.count("*").alias("components")).where("components > 1"))
+    return materialize(join_split(grouped, largest, "value"), "mixed-postings")
+
+
+def _pair(a: str, b: str) -> list:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
 def _near_size(n: str, m: str):
@@ -115,20 +131,23 @@ def _links(nodes: DataFrame, described: DataFrame) -> DataFrame:
     bodies = materialize(bodies.groupBy("node").agg(F.first(F.struct("signature", "body")).alias("of")).select("node", "of.*"), "bodies")
 
     central = postings.groupBy("value").agg(F.max(F.struct("weight", "node", "n")).alias("centre"))
-    pairs = (join_split(postings, central, "value").where((F.col("node") != F.col("centre.node")) & _near_size("n", "centre.n"))
-             .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct())
-    links = materialize(_similar(pairs, bodies), "links")
-
-    groups = connected_components(links)
-    grouped = materialize(postings.join(groups, "node", "left").select("value", "node", "n", F.coalesce("component", "node").alias("component")), "postings")
-    largest = (grouped.groupBy("value", "component").agg(F.count("*").alias("members")).groupBy("value")
-               .agg(F.max(F.struct("members", "component")).getField("component").alias("largest"), F.count("*").alias("components")).where("components > 1"))
-    mixed = join_split(grouped, largest, "value")
-    others = mixed.where("component <> largest").select("value", F.col("node").alias("node_o"), F.col("n").alias("n_o"), F.col("component").alias("component_o"))
-    rest = (mixed.join(others, "value").where((F.col("component") != F.col("component_o")) & _near_size("n", "n_o"))
-            .select(F.least("node", "node_o").alias("a"), F.greatest("node", "node_o").alias("b")).distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
-    return links.unionAll(_similar(rest, bodies))
+    pairs = join_split(postings, central, "value").where((F.col("node") != F.col("centre.node")) & _near_size("n", "centre.n"))
+    links = materialize(_similar(pairs.select(*_pair("node", "centre.node")).distinct(), bodies), "links")
+    mixed = _mixed(postings, links)
+    for turn in range(DRAWS):
+        if mixed.isEmpty():
+            return links
+        drawn = mixed.where("component = largest").groupBy("value").agg(
+            F.max(F.struct(F.xxhash64("node", "value", F.lit(turn)), "node", "n")).alias("other"))
+        pairs = join_split(mixed.where("component <> largest"), drawn, "value").where(_near_size("n", "other.n"))
+        links = materialize(links.unionAll(_similar(pairs.select(*_pair("node", "other.node")).distinct(), bodies)), "links")
+        mixed = _mixed(postings, links)
+
+    others = mixed.where("component <> largest").select(*[F.col(c).alias(f"{c}_o") for c in ("value", "node", "n", "component", "prefix")])
+    # A pair meets under every value it shares; the first one counts.
+    first = F.element_at(F.array_intersect("prefix", "prefix_o"), 1) == F.col("value")
+    rest = mixed.join(others, (F.col("value") == F.col("value_o")) & (F.col("component") != F.col("component_o")) & _near_size("n", "n_o") & first)
+    return links.unionAll(_similar(rest.select(*_pair("node", "node_o")).distinct(), bodies))
 
 
 def find_near_duplicates(docs: DataFrame, keep_text: bool = True) -> DataFrame:
