@@ -223,7 +223,9 @@ def incremental_load(source: DataFrame, store, table: str, key: str,
     if fix_upper_bound:
         bound, _ = watermark_value(source, key)
         if bound is not None:
-            batch = batch.where(F.col(key) <= F.lit(bound))
+            within = F.col(key) <= F.lit(bound)
+            # Only a first load copies rows without a key; no later one would.
+            batch = batch.where(within | F.col(key).isNull() if before is None else within)
     run_id = log.start(table, before) if log else None
     rows, max_key = _observe_and_append(batch, store, table, key)
     after = _later(before, max_key, key_type, source.sparkSession)
@@ -232,6 +234,20 @@ def incremental_load(source: DataFrame, store, table: str, key: str,
     return LoadResult(table, before, after, rows)
 
 
+def load_start(store, table: str, key: str, log: LoadLog | None = None):
+    """The key above which the next load needs source rows; None when it needs all of them.
+
+    That is the landed maximum, or the watermark that an unfinished load recorded: its partial
+    write may have raised the maximum above rows it never landed.
+    """
+    pending = log.unfinished(table) if log is not None else None
+    if pending is None:
+        return store.max_value(table, key)[0] if store.exists(table) else None
+    if pending[1] is None or not store.exists(table):
+        return None
+    return store.spark.range(1).select(F.lit(pending[1]).cast(store.schema(table)[key].dataType)).first()[0]
+
+
 def resume_load(source: DataFrame, store, table: str, key: str, log: LoadLog) -> LoadResult | None:
     """Finish a load that stopped after writing part of its rows.
 
@@ -272,9 +288,18 @@ def stage_rows(df: DataFrame, store, table: str) -> DataFrame:
     return store.read(name)
 
 
-def full_refresh(source: DataFrame, store, table: str) -> None:
-    """Replace the landed table with the current source (repairs every drift)."""
+def full_refresh(source: DataFrame, store, table: str, key: str | None = None, log: LoadLog | None = None) -> None:
+    """Replace the landed table with the current source (repairs every drift).
+
+    With ``key`` and ``log``, the new maximum is logged, so that loads which take their watermark
+    from the log go on from there. A refresh that stops halfway is finished like a stopped load.
+    """
+    if log is None or key is None:
+        store.overwrite(table, source)
+        return
+    run_id = log.start(table, store.max_value(table, key)[1] if store.exists(table) else None)
     store.overwrite(table, source)
+    log.commit(run_id, table, store.max_value(table, key)[1])
 
 
 def cast_columns(df: DataFrame, overrides: dict[str, str], safe: bool = False) -> DataFrame:
@@ -330,7 +355,8 @@ def backfill_hourly(source: DataFrame, landed: DataFrame, key: str, changed_at:
     # at least run 0. Rows changed at or after the last run never appear.
     offset = F.timestamp_diff("MICROSECOND", first_ts, F.col(changed_at).cast("timestamp_ntz"))
     run_index = F.greatest(F.lit(0), F.floor(offset / F.lit(step * 1_000_000)) + 1).cast("int")
-    rows = source.withColumn("__run", run_index).where(F.col("__run") < n_runs)
+    # A row without a time of change is in no snapshot.
+    rows = source.where(F.col(changed_at).isNotNull()).withColumn("__run", run_index).where(F.col("__run") < n_runs)
 
     # Largest key first seen at each run; one row per run, so bounded by n_runs.
     per_run = rows.groupBy("__run").agg(F.max(F.col(key)).alias("__run_max"))

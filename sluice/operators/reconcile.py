@@ -64,34 +64,24 @@ def reconcile_rows(source: DataFrame, target: DataFrame, key: str,
     * ``changed``: the sets of distinct full rows differ (NULL equals NULL);
     * ``repeated``: the same distinct rows, in different numbers.
 
-    Keys with equal rows and counts give no row. Two shuffles do the work: the
-    row counts of both sides are one grouping of the stacked keys, and the set
-    comparison is one full outer join of the two sides' distinct rows on every
-    column (NULL-safe). The join is exact; repeats of a row cost one comparison.
+    Keys with equal rows and counts give no row. Each table is read once: all rows are
+    grouped by every column (NULL equals NULL), and those counts by key.
     """
     columns = list(columns or source.columns)
-    src = source.where(F.col(key).isNotNull()).select(*columns)
-    tgt = target.where(F.col(key).isNotNull()).select(*columns)
-    counts = (src.select(key, F.lit(1).alias("__s"), F.lit(0).alias("__t"))
-              .unionByName(tgt.select(key, F.lit(0).alias("__s"), F.lit(1).alias("__t")))
-              .groupBy(key).agg(F.sum("__s").cast("bigint").alias("source_rows"),
-                                F.sum("__t").cast("bigint").alias("target_rows")))
-    left = src.distinct().withColumn("__in_source", F.lit(True))
-    right = tgt.distinct().withColumn("__in_target", F.lit(True))
-    same_row = None
-    for c in columns:
-        term = left[c].eqNullSafe(right[c])
-        same_row = term if same_row is None else same_row & term
-    paired = left.join(right, same_row, "full_outer")
-    differing = (paired.where(F.col("__in_source").isNull() | F.col("__in_target").isNull())
-                 .select(F.coalesce(left[key], right[key]).alias(key)).distinct()
-                 .withColumn("__differs", F.lit(True)))
+
+    def side(df: DataFrame, in_source: int) -> DataFrame:
+        return df.where(F.col(key).isNotNull()).select(*columns, F.lit(in_source).alias("__s"), F.lit(1 - in_source).alias("__t"))
+
+    per_row = side(source, 1).unionByName(side(target, 0)).groupBy(*columns).agg(F.sum("__s").alias("__s"), F.sum("__t").alias("__t"))
+    per_key = per_row.groupBy(key).agg(
+        F.sum("__s").alias("source_rows"), F.sum("__t").alias("target_rows"),
+        F.bool_or((F.col("__s") == 0) | (F.col("__t") == 0)).alias("__one_sided"),
+        F.bool_or(F.col("__s") != F.col("__t")).alias("__uneven"))
     status = (F.when(F.col("target_rows") == 0, "missing_in_target")
               .when(F.col("source_rows") == 0, "missing_in_source")
-              .when(F.col("__differs"), "changed")
-              .when(F.col("source_rows") != F.col("target_rows"), "repeated"))
-    return (counts.join(differing, key, "left")
-            .select(key, status.alias("status"), "source_rows", "target_rows")
+              .when(F.col("__one_sided"), "changed")
+              .when(F.col("__uneven"), "repeated"))
+    return (per_key.select(key, status.alias("status"), "source_rows", "target_rows")
             .where(F.col("status").isNotNull()))
 
 

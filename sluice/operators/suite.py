@@ -208,6 +208,8 @@ def ingest_tables(spark: SparkSession, sources: Mapping[str, DataFrame], store,
     """
     if parallelism is None:
         parallelism = min(len(job.tables), 8)
+    sources = {spec.name: cast_columns(sources[spec.name], spec.casts) if spec.casts else sources[spec.name]
+               for spec in job.tables}
     validate_job_schemas(sources, store, job)
     if hasattr(store, "ensure_namespace"):
         store.ensure_namespace()
@@ -215,10 +217,8 @@ def ingest_tables(spark: SparkSession, sources: Mapping[str, DataFrame], store,
     def load(spec):
         target = job.landing_name(spec.name)
         source = sources[spec.name]
-        if spec.casts:
-            source = cast_columns(source, spec.casts)
         if job.strategy_of(spec.name) == "full_refresh":
-            full_refresh(source, store, target)
+            full_refresh(source, store, target, spec.cursor if load_log else None, load_log)
             n = store.read(target).count()
             return (spec.name, None, None, n)
         return (spec.name, *incremental_load(source, store, target, spec.cursor, load_log).as_row()[1:])

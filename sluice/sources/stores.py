@@ -45,7 +45,7 @@ def _max_value(df: DataFrame, column: str):
 
 
 def sql_literal(value) -> str:
-    """A value as an ANSI SQL literal, for queries sent to a database."""
+    """A value as a SQL literal, for queries sent to a database."""
     if value is None:
         return "NULL"
     if isinstance(value, bool):
@@ -53,9 +53,9 @@ def sql_literal(value) -> str:
     if isinstance(value, (int, float, decimal.Decimal)):
         return str(value)
     if isinstance(value, dt.datetime):
-        return f"TIMESTAMP '{value.isoformat(sep=' ')}'"
+        return f"'{value.isoformat()}'"  # T-SQL has no typed literals; PostgreSQL takes both
     if isinstance(value, dt.date):
-        return f"DATE '{value.isoformat()}'"
+        return f"'{value.isoformat()}'"
     return "'" + str(value).replace("'", "''") + "'"
 
 
@@ -218,11 +218,13 @@ class JdbcStore:
         return reader
 
     def exists(self, name: str) -> bool:
-        try:
-            self._reader().option("query", f"SELECT 1 AS probe FROM {self.qualified(name)} WHERE 1 = 0").load().schema
-            return True
-        except Exception:
-            return False
+        """Whether the database lists the table. A database that can't be asked raises:
+        taken for a missing table, it would start a second first load."""
+        where = f"TABLE_NAME = {sql_literal(name)}"
+        if self.db_schema:
+            where += f" AND TABLE_SCHEMA = {sql_literal(self.db_schema)}"
+        query = f"SELECT COUNT(*) AS tables FROM INFORMATION_SCHEMA.TABLES WHERE {where}"
+        return self._reader().option("query", query).load().first()[0] > 0
 
     def bounds(self, name: str, column: str, above=None):
         """Smallest and largest value of ``column`` (above ``above``), computed by the database."""

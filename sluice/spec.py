@@ -88,7 +88,7 @@ class TableSpec:
     check_condition: str | None = None
     related_tables: tuple[str, ...] = ()
     related_columns: tuple[str, ...] = ()
-    strategy: str = "ID_STRATEGY"
+    strategy: str = ""
     casts: dict = field(default_factory=dict)
     max_lengths: dict = field(default_factory=dict)
     update_columns: tuple[str, ...] = ()
@@ -131,7 +131,7 @@ class TableSpec:
             check_condition=_as_text(spec.get("check_condition")),
             related_tables=tuple(_as_list(spec.get("cross_chk_table"))),
             related_columns=tuple(_as_list(spec.get("cross_chk_column"))),
-            strategy=str(spec.get("strategy") or "ID_STRATEGY"),
+            strategy=str(spec.get("strategy") or ""),
             casts=dict(spec.get("changing_column_datatype") or {}),
             max_lengths=dict(spec.get("too_long_size_column") or {}),
             update_columns=tuple(_as_list(spec.get("update_column"))),
@@ -155,7 +155,8 @@ class TableSpec:
                     raise ValueError(f"table {self.name}: integrity needs cross_chk_table")
                 columns = self.related_columns or self.columns
                 for related in self.related_tables:
-                    checks.append(Check(table, "integrity", "not_in", tuple(columns),
+                    name = "integrity" if len(self.related_tables) == 1 else f"integrity_{related}"
+                    checks.append(Check(table, name, "not_in", tuple(columns),
                                         related_table=related, related_columns=tuple(columns),
                                         severity=severity))
             elif kind == "characteristics":

@@ -204,8 +204,8 @@ def test_sql_literals_for_database_queries():
     from sluice.sources.stores import sql_literal
     assert sql_literal(5) == "5"
     assert sql_literal("O'Hara") == "'O''Hara'"
-    assert sql_literal(dt.date(2024, 1, 2)) == "DATE '2024-01-02'"
-    assert sql_literal(dt.datetime(2024, 1, 2, 3, 4, 5)) == "TIMESTAMP '2024-01-02 03:04:05'"
+    assert sql_literal(dt.date(2024, 1, 2)) == "'2024-01-02'"
+    assert sql_literal(dt.datetime(2024, 1, 2, 3, 4, 5)) == "'2024-01-02T03:04:05'"
     assert sql_literal(None) == "NULL"
 
 
@@ -224,3 +224,45 @@ def test_next_load_finishes_a_stopped_one_first(spark, scratch):
     assert _ids(store.read("raw_t")) == [1, 2, 3, 4, 5, 6]
     assert result.watermark_before == "6" and result.rows_loaded == 0
     assert log.unfinished("raw_t") is None
+
+
+def _table(spark, *ids):
+    return spark.createDataFrame([(i, f"row {i}") for i in ids], "id long, name string")
+
+
+def _landed(store, name="t"):
+    return sorted((r.id for r in store.read(name).collect()), key=str)
+
+
+def test_bounded_first_load_keeps_rows_without_a_key(spark, scratch):
+    store = ParquetStore(spark, scratch)
+    ingest.incremental_load(_table(spark, 1, 2, None), store, "t", "id", fix_upper_bound=True)
+    ingest.incremental_load(_table(spark, 1, 2, 3, None), store, "t", "id", fix_upper_bound=True)
+    assert _landed(store) == [1, 2, 3, None]
+
+
+def test_source_read_from_the_load_start_recovers_a_stopped_load(spark, scratch):
+    store = ParquetStore(spark, scratch)
+    log = ingest.LoadLog(store)
+    ingest.incremental_load(_table(spark, 1, 2), store, "t", "id", log)
+    log.start("t", "2")
+    store.append("t", _table(spark, 5))  # all that the stopped load wrote of 3, 4 and 5
+    start = ingest.load_start(store, "t", "id", log)
+    assert start == 2
+    ingest.incremental_load(_table(spark, 1, 2, 3, 4, 5).where(f"id > {start}"), store, "t", "id", log, fix_upper_bound=True)
+    assert _landed(store) == [1, 2, 3, 4, 5] and ingest.load_start(store, "t", "id", log) == 5
+
+
+def test_load_by_log_after_a_full_refresh_adds_nothing(spark, scratch):
+    store = CatalogStore(spark, unique_name("refresh"), location=scratch)
+    log, source = ingest.LoadLog(store), _table(spark, 1, 2, 3, 4)
+    ingest.incremental_load(_table(spark, 1, 2), store, "t", "id", log)
+    ingest.full_refresh(source, store, "t", "id", log)
+    assert ingest.incremental_load(source, store, "t", "id", log, watermark_from="log").rows_loaded == 0
+    assert _landed(store) == [1, 2, 3, 4]
+
+
+def test_unreachable_database_is_not_a_missing_table(spark):
+    from sluice.sources.stores import JdbcStore
+    with pytest.raises(Exception):
+        JdbcStore(spark, "jdbc:nowhere:none").exists("t")

@@ -89,3 +89,10 @@ def test_select_and_filter_models(spark):
 def test_model_tests(spark):
     out = models.model_tests(frame(spark, "actor"), "m", ["actor_id"])
     assert tuples(out) == [("m", "actor_id", "not_null", 2, "fail"), ("m", "actor_id", "unique", 1, "fail")]
+
+
+def test_rows_repeated_differently_on_each_side_are_drift(spark):
+    from sluice.operators.reconcile import reconcile_rows
+    source = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, None)], "id long, v string")
+    landed = spark.createDataFrame([(1, "a"), (1, "b"), (1, "b"), (2, None)], "id long, v string")
+    assert [tuple(r) for r in reconcile_rows(source, landed, "id").collect()] == [(1, "repeated", 3, 3)]

@@ -157,3 +157,25 @@ def test_recorded_report_and_failing_on_error(spark, scratch):
     assert report.count() == 9 and store.read("_check_results").count() == 9
     with pytest.raises(CheckFailed):
         ingest_and_validate(spark, sources, store, job, related, fail_on_error=True)
+
+
+def test_job_settings_hold_on_every_run(spark, scratch):
+    from sluice.operators.suite import ingest_tables
+    from sluice.session import unique_name
+    from sluice.sources.stores import CatalogStore
+    from sluice.spec import JobSpec, TableSpec
+    source = {"t": spark.createDataFrame([(1, 2000), (2, 2001)], "id long, year int")}
+    cast = TableSpec.from_dict("t", {"primary_key": "id", "changing_column_datatype": {"year": "bigint"}})
+    for strategy, added in (("incremental", 0), ("full_refresh", 2)):
+        store = CatalogStore(spark, unique_name("job"), location=f"{scratch}/{strategy}")
+        job = JobSpec(name="j", tables=(cast,), extract_strategy=strategy)
+        ingest_tables(spark, source, store, job)
+        again = ingest_tables(spark, source, store, job).first()
+        assert again.rows_loaded == added and store.read(job.landing_name("t")).count() == 2
+        assert dict(store.read(job.landing_name("t")).dtypes)["year"] == "bigint"
+
+
+def test_checks_against_several_tables_have_their_own_names():
+    from sluice.spec import TableSpec
+    spec = TableSpec.from_dict("t", {"primary_key": "id", "check_type": ["integrity"], "cross_chk_table": ["a", "b"]})
+    assert [c.name for c in spec.configured_checks()] == ["integrity_a", "integrity_b"]
