@@ -3,7 +3,8 @@
 Jobs that write (landing tables, stream checkpoints, staged snapshots) put their
 files under the cluster's shared folder, the one named by ``spark.checkpoint.dir``.
 Every executor and the driver can reach it, so a lost executor never takes data
-with it. A machine-local temporary folder is never used.
+with it. Only a session on a ``local`` master, whose tasks all run on one machine,
+falls back to a temporary folder.
 """
 
 from __future__ import annotations
