@@ -9,8 +9,8 @@ already meet among the rarest values of each, so values that only one document h
 skipped, and of the rest each document is posted under a prefix, rarest first. Members
 of a posting list are compared with its most central document. Those that this leaves outside the list's
 largest group are compared with one of its documents, drawn anew for each value, and what
-then still stands outside with every document of the list. Pairs with enough equal coordinates are
-confirmed on the full sets.
+then still stands outside meets the rest through a prefix-filtered join of the full sets, which finds
+every similar pair. Pairs with enough equal coordinates are confirmed on the full sets.
 
 Documents with equal sets are one node from the start. With 64-bit set hashes, a wrong merge
 is expected about once in four billion distinct sets.
@@ -121,6 +121,46 @@ def _near_size(n: str, m: str):
     return 100 * F.least(n, m) >= LEAST_PERCENT * F.greatest(n, m)
 
 
+def _explode_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of each compressed text in the last column."""
+    unpacker = zstandard.ZstdDecompressor()
+    for batch in batches:
+        for i in range(batch.num_rows):
+            shingles = shingle_sets([unpacker.decompress(batch.column("body")[i].as_py())])[0]
+            row = batch.slice(i, 1).take(pa.array(np.zeros(len(shingles), np.int64)))
+            yield row.set_column(row.num_columns - 1, "token", pa.array(shingles.view(np.int64)))
+
+
+def _prefix_pairs(mixed: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Every pair of nodes in different groups that may be similar, one of them outside its posting list's largest group.
+
+    A prefix-filtered join of the full sets, rarest shingles first. Similar sets of ``n`` and ``m`` shingles share 4/9 of ``n + m`` or more,
+    so after the first shared shingle each still has that many. Texts with many shingles of their own thus meet nobody.
+    """
+    members = mixed.groupBy("node").agg(F.first("component").alias("component"), F.max(F.col("component") != F.col("largest")).alias("outside"))
+    members = members.withColumnRenamed("node", "member")
+    texts = bodies.join(members, F.col("node") == F.col("member")).select("node", "component", "outside", "body")
+    posted = materialize(texts.mapInArrow(_explode_sets, "node long, component long, outside boolean, token long"), "shingles")
+
+    sizes = posted.groupBy("node").agg(F.count("*").alias("n"))
+    shared = posted.groupBy("token").agg(F.count("*").alias("frequency")).where("frequency > 1")
+    ordered = join_split(posted, shared, "token").groupBy("node", "component", "outside").agg(
+        F.sort_array(F.collect_list(F.struct("frequency", "token"))).getField("token").alias("tokens"))
+    # What only one set has comes first and is skipped; a fifth of the set is the longest prefix that counts.
+    ordered = ordered.join(sizes, "node").withColumn("unshared", F.col("n") - F.size("tokens"))
+    prefix = F.slice("tokens", F.lit(1), F.greatest(F.lit(0), F.floor(F.col("n") / 5) + 1 - F.col("unshared")).cast("int"))
+    postings = ordered.select("node", "component", "outside", "n", "unshared", F.posexplode(prefix).alias("at", "token"))
+    postings = materialize(postings.withColumn("left", F.col("n") - F.col("unshared") - F.col("at")).drop("unshared", "at"), "prefixes")
+
+    smaller = postings.where("9 * left >= 8 * n").select(*[F.col(c).alias(f"{c}_s") for c in postings.columns])
+    needed = 4 * (F.col("n") + F.col("n_s"))
+    meets = ((F.col("token") == F.col("token_s")) & (F.col("component") != F.col("component_s"))
+             & ((F.col("n") > F.col("n_s")) | ((F.col("n") == F.col("n_s")) & (F.col("node") > F.col("node_s"))))
+             & (9 * F.col("left") >= needed) & (9 * F.col("left_s") >= needed))
+    pairs = postings.where("outside").join(smaller, meets).unionAll(postings.where("NOT outside").join(smaller.where("outside_s"), meets))
+    return pairs.select(*_pair("node", "node_s")).distinct()
+
+
 def _links(nodes: DataFrame, described: DataFrame) -> DataFrame:
     """Links that connect every two similar nodes, directly or through others."""
     postings = materialize(_postings(nodes), "postings")
@@ -143,11 +183,7 @@ def _links(nodes: DataFrame, described: DataFrame) -> DataFrame:
         links = materialize(links.unionAll(_similar(pairs.select(*_pair("node", "other.node")).distinct(), bodies)), "links")
         mixed = _mixed(postings, links)
 
-    others = mixed.where("component <> largest").select(*[F.col(c).alias(f"{c}_o") for c in ("value", "node", "n", "component", "prefix")])
-    # A pair meets under every value it shares; the first one counts.
-    first = F.element_at(F.array_intersect("prefix", "prefix_o"), 1) == F.col("value")
-    rest = mixed.join(others, (F.col("value") == F.col("value_o")) & (F.col("component") != F.col("component_o")) & _near_size("n", "n_o") & first)
-    return links.unionAll(_similar(rest.select(*_pair("node", "node_o")).distinct(), bodies))
+    return links.unionAll(_similar(_prefix_pairs(mixed, bodies), bodies))
 
 
 def find_near_duplicates(docs: DataFrame, keep_text: bool = True) -> DataFrame:
