@@ -35,7 +35,7 @@ COORDINATES = 48
 MATCHES = 24
 LEAST_PERCENT = 80
 #: Rounds in which stragglers of a posting list meet drawn members of its largest group.
-DRAWS = 2
+DRAWS = 1
 
 _FACTORS = mix(powers(0xD1342543DE82EF95, COORDINATES)) | np.uint64(1)
 _SHIFTS = mix(_FACTORS)
@@ -101,8 +101,8 @@ def _postings(nodes: DataFrame) -> DataFrame:
     per_node = join_split(posted, shared, "value").groupBy("node", "n").agg(
         F.sort_array(F.collect_list(F.struct("frequency", "value"))).alias("values"), F.sum(F.log("frequency")).alias("weight"))
     prefix = F.slice("values", F.lit(1), F.size("values") - MATCHES + 1)
-    per_node = per_node.where(F.size("values") >= MATCHES).select("node", "n", "weight", prefix.getField("value").alias("prefix"))
-    return per_node.select("*", F.explode("prefix").alias("value"))
+    per_node = per_node.where(F.size("values") >= MATCHES).select("node", "n", "weight", F.explode(prefix.getField("value")).alias("value"))
+    return per_node
 
 
 def _mixed(postings: DataFrame, links: DataFrame) -> DataFrame:
@@ -137,17 +137,16 @@ def _prefix_pairs(mixed: DataFrame, bodies: DataFrame) -> DataFrame:
     A prefix-filtered join of the full sets, rarest shingles first. Similar sets of ``n`` and ``m`` shingles share 4/9 of ``n + m`` or more,
     so after the first shared shingle each still has that many. Texts with many shingles of their own thus meet nobody.
     """
-    members = mixed.groupBy("node").agg(F.first("component").alias("component"), F.max(F.col("component") != F.col("largest")).alias("outside"))
+    members = mixed.groupBy("node").agg(F.first("n").alias("n"), F.first("component").alias("component"), F.max(F.col("component") != F.col("largest")).alias("outside"))
     members = members.withColumnRenamed("node", "member")
-    texts = bodies.join(members, F.col("node") == F.col("member")).select("node", "component", "outside", "body")
-    posted = materialize(texts.mapInArrow(_explode_sets, "node long, component long, outside boolean, token long"), "shingles")
+    texts = bodies.join(members, F.col("node") == F.col("member")).select("node", "n", "component", "outside", "body")
+    posted = materialize(texts.mapInArrow(_explode_sets, "node long, n long, component long, outside boolean, token long"), "shingles")
 
-    sizes = posted.groupBy("node").agg(F.count("*").alias("n"))
     shared = posted.groupBy("token").agg(F.count("*").alias("frequency")).where("frequency > 1")
-    ordered = join_split(posted, shared, "token").groupBy("node", "component", "outside").agg(
+    ordered = join_split(posted, shared, "token").groupBy("node", "n", "component", "outside").agg(
         F.sort_array(F.collect_list(F.struct("frequency", "token"))).getField("token").alias("tokens"))
     # What only one set has comes first and is skipped; a fifth of the set is the longest prefix that counts.
-    ordered = ordered.join(sizes, "node").withColumn("unshared", F.col("n") - F.size("tokens"))
+    ordered = ordered.withColumn("unshared", F.col("n") - F.size("tokens"))
     prefix = F.slice("tokens", F.lit(1), F.greatest(F.lit(0), F.floor(F.col("n") / 5) + 1 - F.col("unshared")).cast("int"))
     postings = ordered.select("node", "component", "outside", "n", "unshared", F.posexplode(prefix).alias("at", "token"))
     postings = materialize(postings.withColumn("left", F.col("n") - F.col("unshared") - F.col("at")).drop("unshared", "at"), "prefixes")
