@@ -6,18 +6,22 @@ and keep a checkpoint, so a stopped job restarts where it left off:
 * ``stream_ingest`` appends every arriving row to a landing folder through the
   file sink, whose commit log makes a restart land no file twice;
 * ``stream_ingest_with_checks`` lands each micro-batch into its own folder and
-  writes that batch's check counts beside it. A batch replayed after a restart
-  finds its folders written and keeps them, so nothing is counted twice; the
-  running report is the sum over batch folders;
+  records that batch's check counts. The running report is their sum;
 * ``stream_key_counts`` keeps a count per key in the state store and records,
   per batch, the keys whose count has reached two or more.
 
+The last two write each attempt at a batch to a folder of its own and then record
+it as finished. Readers see recorded attempts only, so a batch that was cut off
+half-way is written again in full, and a finished one is never written twice.
+
 Unlike the watermark load, the file stream lands late rows whatever their key or
 timestamp: a file is new or it is not.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,44 +109,52 @@ def inventory_batch_counts(batch: DataFrame, film_keys: DataFrame) -> DataFrame:
         "'null_film_id', null_film_id, 'unknown_film', unknown_film) AS (check_name, observed)")
 
 
-def _written(spark: SparkSession, path: str) -> bool:
-    """Whether a completed write left readable Parquet files at ``path``.
-
-    Files of a failed job stay in its temporary folder, which readers skip.
-    """
+def _is_finished(spark: SparkSession, folder: str, batch_id: int) -> bool:
     try:
-        return spark.read.parquet(path).inputFiles() != []
-    except AnalysisException:
+        return not spark.read.schema("attempt string").parquet(f"{folder}/finished/batch_id={batch_id}").isEmpty()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
-def _write_once(df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path`` unless an earlier attempt already completed it.
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write a batch's rows unless an earlier attempt finished it.
 
-    The first attempt writes to a new folder. A replay finds the folder; it
-    keeps it when it holds a completed write, and otherwise (an attempt that
-    failed before committing any file) writes into it.
+    The record of a finished attempt is one row in one file, so it is there as a
+    whole or not at all.
     """
-    try:
-        df.write.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_ALREADY_EXISTS":
-            raise
-        if not _written(df.sparkSession, path):
-            df.write.mode("append").parquet(path)
+    spark = df.sparkSession
+    if _is_finished(spark, folder, batch_id):
+        return
+    attempt = f"a{uuid.uuid4().hex}"
+    df.write.parquet(f"{folder}/rows/batch_id={batch_id}/attempt={attempt}")
+    record = spark.range(0, 1, 1, 1).select(F.lit(attempt).alias("attempt"))
+    record.write.mode("append").parquet(f"{folder}/finished/batch_id={batch_id}")
+
+
+def read_batches(spark: SparkSession, folder: str, schema: T.StructType, batch_id: int | None = None) -> DataFrame:
+    """The rows of all finished batches in ``folder``, or of one of them."""
+    keys = [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
+    rows = spark.read.schema(T.StructType([*schema.fields, *keys])).parquet(f"{folder}/rows")
+    finished = spark.read.schema(T.StructType(keys)).parquet(f"{folder}/finished")
+    if batch_id is not None:
+        rows, finished = (df.where(F.col("batch_id") == batch_id) for df in (rows, finished))
+    finished = finished.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    # One row a batch.
+    return rows.join(F.broadcast(finished), ["batch_id", "attempt"], "left_semi").select(*schema.fieldNames())
 
 
 def land_and_check_batch(batch: DataFrame, batch_id: int, schema: T.StructType, landing_dir: str,
                          report_dir: str, batch_checks) -> None:
     """Land one micro-batch and record its counts; running it again changes nothing.
 
-    A batch replayed after a failure finds its folders already written and
-    leaves them as they are; nothing is deleted or written twice.
+    A batch replayed after a failure is written again only if no attempt at it
+    finished; nothing is deleted.
     """
-    target = f"{landing_dir}/batch_id={batch_id}"
-    _write_once(batch, target)
-    landed = batch.sparkSession.read.schema(schema).parquet(target)
-    _write_once(batch_checks(landed).coalesce(1), f"{report_dir}/batch_id={batch_id}")
+    write_batch(batch, landing_dir, batch_id)
+    landed = read_batches(batch.sparkSession, landing_dir, schema, batch_id)
+    write_batch(batch_checks(landed).coalesce(1), report_dir, batch_id)
 
 
 def stream_ingest_with_checks(spark: SparkSession, source_dir: str, schema: T.StructType,
@@ -152,10 +164,9 @@ def stream_ingest_with_checks(spark: SparkSession, source_dir: str, schema: T.St
     """Land every micro-batch and record its check counts, idempotently per batch.
 
     ``batch_checks(batch_df) -> DataFrame(check_name, observed)`` computes the
-    counts of one batch. Batch ``b`` lands in ``landing_dir/batch_id=b`` and its
-    counts in ``report_dir/batch_id=b``; a batch replayed after a failure finds
-    completed folders and leaves them, so exactly one copy remains. The counts
-    are taken from the landed rows, read back, so they describe what landed.
+    counts of one batch. They are taken from the landed rows, read back, so they
+    describe what landed. Read the rows with ``landed_batches`` and the counts
+    with ``running_report``: the folders may also hold unfinished attempts.
     """
 
     def land_and_check(batch: DataFrame, batch_id: int) -> None:
@@ -168,13 +179,13 @@ def stream_ingest_with_checks(spark: SparkSession, source_dir: str, schema: T.St
 
 def running_report(spark: SparkSession, report_dir: str) -> DataFrame:
     """The running report: each check's counts summed over all recorded batches."""
-    return (spark.read.schema(REPORT_SCHEMA).parquet(report_dir)
+    return (read_batches(spark, report_dir, REPORT_SCHEMA)
             .groupBy("check_name").agg(F.sum("observed").cast("bigint").alias("observed")))
 
 
 def landed_batches(spark: SparkSession, landing_dir: str, schema: T.StructType) -> DataFrame:
-    """Every row landed by ``stream_ingest_with_checks``, without the batch column."""
-    return spark.read.schema(schema).parquet(landing_dir).select(*schema.fieldNames())
+    """Every row landed by ``stream_ingest_with_checks``."""
+    return read_batches(spark, landing_dir, schema)
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -190,8 +201,8 @@ def stream_key_counts(spark: SparkSession, source_dir: str, schema: T.StructType
     state off the heap), survive restarts through the checkpoint, and grow
     across batches, so a repeat arriving batches after its original is still
     counted. Each batch emits only the keys it updated; of those, the ones at two
-    or more are written to ``repeats_dir/batch_id=b``, once: a replay keeps the
-    completed folder.
+    or more are written to ``repeats_dir``, once a batch; read them with
+    ``repeated_keys``.
 
     One count per distinct key is kept, so the state grows with the number of
     keys: ``rocksdb_state`` selects the RocksDB state store, which keeps it on
@@ -204,7 +215,7 @@ def stream_key_counts(spark: SparkSession, source_dir: str, schema: T.StructType
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
     def record(updated: DataFrame, batch_id: int) -> None:
-        _write_once(updated.where(F.col("n") >= 2), f"{repeats_dir}/batch_id={batch_id}")
+        write_batch(updated.where(F.col("n") >= 2), repeats_dir, batch_id)
 
     counts = (read_arrivals(spark, source_dir, schema, max_files_per_trigger)
               .where(F.col(key).isNotNull())
@@ -219,5 +230,5 @@ def repeated_keys(spark: SparkSession, repeats_dir: str, key: str, key_type: T.D
     Counts only grow, so a key's latest count is the largest recorded.
     """
     schema = T.StructType([T.StructField(key, key_type), T.StructField("n", T.LongType())])
-    return (spark.read.schema(schema).parquet(repeats_dir)
+    return (read_batches(spark, repeats_dir, schema)
             .groupBy(key).agg(F.max("n").alias("n")))

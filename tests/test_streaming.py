@@ -49,13 +49,23 @@ def test_checked_stream_counts_each_batch_once(spark, scratch):
     _wait(streams.stream_ingest_with_checks(spark, arrivals, SCHEMA, landing, report, checkpoint, checks))
     expected = {"row_count": 6, "null_inventory_id": 2, "null_film_id": 2, "unknown_film": 3}
     assert {r.check_name: r.observed for r in streams.running_report(spark, report).collect()} == expected
-    # Replaying a batch, as after a failure, leaves the report unchanged.
-    replay = spark.createDataFrame(_rows([1, 2]), SCHEMA)
-    streams.land_and_check_batch(replay, 0, SCHEMA, landing, report, checks)
-    streams.land_and_check_batch(replay, 0, SCHEMA, landing, report, checks)
-    rows = streams.landed_batches(spark, landing, SCHEMA).count()
-    total = {r.check_name: r.observed for r in streams.running_report(spark, report).collect()}["row_count"]
-    assert rows == total
+    # Replaying a finished batch, as after a failure, changes nothing.
+    streams.land_and_check_batch(spark.createDataFrame(_rows([1, 2]), SCHEMA), 0, SCHEMA, landing, report, checks)
+    assert {r.check_name: r.observed for r in streams.running_report(spark, report).collect()} == expected
+    assert streams.landed_batches(spark, landing, SCHEMA).count() == 6
+
+
+def test_batch_cut_off_half_way_is_written_again_in_full(spark, scratch):
+    landing, report = f"{scratch}/out", f"{scratch}/report"
+    film = spark.createDataFrame([(0,), (1,)], "film_id BIGINT")
+    whole = spark.createDataFrame(_rows(range(1, 101)), SCHEMA)
+    whole.where("inventory_id <= 25").write.parquet(f"{landing}/rows/batch_id=0/attempt=stopped")
+    for _ in range(2):
+        streams.land_and_check_batch(whole, 0, SCHEMA, landing, report, lambda b: streams.inventory_batch_counts(b, film))
+    landed = streams.landed_batches(spark, landing, SCHEMA)
+    assert sorted(r.inventory_id for r in landed.collect()) == list(range(1, 101))
+    assert {r.check_name: r.observed for r in streams.running_report(spark, report).collect()} == {
+        "row_count": 100, "null_inventory_id": 0, "null_film_id": 0, "unknown_film": 33}
 
 
 def test_key_counts_span_batches_and_restarts(spark, scratch):
