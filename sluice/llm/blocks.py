@@ -119,7 +119,8 @@ def ask(blocks: DataFrame, questions: Callable[[list[bytes], list], Iterator[tup
 
 
 def arrow_schema(schema: T.StructType) -> pa.Schema:
-    kinds = {"bigint": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "double": pa.float64(), "string": pa.string(), "boolean": pa.bool_()}
+    kinds = {"bigint": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "double": pa.float64(), "string": pa.string(), "boolean": pa.bool_(),
+             "array<bigint>": pa.list_(pa.int64())}
     return pa.schema([(f.name, kinds[f.dataType.simpleString()]) for f in schema.fields])
 
 

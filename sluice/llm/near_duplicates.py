@@ -26,6 +26,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.blocks import answer, ask, pack_blocks, pack_sorted, part_bits, part_bounds, unpack_sorted
 from sluice.llm.common import join_split, map_texts, materialize, packed, read_table, rows_with, same, unpacked
 from sluice.llm.components import connected_components
 from sluice.llm.tokens import Texts, mix, powers
@@ -121,14 +122,53 @@ def _near_size(n: str, m: str):
     return 100 * F.least(n, m) >= LEAST_PERCENT * F.greatest(n, m)
 
 
-def _explode_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each shingle of each compressed text in the last column."""
-    unpacker = zstandard.ZstdDecompressor()
-    for batch in batches:
-        for i in range(batch.num_rows):
-            shingles = shingle_sets([unpacker.decompress(batch.column("body")[i].as_py())])[0]
-            row = batch.slice(i, 1).take(pa.array(np.zeros(len(shingles), np.int64)))
-            yield row.set_column(row.num_columns - 1, "token", pa.array(shingles.view(np.int64)))
+def _rarest_shared(texts: DataFrame) -> DataFrame:
+    """Each row of ``texts`` as ``doc``, with ``unshared`` (how many shingles no other text has) and ``prefix``.
+
+    The prefix holds the rarest of the other shingles. What only one set has comes first in the order and is skipped; a
+    fifth of the set is the longest prefix that counts. Blocks of texts exchange counts of their distinct shingles.
+    """
+    blocks = pack_blocks(texts)
+    bits = part_bits(blocks)
+
+    def count(texts: list[bytes]) -> tuple:
+        sets = shingle_sets(texts)
+        return sets, *np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+
+    def counts(texts: list[bytes], _) -> Iterator[tuple]:
+        _, distinct, _, held = count(texts)
+        bounds = part_bounds(distinct, bits)
+        for part in np.flatnonzero(np.diff(bounds)):
+            at = slice(bounds[part], bounds[part + 1])
+            yield int(part), pack_sorted(distinct[at]), pack_sorted(np.cumsum(held[at]).astype(np.uint64))
+
+    def add(table: pa.Table) -> pa.Table:
+        shingles, held = [[unpack_sorted(v.as_buffer()) for v in table.column(c)] for c in ("shingles", "held")]
+        distinct, index = np.unique(np.concatenate(shingles), return_inverse=True)
+        totals = np.zeros(len(distinct), np.uint64)
+        np.add.at(totals, index, np.concatenate([np.diff(h, prepend=np.uint64(0)) for h in held]))
+        ends = np.cumsum([len(v) for v in shingles])[:-1]
+        frequencies = [pack_sorted(np.cumsum(t, dtype=np.uint64)) for t in np.split(totals[index], ends)]
+        return pa.table({"block": table.column("block"), "part": table.column("part"), "frequencies": pa.array(frequencies, pa.binary())})
+
+    def choose(texts: list[bytes], answers: dict[int, tuple]) -> list:
+        sets, distinct, index, _ = count(texts)
+        bounds, frequencies = part_bounds(distinct, bits), np.zeros(len(distinct), np.uint64)
+        for part, (packed_,) in answers.items():
+            frequencies[bounds[part]:bounds[part + 1]] = np.diff(unpack_sorted(packed_), prepend=np.uint64(0))
+        unshared, prefixes, at = [], [], 0
+        for shingles in sets:
+            frequency = frequencies[index[at:at + len(shingles)]]
+            at += len(shingles)
+            alone = int((frequency == 1).sum())
+            rarest = np.argsort(frequency, kind="stable")[alone:max(alone, len(shingles) // 5 + 1)]
+            unshared.append(alone)
+            prefixes.append(shingles[rarest].view(np.int64))
+        return [unshared, prefixes]
+
+    asked = ask(blocks, counts, "part int, shingles binary, held binary")
+    answers = asked.groupBy("part").applyInArrow(add, "block long, part int, frequencies binary")
+    return answer(blocks, answers, choose, "unshared long, prefix array<bigint>")
 
 
 def _prefix_pairs(mixed: DataFrame, bodies: DataFrame) -> DataFrame:
@@ -139,16 +179,8 @@ def _prefix_pairs(mixed: DataFrame, bodies: DataFrame) -> DataFrame:
     """
     members = mixed.groupBy("node").agg(F.first("n").alias("n"), F.first("component").alias("component"), F.max(F.col("component") != F.col("largest")).alias("outside"))
     members = members.withColumnRenamed("node", "member")
-    texts = bodies.join(members, F.col("node") == F.col("member")).select("node", "n", "component", "outside", "body")
-    posted = materialize(texts.mapInArrow(_explode_sets, "node long, n long, component long, outside boolean, token long"), "shingles")
-
-    shared = posted.groupBy("token").agg(F.count("*").alias("frequency")).where("frequency > 1")
-    ordered = join_split(posted, shared, "token").groupBy("node", "n", "component", "outside").agg(
-        F.sort_array(F.collect_list(F.struct("frequency", "token"))).getField("token").alias("tokens"))
-    # What only one set has comes first and is skipped; a fifth of the set is the longest prefix that counts.
-    ordered = ordered.withColumn("unshared", F.col("n") - F.size("tokens"))
-    prefix = F.slice("tokens", F.lit(1), F.greatest(F.lit(0), F.floor(F.col("n") / 5) + 1 - F.col("unshared")).cast("int"))
-    postings = ordered.select("node", "component", "outside", "n", "unshared", F.posexplode(prefix).alias("at", "token"))
+    texts = bodies.join(members, F.col("node") == F.col("member")).select("node", "n", "component", "outside", F.col("body").alias("text"))
+    postings = _rarest_shared(_with_text(texts)).select("doc.*", "unshared", F.posexplode("prefix").alias("at", "token"))
     postings = materialize(postings.withColumn("left", F.col("n") - F.col("unshared") - F.col("at")).drop("unshared", "at"), "prefixes")
 
     smaller = postings.where("9 * left >= 8 * n").select(*[F.col(c).alias(f"{c}_s") for c in postings.columns])
