@@ -28,7 +28,7 @@ BLOCK_BYTES = 8 << 20
 PART_BYTES = 16 << 20
 
 
-def pack_blocks(docs: DataFrame) -> DataFrame:
+def pack_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row a block: ``block``, its ``docs`` (all columns but ``text``), their text ``sizes`` and the texts, compressed."""
     others = docs.select(*[f"`{c}`" for c in docs.columns if c != "text"])
     rows = docs.select(packed(others).alias("doc"), utf8("text").alias("text"))
@@ -55,9 +55,9 @@ def pack_blocks(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             sizes = pc.binary_length(batch.column("text")).to_pylist()
-            for start, end in groups_of(sizes, BLOCK_BYTES):
+            for start, end in groups_of(sizes, block_bytes):
                 part = sum(sizes[start:end])
-                if waiting and size + part > BLOCK_BYTES:
+                if waiting and size + part > block_bytes:
                     yield block()
                 waiting.append(batch.slice(start, end - start))
                 size += part

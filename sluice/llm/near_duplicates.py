@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from sluice.llm.blocks import answer, ask, pack_blocks, pack_sorted, part_bits, part_bounds, unpack_sorted
 from sluice.llm.common import join_split, map_texts, materialize, packed, read_table, rows_with, same, unpacked
 from sluice.llm.components import connected_components
-from sluice.llm.tokens import Texts, mix, powers
+from sluice.llm.tokens import Texts, groups_of, mix, powers
 
 COORDINATES = 48
 #: A pair at a similarity of 0.8 has fewer equal coordinates than this with a chance below 1 in a million.
@@ -37,6 +37,10 @@ MATCHES = 24
 LEAST_PERCENT = 80
 #: Rounds in which stragglers of a posting list meet drawn members of its largest group.
 DRAWS = 1
+#: Compressed text in a block that counts its shingles, and the plain text turned into sets at once.
+COUNT_BYTES, SET_BYTES = 2 << 20, 1 << 20
+#: Shingles are counted by these bits of their hashes. Two that agree there only seem more common, which costs time, not pairs.
+COUNTED_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 
 _FACTORS = mix(powers(0xD1342543DE82EF95, COORDINATES)) | np.uint64(1)
 _SHIFTS = mix(_FACTORS)
@@ -123,17 +127,20 @@ def _near_size(n: str, m: str):
 
 
 def _rarest_shared(texts: DataFrame) -> DataFrame:
-    """Each row of ``texts`` as ``doc``, with ``unshared`` (how many shingles no other text has) and ``prefix``.
+    """Each row of ``texts`` (compressed) as ``doc``, with ``unshared`` (how many shingles no other text has) and ``prefix``.
 
     The prefix holds the rarest of the other shingles. What only one set has comes first in the order and is skipped; a
     fifth of the set is the longest prefix that counts. Blocks of texts exchange counts of their distinct shingles.
     """
-    blocks = pack_blocks(texts)
-    bits = part_bits(blocks)
+    blocks = pack_blocks(texts, COUNT_BYTES)
+    bits = part_bits(blocks) + 2  # sizes are those of compressed texts
 
     def count(texts: list[bytes]) -> tuple:
-        sets = shingle_sets(texts)
-        return sets, *np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        unpacker, sizes = zstandard.ZstdDecompressor(), [zstandard.frame_content_size(t) for t in texts]
+        sets = []
+        for start, end in groups_of(sizes, SET_BYTES):
+            sets += shingle_sets([unpacker.decompress(t) for t in texts[start:end]])
+        return sets, *np.unique(np.concatenate(sets) & COUNTED_BITS, return_inverse=True, return_counts=True)
 
     def counts(texts: list[bytes], _) -> Iterator[tuple]:
         _, distinct, _, held = count(texts)
@@ -180,7 +187,7 @@ def _prefix_pairs(mixed: DataFrame, bodies: DataFrame) -> DataFrame:
     members = mixed.groupBy("node").agg(F.first("n").alias("n"), F.first("component").alias("component"), F.max(F.col("component") != F.col("largest")).alias("outside"))
     members = members.withColumnRenamed("node", "member")
     texts = bodies.join(members, F.col("node") == F.col("member")).select("node", "n", "component", "outside", F.col("body").alias("text"))
-    postings = _rarest_shared(_with_text(texts)).select("doc.*", "unshared", F.posexplode("prefix").alias("at", "token"))
+    postings = _rarest_shared(texts).select("doc.*", "unshared", F.posexplode("prefix").alias("at", "token"))
     postings = materialize(postings.withColumn("left", F.col("n") - F.col("unshared") - F.col("at")).drop("unshared", "at"), "prefixes")
 
     smaller = postings.where("9 * left >= 8 * n").select(*[F.col(c).alias(f"{c}_s") for c in postings.columns])
