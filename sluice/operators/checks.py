@@ -276,10 +276,13 @@ def _rows_with_keys(df: DataFrame, cols: list[str], keys: DataFrame) -> DataFram
     """Rows of ``df`` whose key is among ``keys``: a semi join on the (usually few) keys.
 
     Adaptive execution broadcasts ``keys`` when its measured size is small, so
-    ``df`` is then filtered where it lies and never shuffled; otherwise the semi
-    join is a sort-merge join whose skewed partitions are split.
+    ``df`` is then filtered where it lies and never shuffled. Otherwise both sides
+    are shuffled. The hash as a further join key gives ``keys`` a shuffle of its own
+    instead of the one that made it distinct, without which a hot key's rows could
+    not be split over tasks.
     """
-    return df.join(keys, _match(df, cols, keys, "__key"), "left_semi")
+    same_hash = F.xxhash64(*[df[c] for c in cols]) == F.xxhash64(*[keys[f"__key{i}"] for i in range(len(cols))])
+    return df.join(keys, _match(df, cols, keys, "__key") & same_hash, "left_semi")
 
 
 def parent_key_state(parent: DataFrame, parent_col: str) -> Column:

@@ -218,8 +218,8 @@ LANDED_PAIRS = (("raw_actor", "actor", "actor_id"), ("raw_film", "film", "film_i
 def load_lag_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """What the watermark strategy leaves behind, per landed table.
 
-    ``watermark``: the landed maximum key; ``pending_rows``: source rows above it,
-    which the next load copies; ``missed_rows``: source rows at or below it
+    ``watermark``: the landed maximum key; ``pending_rows``: source rows that the next
+    load copies (those above it, or all while no key has landed); ``missed_rows``: source rows at or below it
     whose key never landed (late keys, never copied); ``null_key_rows``: source
     rows with no key, copied only by a first load.
     """
@@ -229,7 +229,7 @@ def load_lag_report(spark: SparkSession, base_dir: str) -> DataFrame:
         mark = landed.select(F.max(key)).scalar()
         missed = reconcile.missed_late_keys(source, landed, key).select(F.count(F.lit(1))).scalar()
         counts = source.agg(
-            F.count_if(F.col(key) > mark).alias("pending_rows"),
+            F.count_if(mark.isNull() | (F.col(key) > mark)).alias("pending_rows"),
             F.count_if(F.col(key).isNull()).alias("null_key_rows"))
         parts.append(counts.select(
             F.lit(target).alias("table_name"), mark.alias("watermark"),
@@ -240,7 +240,7 @@ def load_lag_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 LOAD_LAG_REPORT_SQL = "\nUNION ALL ".join(
     f"SELECT '{t}' AS table_name, (SELECT max({k}) FROM {t}) AS watermark, "
-    f"(SELECT count(*) FROM {s} WHERE {k} > (SELECT max({k}) FROM {t})) AS pending_rows, "
+    f"(SELECT count(*) FROM {s} WHERE (SELECT max({k}) FROM {t}) IS NULL OR {k} > (SELECT max({k}) FROM {t})) AS pending_rows, "
     f"(SELECT count(*) FROM {s} x WHERE x.{k} <= (SELECT max({k}) FROM {t}) "
     f"AND NOT EXISTS (SELECT 1 FROM {t} y WHERE y.{k} = x.{k})) AS missed_rows, "
     f"(SELECT count(*) FROM {s} WHERE {k} IS NULL) AS null_key_rows"

@@ -175,3 +175,21 @@ def test_untrimmed_counts_only_spaces_at_the_ends(spark):
     df = frame(spark, "actor", [(1, " Ada", "Stone"), (2, "Bo", "Reed  "), (3, "Cy Di", None), (4, "", "x")])
     out = {r.column_name: (r.row_count, r.untrimmed_rows) for r in checks.untrimmed_counts(df, "actor").collect()}
     assert out == {"first_name": (4, 1), "last_name": (4, 1)}
+
+
+def test_rows_of_a_hot_missing_key_are_split_over_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        child = spark.range(0, 60_000, 1, 8).select(F.when(F.col("id") % 3 > 0, 7).otherwise(F.col("id")).alias("k"), "id")
+        orphans = checks.not_in(child, spark.range(100, 60_000).withColumnRenamed("id", "k"), "k")
+        assert len(orphans.collect()) == 40_000 + 34
+        assert "skew=true" in orphans._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

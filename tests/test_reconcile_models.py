@@ -96,3 +96,12 @@ def test_rows_repeated_differently_on_each_side_are_drift(spark):
     source = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, None)], "id long, v string")
     landed = spark.createDataFrame([(1, "a"), (1, "b"), (1, "b"), (2, None)], "id long, v string")
     assert [tuple(r) for r in reconcile_rows(source, landed, "id").collect()] == [(1, "repeated", 3, 3)]
+
+
+def test_every_row_is_pending_while_nothing_has_landed(spark, scratch):
+    from sluice.plans.models import load_lag_report
+    film = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "film_id BIGINT, title STRING")
+    actor = film.withColumnRenamed("film_id", "actor_id")
+    for name, rows in {"film": film, "raw_film": film.limit(0), "actor": actor, "raw_actor": actor.where("actor_id = 1")}.items():
+        rows.write.parquet(f"{scratch}/{name}.parquet")
+    assert tuples(load_lag_report(spark, scratch)) == [("raw_actor", 1, 1, 0, 1), ("raw_film", None, 3, 0, 1)]
