@@ -1,9 +1,9 @@
 """Toxicity by compression distance: which of two dictionaries shortens a text more?
 
 Two Zstandard dictionaries are made from labelled documents. Both hold the words common
-to all documents; one also holds the strings typical of toxic documents, the other a filler of the
-same length. A window that compresses better with the toxic dictionary contains
-such strings. How many windows pass each of several savings, in bytes, is calibrated on
+to all documents; one also holds the strings typical of toxic documents, the other the same strings
+with their first bytes blanked, so that word endings help both alike. A window that compresses
+better with the toxic dictionary contains such strings. How many windows pass each of several savings, in bytes, is calibrated on
 labelled documents to a probability.
 """
 
@@ -24,6 +24,10 @@ from sluice.llm.labelled import fit_logistic, held_out, probability, training_sa
 from sluice.llm.tokens import Texts, ascii_lower
 
 WINDOW_WORDS = 16
+#: Bytes at the start of a typical string, its space included, that only the toxic dictionary has.
+BLANKED = 4
+#: Zstandard doesn't look for matches that start in a dictionary's last 8 bytes.
+PADDING = b" " * 9
 SAVINGS = (1, 2, 3, 4, 5, 6, 8, 10)
 SEARCH = {"window_log": 17, "hash_log": 16, "chain_log": 17, "search_log": 6, "min_match": 4, "target_length": 32,
           "strategy": zstandard.STRATEGY_LAZY2, "write_content_size": 0, "write_checksum": 0, "write_dict_id": 0}
@@ -37,7 +41,7 @@ def beginnings(text: bytes, shortest: int = 5, longest: int = 12) -> set[bytes]:
 
 def typical_strings(texts: list[bytes], labels: np.ndarray, least_z: float = 8, least_share: float = 0.02,
                     least_ratio: float = 6) -> list[bytes]:
-    """Word beginnings far more frequent in documents of label 1, each as long as its documents allow."""
+    """All word beginnings far more frequent in documents of label 1, sharpest first."""
     total = [int((labels == y).sum()) for y in (0, 1)]
     if not total[0] or not total[1]:
         return []
@@ -51,20 +55,9 @@ def typical_strings(texts: list[bytes], labels: np.ndarray, least_z: float = 8,
         return (a / total[1] - b / total[0]) / math.sqrt(p * (1 - p) * (1 / total[0] + 1 / total[1]) + 1e-12)
 
     scores = {s: z(s) for s, n in seen[1].items() if n >= max(3, least_share * total[1])}
-    longer: dict[bytes, list[bytes]] = {}
-    for s in sorted(scores):
-        longer.setdefault(s[:-1], []).append(s)
-    found: list[bytes] = []
-    for string in sorted(scores, key=lambda s: (-scores[s], s)):
-        if scores[string] <= least_z or seen[1][string] * total[0] < least_ratio * seen[0][string] * total[1]:
-            continue
-        short = next(string[:n] for n in range(min(5, len(string)), len(string) + 1)
-                     if scores.get(string[:n], 0) >= 0.8 * scores[string])
-        while more := [s for s in longer.get(short, ()) if seen[1][s] >= 0.9 * seen[1][short]]:
-            short = more[0]
-        if not any(f.startswith(short[:5]) for f in found):
-            found.append(short)
-    return found
+    return sorted((s for s, score in scores.items()
+                   if score > least_z and seen[1][s] * total[0] >= least_ratio * seen[0][s] * total[1]),
+                  key=lambda s: (-scores[s], -len(s), s))
 
 
 @dataclass(frozen=True)
@@ -118,8 +111,11 @@ def fit_toxicity(texts: list[bytes], labels: np.ndarray, common_words: int = 300
         common.update(set(ascii_lower(text).split()))
     shared = sorted(common, key=lambda w: (-common[w], w))[:common_words]
     shared = [w for w in reversed(shared) if not any((b" " + w + b" ").startswith(t) for t in typical)]
-    base, special = b" " + b" ".join(shared), b"".join(typical)
-    model = ToxicityModel(base + special + b" ", base + b"\0" * len(special) + b" ", np.zeros(1 + 2 * len(SAVINGS)))
+    # A string that begins another one is in the dictionary with it. The sharpest come last, where references are shortest.
+    continued = {t[:n] for t in typical for n in range(len(t))}
+    special = [t for t in reversed(typical) if t not in continued]
+    base, blanked = b" " + b" ".join(shared), [b"\0" * BLANKED + t[BLANKED:] for t in special]
+    model = ToxicityModel(base + b"".join(special) + PADDING, base + b"".join(blanked) + PADDING, np.zeros(1 + 2 * len(SAVINGS)))
     if not texts:
         return model
     features = np.concatenate([model.features(texts[i:i + 200]) for i in range(0, len(texts), 200)])

@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
+
 from sluice.llm.labelled import held_out
 from sluice.llm.quality import score_quality, train_quality_model
-from sluice.llm.toxicity import score_toxicity, train_toxicity_model
+from sluice.llm.toxicity import fit_toxicity, score_toxicity, train_toxicity_model
 
 from tests.llm.words import ODD, text
 
@@ -41,6 +43,14 @@ def test_toxicity(documents, spark):
     assert len(odd) == len(ODD) and all(0 <= r.score <= 1 for r in odd)
 
 
+def test_insults_that_begin_alike_are_all_learned():
+    insults = [b"mudbrained", b"mudbrawler", b"mudbreath"]
+    labels = np.arange(600) % 4 == 1
+    texts = [text(i, 60).encode() + (b" " + insults[i // 4 % 3] + b" end" if y else b" end") for i, y in enumerate(labels)]
+    model = fit_toxicity(texts, labels)
+    assert all(b" " + i in model.toxic and b" " + i not in model.ordinary for i in insults)
+
+
 def test_without_labels_scores_are_undecided(documents, spark):
     docs = documents((1, "a b c"), (2, None))
     assert {r.score for r in score_quality(docs, train_quality_model(docs, spark.createDataFrame([], "doc_id long, quality int"))).collect()} == {0.5}
