@@ -4,8 +4,10 @@ import collections
 import math
 import re
 
+import numpy as np
 import pytest
 
+from sluice.llm.context_mixing import ORDERS, Spelling
 from sluice.llm.decontamination import find_items
 from sluice.llm.language_model import score_texts
 from sluice.llm.repeated_spans import remove_repeated_spans
@@ -69,6 +71,18 @@ def test_word_counts_and_scores(documents):
         assert r.score < 0 and r.bits_per_byte > 0
 
 
+def test_no_two_contexts_of_a_large_vocabulary_share_a_count():
+    vocabulary = [f"{i * 7919 % 1000003:06d}".encode() for i in range(60_000)]
+    wanted = collections.Counter()
+    for word in vocabulary:
+        for at, byte in enumerate(word + b" "):
+            for order in ORDERS:
+                before = word[:at] if order is None else (b" " * 4 + word[:at])[len(word[:at]) + 4 - order:]
+                wanted[order, before, byte] += 1
+    spelling = Spelling(vocabulary, np.ones(len(vocabulary), bool))
+    assert len(wanted) * 8 > 1 << 18 and sorted(spelling.counts.tolist()) == sorted(wanted.values())
+
+
 def test_quality_rules(documents):
     good = [(100 + i, text(i, 120)) for i in range(30)]
     junk = [(200, text(1, 40).replace(" ", " ### ")), (201, text(2, 40).replace(" ", " | "))]
