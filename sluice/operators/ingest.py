@@ -79,7 +79,7 @@ def watermark_value(df: DataFrame, key: str):
 
 
 def incremental_extract(source: DataFrame, key: str, watermark) -> DataFrame:
-    """Source rows whose key is strictly above ``watermark``; all rows when it is None.
+    """Source rows whose key is strictly above ``watermark`` (a value or a column); all rows when it is None.
 
     The watermark is a typed literal, so the comparison is pushed into the scan
     (Parquet row-group skipping, or the database for JDBC).
@@ -140,17 +140,24 @@ class LoadLog:
                .orderBy(F.col("logged_at").desc()).select("watermark_after").first())
         return (True, row["watermark_after"]) if row else (False, None)
 
+    def _unfinished_runs(self, table_name: str) -> DataFrame:
+        log = self.store.read(self.table).where(F.col("table_name") == table_name)
+        done = log.where("event = 'committed'").select("run_id")
+        return log.where("event = 'started'").join(done, "run_id", "left_anti").orderBy("logged_at")
+
     def unfinished(self, table_name: str):
         """The oldest unfinished run of ``table_name`` as (run_id, watermark text), or None."""
         if not self.store.exists(self.table):
             return None
-        log = self.store.read(self.table).where(F.col("table_name") == table_name)
-        started = log.where("event = 'started'")
-        done = log.where("event = 'committed'").select("run_id")
-        row = (started.join(done, "run_id", "left_anti")
-               .orderBy("logged_at").select("run_id", "watermark_before").first())
+        row = self._unfinished_runs(table_name).select("run_id", "watermark_before").first()
         return (row["run_id"], row["watermark_before"]) if row else None
 
+    def close_unfinished(self, table_name: str, watermark_after: str | None) -> None:
+        """Mark every unfinished run as done, after the table was replaced as a whole."""
+        if self.store.exists(self.table):
+            for row in self._unfinished_runs(table_name).select("run_id").collect():
+                self.commit(row["run_id"], table_name, watermark_after)
+
 
 # --- loads --------------------------------------------------------------------------
 
@@ -162,11 +169,12 @@ def _check_schema(source: DataFrame, store, table: str) -> None:
             raise SchemaMismatchError(table, diffs)
 
 
-def _observe_and_append(batch: DataFrame, store, table: str, key: str):
+def _observe_and_write(batch: DataFrame, write, table: str, key: str):
+    """Write ``batch`` with ``write(table, rows)``; its row count and largest key, seen on the way."""
     obs = Observation(f"load_{uuid.uuid4().hex[:8]}")
     observed = batch.observe(obs, F.count(F.lit(1)).alias("rows"),
                              F.max(F.col(key)).cast("string").alias("max_key"))
-    store.append(table, observed)
+    write(table, observed)
     metrics = obs.get
     return int(metrics.get("rows") or 0), metrics.get("max_key")
 
@@ -227,7 +235,7 @@ def incremental_load(source: DataFrame, store, table: str, key: str,
             # Only a first load copies rows without a key; no later one would.
             batch = batch.where(within | F.col(key).isNull() if before is None else within)
     run_id = log.start(table, before) if log else None
-    rows, max_key = _observe_and_append(batch, store, table, key)
+    rows, max_key = _observe_and_write(batch, store.append, table, key)
     after = _later(before, max_key, key_type, source.sparkSession)
     if log:
         log.commit(run_id, table, after)
@@ -248,15 +256,33 @@ def load_start(store, table: str, key: str, log: LoadLog | None = None):
     return store.spark.range(1).select(F.lit(pending[1]).cast(store.schema(table)[key].dataType)).first()[0]
 
 
+def rows_not_landed(wanted: DataFrame, landed: DataFrame, key: str) -> DataFrame:
+    """The rows of ``wanted`` that are still to land, when ``landed`` holds part of them.
+
+    Each key lands as often as it occurs in ``wanted``. Rows landed unchanged are left out first; a row
+    that changed at the source after it landed still counts for its key, so it does not land again in its
+    new form. One shuffle of the rows; those of one key are then compared in order, with repeats as counts.
+    """
+    columns = wanted.columns
+    signed = wanted.withColumn("__n", F.lit(1)).unionByName(landed.select(*columns).withColumn("__n", F.lit(-1)))
+    balance = signed.groupBy(*columns).agg(F.sum("__n").alias("__n"))
+    same_key = Window.partitionBy(key)
+    earlier = same_key.orderBy(*columns).rowsBetween(Window.unboundedPreceding, -1)
+    surplus = F.greatest("__n", F.lit(0))
+    open_rows = F.greatest(F.sum("__n").over(same_key) - F.coalesce(F.sum(surplus).over(earlier), F.lit(0)), F.lit(0))
+    copies = balance.withColumn("__copies", F.least(surplus, open_rows).cast("int")).where("__copies > 0")
+    return copies.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(*columns)
+
+
 def resume_load(source: DataFrame, store, table: str, key: str, log: LoadLog) -> LoadResult | None:
     """Finish a load that stopped after writing part of its rows.
 
     Starts from the watermark the stopped run recorded, not from the current
     maximum (which the partial write may have raised), and appends the rows of
-    that run that are not landed yet: the multiset difference between the
-    source rows above the recorded watermark and the landed rows above it. Rows
-    repeated in the source are therefore landed exactly as often as they occur,
-    whichever part the stopped run wrote. Returns None when no run is unfinished.
+    that run that are not landed yet (see ``rows_not_landed``). Rows repeated in
+    the source are therefore landed exactly as often as they occur, whichever
+    part the stopped run wrote; if it stopped before it made the table, all of
+    them are. Returns None when no run is unfinished.
     """
     pending = log.unfinished(table)
     if pending is None:
@@ -266,12 +292,11 @@ def resume_load(source: DataFrame, store, table: str, key: str, log: LoadLog) ->
     key_type = source.schema[key].dataType
     mark = _typed_literal(before, key_type)
     wanted = incremental_extract(source, key, mark)
-    landed = store.read(table)
-    landed_part = landed if mark is None else landed.where(F.col(key) > mark)
-    missing = wanted.exceptAll(landed_part.select(*source.columns))
-    # Materialise the difference before appending: it reads the table it writes to.
-    staged = stage_rows(missing, store, table)
-    rows, max_key = _observe_and_append(staged, store, table, key)
+    staged = wanted
+    if store.exists(table):
+        # Materialise the difference before appending: it reads the table it writes to.
+        staged = stage_rows(rows_not_landed(wanted, incremental_extract(store.read(table), key, mark), key), store, table)
+    rows, max_key = _observe_and_write(staged, store.append, table, key)
     current = store.max_value(table, key)[1]
     log.commit(run_id, table, current)
     return LoadResult(table, before, current, rows)
@@ -288,18 +313,21 @@ def stage_rows(df: DataFrame, store, table: str) -> DataFrame:
     return store.read(name)
 
 
-def full_refresh(source: DataFrame, store, table: str, key: str | None = None, log: LoadLog | None = None) -> None:
+def full_refresh(source: DataFrame, store, table: str, key: str | None = None, log: LoadLog | None = None) -> LoadResult:
     """Replace the landed table with the current source (repairs every drift).
 
-    With ``key`` and ``log``, the new maximum is logged, so that loads which take their watermark
-    from the log go on from there. A refresh that stops halfway is finished like a stopped load.
+    With ``key``, the audit has the largest keys before and after. With a ``log`` too, the new maximum is
+    logged, so that loads which take their watermark from the log go on from there, and loads that
+    stopped earlier count as done. A refresh that stops halfway is finished like a stopped load.
     """
-    if log is None or key is None:
-        store.overwrite(table, source)
-        return
-    run_id = log.start(table, store.max_value(table, key)[1] if store.exists(table) else None)
-    store.overwrite(table, source)
-    log.commit(run_id, table, store.max_value(table, key)[1])
+    before = store.max_value(table, key)[1] if key is not None and store.exists(table) else None
+    logged = log is not None and key is not None
+    if logged:
+        log.start(table, before)
+    rows, after = _observe_and_write(source, store.overwrite, table, key if key is not None else source.columns[0])
+    if logged:
+        log.close_unfinished(table, after)
+    return LoadResult(table, before, after if key is not None else None, rows)
 
 
 def cast_columns(df: DataFrame, overrides: dict[str, str], safe: bool = False) -> DataFrame:

@@ -119,6 +119,8 @@ def _key_checks(table_name: str, df: DataFrame, columns: tuple[str, ...], checks
                 measures.append(total(~matched))
             elif check.nulls == "ignore":
                 measures.append(total(present & ~matched))
+            elif len(names) > 1:
+                raise ValueError(f"check {check.name}: the SQL NULL rule applies to single-column keys; use nulls='ignore'")
             else:
                 state = parent_key_state(other, other_cols[0])
                 measures.append(F.when(state == 1, F.lit(0)).when(state == 0, total(F.lit(True)))
@@ -218,9 +220,7 @@ def ingest_tables(spark: SparkSession, sources: Mapping[str, DataFrame], store,
         target = job.landing_name(spec.name)
         source = sources[spec.name]
         if job.strategy_of(spec.name) == "full_refresh":
-            full_refresh(source, store, target, spec.cursor if load_log else None, load_log)
-            n = store.read(target).count()
-            return (spec.name, None, None, n)
+            return (spec.name, *full_refresh(source, store, target, spec.cursor, load_log).as_row()[1:])
         return (spec.name, *incremental_load(source, store, target, spec.cursor, load_log).as_row()[1:])
 
     if parallelism > 1:

@@ -8,6 +8,7 @@ what they wrote, read back from the landing table.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -186,6 +187,28 @@ def run_film_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit
 
 
+def _refresh_audit_sql() -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{name}' AS table_name, {before} AS watermark_before, "
+        f"(SELECT CAST(max({key}) AS VARCHAR) FROM {name}) AS watermark_after, (SELECT count(*) FROM {name}) AS rows_loaded"
+        for name, key, before in (("actor", "actor_id", "(SELECT CAST(max(actor_id) AS VARCHAR) FROM raw_actor)"),
+                                  ("category", "category_id", "CAST(NULL AS VARCHAR)"),
+                                  ("film", "film_id", "(SELECT CAST(max(film_id) AS VARCHAR) FROM raw_film)")))
+
+
+REFRESH_AUDIT_SQL = _refresh_audit_sql()
+
+
+def refresh_film_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace the landing tables of actor, category and film with their current sources; one audit row each."""
+    job = film_job()
+    # Without strategies of their own, the tables follow the job's: full_refresh.
+    job = replace(job, tables=tuple(replace(t, strategy="") for t in job.tables))
+    store = landing_store_with(spark, base_dir, ["raw_actor", "raw_film"])
+    sources = read_tables(spark, base_dir, [s.name for s in job.tables])
+    return ingest_tables(spark, sources, store, job, ingest.LoadLog(store))
+
+
 def hourly_ingest_and_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hourly job: land new actor, category and film rows, then count and check
     each landed table; returns the check report."""

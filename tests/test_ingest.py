@@ -266,3 +266,33 @@ def test_unreachable_database_is_not_a_missing_table(spark):
     from sluice.sources.stores import JdbcStore
     with pytest.raises(Exception):
         JdbcStore(spark, "jdbc:nowhere:none").exists("t")
+
+
+def test_load_that_stopped_before_it_made_the_table_completes(spark, store):
+    log = ingest.LoadLog(store)
+    log.start("t", None)
+    result = ingest.incremental_load(_table(spark, 1, 2, None), store, "t", "id", log)
+    assert _landed(store) == [1, 2, None] and result.rows_loaded == 0 and log.unfinished("t") is None
+
+
+def test_row_changed_after_a_stopped_load_lands_once(spark, store):
+    log = ingest.LoadLog(store)
+    store.append("t", _table(spark, 1))
+    log.start("t", "1")
+    store.append("t", _table(spark, 2, 3))
+    source = spark.createDataFrame([(1, "row 1"), (2, "changed"), (3, "row 3"), (3, "row 3"), (3, "new"), (4, "row 4")],
+                                   "id long, name string")
+    ingest.resume_load(source, store, "t", "id", log)
+    landed = sorted(tuple(r) for r in store.read("t").collect())
+    assert [r for r in landed if r[0] != 3] == [(1, "row 1"), (2, "row 2"), (4, "row 4")]
+    assert [r for r in landed if r[0] == 3] == [(3, "new"), (3, "row 3"), (3, "row 3")]
+
+
+def test_refresh_reports_watermarks_and_ends_stopped_loads(spark, scratch):
+    store = CatalogStore(spark, unique_name("refresh_audit"), location=scratch)
+    log = ingest.LoadLog(store)
+    store.append("t", _table(spark, 1, None))
+    log.start("t", None)  # a load that never finished
+    result = ingest.full_refresh(_table(spark, 5, 7, 7, None), store, "t", "id", log)
+    assert result.as_row() == ("t", "1", "7", 4) and log.unfinished("t") is None
+    assert ingest.full_refresh(_table(spark, 5).limit(0), store, "t", "id", log).as_row() == ("t", "7", None, 0)

@@ -136,7 +136,7 @@ demo:
     store = CatalogStore(spark, unique_name("landing_test"), location=scratch)
     store.append("raw_category", frame(spark, "category", [(1, "old"), (1, "old")]))
     audit = tuples(ingest_tables(spark, {"category": frame(spark, "category")}, store, job))
-    assert audit == [("category", None, None, 5)]
+    assert audit == [("category", "1", "2", 5)]
     assert tuples(store.read("raw_category")) == tuples(frame(spark, "category"))
 
 
@@ -179,3 +179,14 @@ def test_checks_against_several_tables_have_their_own_names():
     from sluice.spec import TableSpec
     spec = TableSpec.from_dict("t", {"primary_key": "id", "check_type": ["integrity"], "cross_chk_table": ["a", "b"]})
     assert [c.name for c in spec.configured_checks()] == ["integrity_a", "integrity_b"]
+
+
+def test_composite_references_need_a_null_rule(spark):
+    tables = {n: frame(spark, n) for n in ("film_actor", "film_category")}
+    check = Check("film_actor", "pairs", "not_in", ("film_id", "actor_id"), related_table="film_category",
+                  related_columns=("film_id", "category_id"))
+    with pytest.raises(ValueError):
+        run_checks(tables, [check])
+    ignoring = Check("film_actor", "pairs", "not_in", ("film_id", "actor_id"), related_table="film_category",
+                     related_columns=("film_id", "category_id"), nulls="ignore")
+    assert [r.observed for r in run_checks(tables, [ignoring]).collect()] == [4]
