@@ -89,7 +89,7 @@ def incremental_extract(source: DataFrame, key: str, watermark) -> DataFrame:
     return source.where(F.col(key) > F.lit(watermark))
 
 
-def _typed_literal(text: str | None, data_type: T.DataType) -> Column | None:
+def typed_literal(text: str | None, data_type: T.DataType) -> Column | None:
     if text is None:
         return None
     return F.lit(text).cast(data_type)
@@ -227,7 +227,7 @@ def incremental_load(source: DataFrame, store, table: str, key: str,
     if not known and store.exists(table):
         before = store.max_value(table, key)[1]
     key_type = source.schema[key].dataType
-    batch = incremental_extract(source, key, _typed_literal(before, key_type))
+    batch = incremental_extract(source, key, typed_literal(before, key_type))
     if fix_upper_bound:
         bound, _ = watermark_value(source, key)
         if bound is not None:
@@ -290,7 +290,7 @@ def resume_load(source: DataFrame, store, table: str, key: str, log: LoadLog) ->
     run_id, before = pending
     _check_schema(source, store, table)
     key_type = source.schema[key].dataType
-    mark = _typed_literal(before, key_type)
+    mark = typed_literal(before, key_type)
     wanted = incremental_extract(source, key, mark)
     staged = wanted
     if store.exists(table):

@@ -49,22 +49,23 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _row_measure(check: Check) -> Column:
-    if check.kind == "row_count":
-        return F.count(F.lit(1))
+def row_violates(check: Check) -> Column:
+    """Whether a row breaks a check that looks at one row at a time (NULL counts as no)."""
     if check.kind == "condition":
-        if check.allow_null:
-            return F.count_if(~as_column(check.condition))
-        return F.count_if(is_not_true(check.condition))
+        return ~as_column(check.condition) if check.allow_null else is_not_true(check.condition)
     if check.kind == "not_null":
-        return F.count_if(F.col(check.columns[0]).isNull())
+        return F.col(check.columns[0]).isNull()
     if check.kind == "any_present":
-        return F.count_if(all_null(*check.columns))
+        return all_null(*check.columns)
     if check.kind == "max_length":
-        return F.count_if(F.char_length(F.col(check.columns[0])) > check.limit)
+        return F.char_length(F.col(check.columns[0])) > check.limit
     raise ValueError(f"not a row check: {check.kind}")
 
 
+def _row_measure(check: Check) -> Column:
+    return F.count(F.lit(1)) if check.kind == "row_count" else F.count_if(row_violates(check))
+
+
 def _stacked(table_name: str, measured: DataFrame, checks: list[Check], names: list[str]) -> DataFrame:
     args = ", ".join(f"{_sql_text(c.name)}, {_sql_text(c.severity)}, `{n}`" for c, n in zip(checks, names))
     return measured.selectExpr(
