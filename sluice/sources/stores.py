@@ -59,6 +59,13 @@ def sql_literal(value) -> str:
     return "'" + str(value).replace("'", "''") + "'"
 
 
+def range_predicates(column: str, ranges, without_key: bool = False) -> list[str]:
+    """The condition of each query that reads one range, (above, up to), of a database table's ``column``."""
+    quoted = f'"{column}"'
+    inside = [f"{quoted} > {sql_literal(above)} AND {quoted} <= {sql_literal(upto)}" for above, upto in ranges]
+    return inside + [f"{quoted} IS NULL"] * without_key or ["1 = 0"]
+
+
 class ParquetStore:
     """Tables as Parquet folders under one root folder: ``<root>/<name>``.
 
@@ -66,12 +73,13 @@ class ParquetStore:
     replaced or deleted; ``CatalogStore`` replaces tables atomically.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, suffix: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.suffix = suffix
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self.root}/{name}{self.suffix}"
 
     def exists(self, name: str) -> bool:
         try:
@@ -90,6 +98,17 @@ class ParquetStore:
         """The largest non-NULL value of ``column`` and its text (None, None when there is none)."""
         return _max_value(self.read(name), column)
 
+    def bounds(self, name: str, column: str):
+        """Smallest and largest value of ``column``."""
+        return tuple(self.read(name).agg(F.min(quote_ident(column)), F.max(quote_ident(column))).first())
+
+    def read_ranges(self, name: str, column: str, ranges, without_key: bool = False) -> DataFrame:
+        """The rows in ``ranges``, (above, up to) pairs of ``column`` that follow one another; with ``without_key``
+        also those where it is NULL. Files are split by size already, so this is one filtered scan."""
+        c = F.col(quote_ident(column))
+        inside = (c > ranges[0][0]) & (c <= ranges[-1][1]) if ranges else F.lit(False)
+        return self.read(name).where(inside | c.isNull() if without_key else inside)
+
     def append(self, name: str, df: DataFrame) -> None:
         if self.exists(name):
             df = _check_append_schema(df, self.schema(name), name)
@@ -262,12 +281,37 @@ class JdbcStore:
             df = df.where(F.col(quote_ident(partition_column)) > F.lit(above))
         return df
 
+    def read_ranges(self, name: str, column: str, ranges, without_key: bool = False) -> DataFrame:
+        """The rows in ``ranges``, (above, up to) pairs of ``column``: one query and one partition for each.
+
+        With ``without_key`` one more query reads the rows where ``column`` is NULL.
+        """
+        return self.spark.read.jdbc(self.url, self.qualified(name), predicates=range_predicates(column, ranges, without_key),
+                                    properties={**self.properties, "fetchsize": str(self.fetchsize)})
+
+    def ensure_namespace(self) -> None:
+        """Create the schema if the database lacks it, through Spark's JDBC catalog."""
+        if self.db_schema is None:
+            return
+        catalog = f"jdbc_{uuid.uuid4().hex[:10]}"
+        settings = {"": "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog", ".url": self.url,
+                    **{f".{k}": v for k, v in self.properties.items()}}
+        for name, value in settings.items():
+            self.spark.conf.set(f"spark.sql.catalog.{catalog}{name}", value)
+        try:
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {catalog}.{quote_ident(self.db_schema)}")
+        finally:
+            for name in settings:
+                self.spark.conf.unset(f"spark.sql.catalog.{catalog}{name}")
+
     def schema(self, name: str):
         return self._reader().option("query", f"SELECT * FROM {self.qualified(name)} WHERE 1 = 0").load().schema
 
     def append(self, name: str, df: DataFrame) -> None:
         if self.exists(name):
             df = _check_append_schema(df, self.schema(name), name)
+        else:
+            self.ensure_namespace()
         writer = df.write.format("jdbc").mode("append").option("url", self.url).option(
             "dbtable", self.qualified(name))
         for key, value in self.properties.items():
