@@ -20,7 +20,7 @@ import importlib
 import inspect
 import sys
 
-PLAN_MODULES = ("reports", "table_checks", "models", "loads")
+PLAN_MODULES = ("reports", "table_checks", "models", "loads", "guarded_loads", "warehouse")
 
 
 def _jobs() -> dict:

@@ -45,7 +45,7 @@ def read_arrivals(spark: SparkSession, source_dir: str, schema: T.StructType,
     return reader.parquet(source_dir)
 
 
-def _start(writer, checkpoint_dir: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
+def start_stream(writer, checkpoint_dir: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint_dir)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
@@ -65,7 +65,7 @@ def stream_ingest(spark: SparkSession, source_dir: str, schema: T.StructType, la
     """
     stream = read_arrivals(spark, source_dir, schema, max_files_per_trigger)
     writer = stream.writeStream.format("parquet").option("path", landing_dir).outputMode("append")
-    return _start(writer, checkpoint_dir, available_now, processing_time)
+    return start_stream(writer, checkpoint_dir, available_now, processing_time)
 
 
 def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -174,7 +174,7 @@ def stream_ingest_with_checks(spark: SparkSession, source_dir: str, schema: T.St
 
     stream = read_arrivals(spark, source_dir, schema, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(land_and_check)
-    return _start(writer, checkpoint_dir, available_now, processing_time)
+    return start_stream(writer, checkpoint_dir, available_now, processing_time)
 
 
 def running_report(spark: SparkSession, report_dir: str) -> DataFrame:
@@ -221,7 +221,7 @@ def stream_key_counts(spark: SparkSession, source_dir: str, schema: T.StructType
               .where(F.col(key).isNotNull())
               .groupBy(key).agg(F.count(F.lit(1)).alias("n")))
     writer = counts.writeStream.outputMode("update").foreachBatch(record)
-    return _start(writer, checkpoint_dir, available_now, processing_time)
+    return start_stream(writer, checkpoint_dir, available_now, processing_time)
 
 
 def repeated_keys(spark: SparkSession, repeats_dir: str, key: str, key_type: T.DataType) -> DataFrame:

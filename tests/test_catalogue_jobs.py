@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from sluice.plans import loads, models, reports, table_checks
+from sluice.plans import guarded_loads, loads, models, reports, table_checks, warehouse
 
 TABLES = ("category", "languages", "actor", "film", "film_actor", "film_category", "inventory",
           "raw_actor", "raw_film")
@@ -74,6 +74,13 @@ CASES = [
     (loads.append_actors_in_two_writes, loads.APPENDED_ACTORS_SQL),
     (loads.run_film_job, loads.JOB_AUDIT_SQL),
     (loads.hourly_ingest_and_validate, loads.HOURLY_JOB_REPORT_SQL),
+    (loads.refresh_film_job, loads.REFRESH_AUDIT_SQL),
+    (guarded_loads.quarantine_film_job, guarded_loads.QUARANTINED_ROWS_SQL),
+    (guarded_loads.load_film_job_in_ranges, guarded_loads.RANGE_AUDIT_SQL),
+    (guarded_loads.track_film_job_duplicates, guarded_loads.TRACKED_DUPLICATES_SQL),
+    (warehouse.film_catalogue, warehouse.FILM_CATALOGUE_SQL),
+    (warehouse.film_history, warehouse.FILM_HISTORY_SQL),
+    (warehouse.daily_volume_anomalies, warehouse.DAILY_VOLUME_ANOMALIES_SQL),
 ]
 
 
@@ -82,6 +89,8 @@ def _norm(value):
         return round(value, 6) if not math.isnan(value) else None
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
+    if isinstance(value, list):
+        return tuple(value)
     return value
 
 

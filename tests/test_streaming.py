@@ -1,9 +1,11 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.sources.catalogue import table_schema
 from sluice.streaming import ingest as streams
+from sluice.streaming.current import current_rows, stream_current_rows
 
 SCHEMA = table_schema("inventory")
 T0 = dt.datetime(2026, 1, 1)
@@ -78,3 +80,18 @@ def test_key_counts_span_batches_and_restarts(spark, scratch):
                                     max_files_per_trigger=1))
     got = streams.repeated_keys(spark, repeats, "inventory_id", SCHEMA["inventory_id"].dataType)
     assert sorted(tuple(r) for r in got.where(F.col("n") >= 2).collect()) == [(1, 3)]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
+def test_late_rows_never_win_whatever_the_order_of_the_files(spark, scratch, order):
+    early, late = T0, T0 + dt.timedelta(hours=1)
+    files = [[(1, 10, 1, early), (2, 20, 1, late), (None, 1, 1, late)],
+             [(1, None, 2, late), (2, 21, 9, early), (3, None, None, early)],
+             [(1, 7, 1, late), (1, 10, 1, early), (2, 20, 1, late)]]
+    arrivals, states, checkpoint = f"{scratch}/in", f"{scratch}/states", f"{scratch}/ckpt"
+    for n in order:  # each file is a run of its own: the stream restarts from its checkpoint
+        spark.createDataFrame(files[n], SCHEMA).coalesce(1).write.mode("append").parquet(arrivals)
+        _wait(stream_current_rows(spark, arrivals, SCHEMA, "inventory_id", "last_update", states, checkpoint))
+    found = current_rows(spark, states, SCHEMA, "inventory_id", "last_update")
+    assert found.columns == SCHEMA.fieldNames()
+    assert sorted(map(tuple, found.collect())) == [(1, 7, 2, late), (2, 20, 1, late), (3, None, None, early)]
