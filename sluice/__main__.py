@@ -20,7 +20,7 @@ import importlib
 import inspect
 import sys
 
-PLAN_MODULES = ("reports", "table_checks", "models", "loads", "guarded_loads", "warehouse")
+PLAN_MODULES = ("reports", "table_checks", "models", "loads", "guarded_loads", "repairs", "warehouse")
 
 
 def _jobs() -> dict:

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from sluice.plans import guarded_loads, loads, models, reports, table_checks, warehouse
+from sluice.plans import guarded_loads, loads, models, repairs, reports, table_checks, warehouse
 
 TABLES = ("category", "languages", "actor", "film", "film_actor", "film_category", "inventory",
           "raw_actor", "raw_film")
@@ -78,6 +78,9 @@ CASES = [
     (guarded_loads.quarantine_film_job, guarded_loads.QUARANTINED_ROWS_SQL),
     (guarded_loads.load_film_job_in_ranges, guarded_loads.RANGE_AUDIT_SQL),
     (guarded_loads.track_film_job_duplicates, guarded_loads.TRACKED_DUPLICATES_SQL),
+    (repairs.repair_landed_actors_and_films, repairs.DRIFTED_RANGES_SQL),
+    (repairs.upsert_landing_tables, repairs.UPSERT_AUDIT_SQL),
+    (repairs.publish_clean_catalogue, repairs.CLEANING_REPORT_SQL),
     (warehouse.film_catalogue, warehouse.FILM_CATALOGUE_SQL),
     (warehouse.film_history, warehouse.FILM_HISTORY_SQL),
     (warehouse.daily_volume_anomalies, warehouse.DAILY_VOLUME_ANOMALIES_SQL),

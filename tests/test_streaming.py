@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sluice.sources.catalogue import table_schema
 from sluice.streaming import ingest as streams
 from sluice.streaming.current import current_rows, stream_current_rows
+from sluice.streaming.waiting import stream_known_references, waiting_rows
 
 SCHEMA = table_schema("inventory")
 T0 = dt.datetime(2026, 1, 1)
@@ -95,3 +96,20 @@ def test_late_rows_never_win_whatever_the_order_of_the_files(spark, scratch, ord
     found = current_rows(spark, states, SCHEMA, "inventory_id", "last_update")
     assert found.columns == SCHEMA.fieldNames()
     assert sorted(map(tuple, found.collect())) == [(1, 7, 2, late), (2, 20, 1, late), (3, None, None, early)]
+
+
+def test_rows_land_once_their_film_has_arrived(spark, scratch):
+    films, copies, landing, checkpoint = (f"{scratch}/{n}" for n in ("films", "copies", "landed", "ckpt"))
+    film_schema = table_schema("film")
+
+    def run(film_ids, rows):
+        spark.createDataFrame([(i, "t", None, None, None, T0) for i in film_ids], film_schema).coalesce(1).write.mode("append").parquet(films)
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(copies)
+        _wait(stream_known_references(spark, copies, SCHEMA, films, film_schema, "film_id", landing, checkpoint))
+        landed = streams.read_landed(spark, landing)
+        waiting = waiting_rows(spark.read.parquet(copies), landed, "film_id")
+        return [sorted((r.inventory_id for r in df.collect())) for df in (landed, waiting)]
+
+    assert run([1, 1], [(10, 1, 1, T0), (20, 2, 1, T0), (30, None, 1, T0)]) == [[10], [20, 30]]
+    assert run([1, None], [(20, 2, 1, T0), (11, 1, 1, T0)]) == [[10, 11], [20, 20, 30]]
+    assert run([2, 3, 1], [(40, 4, 1, T0)]) == [[10, 11, 20, 20], [30, 40]]
