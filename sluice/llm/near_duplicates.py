@@ -1,8 +1,9 @@
 """Near-duplicate documents: MinHash signatures joined through an inverted index.
 
-A document is the set of its two-word shingles, and its signature the least value of
-each of ``COORDINATES`` hash functions over that set. Two sets agree in a coordinate
-as often as their similarity says, so similar documents collide in at least ``MATCHES`` of them.
+A document is the set of its word shingles. Hash functions over that set each have a least value; two
+sets agree in one as often as their similarity says. Two such values make a coordinate of the signature: common shingles
+alone then seldom bring unlike documents together, however large the corpus, while similar documents
+still collide in at least ``MATCHES`` of the ``COORDINATES``.
 
 Documents are posted under their coordinate values. Documents with enough collisions must
 already meet among the rarest values of each, so values that only one document has are
@@ -19,6 +20,7 @@ is expected about once in four billion distinct sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +31,11 @@ from pyspark.sql import functions as F
 from sluice.llm.blocks import answer, ask, pack_blocks, pack_sorted, part_bits, part_bounds, unpack_sorted
 from sluice.llm.common import join_split, map_texts, materialize, packed, read_table, rows_with, same, unpacked
 from sluice.llm.components import connected_components
-from sluice.llm.tokens import Texts, groups_of, mix, powers
+from sluice.llm.tokens import Texts, groups_of, mix, powers, window_hashes
 
-COORDINATES = 48
+COORDINATES = 32
 #: A pair at a similarity of 0.8 has fewer equal coordinates than this with a chance below 1 in a million.
-MATCHES = 24
+MATCHES = 8
 LEAST_PERCENT = 80
 #: Rounds in which stragglers of a posting list meet drawn members of its largest group.
 DRAWS = 1
@@ -42,37 +44,43 @@ COUNT_BYTES, SET_BYTES = 2 << 20, 1 << 20
 #: Shingles are counted by these bits of their hashes. Two that agree there only seem more common, which costs time, not pairs.
 COUNTED_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 
-_FACTORS = mix(powers(0xD1342543DE82EF95, COORDINATES)) | np.uint64(1)
+_FACTORS = mix(powers(0xD1342543DE82EF95, 2 * COORDINATES)) | np.uint64(1)
 _SHIFTS = mix(_FACTORS)
 
 
-def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
-    """Sorted hashes of each text's distinct two-word shingles; a single word is its own shingle."""
+def shingle_sets(texts: list[bytes], length: int = 2) -> list[np.ndarray]:
+    """Sorted hashes of each text's distinct shingles of ``length`` words; fewer words are one shingle."""
     words = Texts(texts, lower=True)
-    pairs = mix(words.hashes[:-1] * np.uint64(0x9FB21C651E98DF25) + words.hashes[1:]) if len(words.hashes) else words.hashes
-    return [np.unique(pairs[start:end - 1]) if end - start > 1 else words.hashes[start:end]
+    windows = window_hashes(words.hashes, length)
+    return [np.unique(windows[start:end - length + 1]) if end - start >= length else window_hashes(words.hashes[start:end], max(end - start, 1))
             for start, end in zip(words.bounds[:-1], words.bounds[1:])]
 
 
 def signature(shingles: np.ndarray, step: int = 4096) -> np.ndarray:
-    least = np.full(COORDINATES, np.iinfo(np.uint64).max, np.uint64)
+    least = np.full(2 * COORDINATES, np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(shingles), step):
         values = shingles[None, at:at + step] * _FACTORS[:, None] + _SHIFTS[:, None]
         np.minimum(least, values.min(axis=1), out=least)
-    return least
+    return mix(least[::2] * _FACTORS[::2] + mix(least[1::2]))
 
 
-def _describe(texts: list[bytes]) -> list:
-    """Node, set size, signature and compressed text; a text without words has no node."""
-    sets, packer = shingle_sets(texts), zstandard.ZstdCompressor(level=3)
+def _describe(texts: list[bytes], length: int) -> list:
+    """Node, set size and signature; a text without words has no node."""
+    sets = shingle_sets(texts, length)
     nodes = [int((np.bitwise_xor.reduce(mix(s)) + np.uint64(len(s))).astype(np.int64)) if len(s) else None for s in sets]
     signatures = [signature(s).view(np.int64) for s in sets if len(s)]
     offsets = np.concatenate([[0], np.cumsum([COORDINATES * bool(len(s)) for s in sets])]).astype(np.int32)
     values = np.concatenate(signatures) if signatures else np.zeros(0, np.int64)
-    return [nodes, [len(s) for s in sets], pa.ListArray.from_arrays(offsets, values), [packer.compress(t) for t in texts]]
+    return [nodes, [len(s) for s in sets], pa.ListArray.from_arrays(offsets, values)]
 
 
-def _similar(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
+def _with_bodies(texts: list[bytes], length: int) -> list:
+    """As ``_describe``, and the compressed text."""
+    packer = zstandard.ZstdCompressor(level=3)
+    return [*_describe(texts, length), [packer.compress(t) for t in texts]]
+
+
+def _similar(pairs: DataFrame, bodies: DataFrame, length: int) -> DataFrame:
     """The pairs (``a``, ``b``) of nodes that have enough equal coordinates and are similar on their full sets."""
     pairs = materialize(pairs, "pairs")
     ends = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct()
@@ -89,7 +97,7 @@ def _similar(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
                 part = batch.slice(at, 256)
                 sides = [part.column(s).to_pylist() for s in ("a", "b")]
                 bodies_ = dict(zip(sides[0] + sides[1], part.column("body_a").to_pylist() + part.column("body_b").to_pylist()))
-                sets = {n: shingle_sets([unpacker.decompress(b)])[0] for n, b in bodies_.items()}
+                sets = {n: shingle_sets([unpacker.decompress(b)], length)[0] for n, b in bodies_.items()}
                 alike = []
                 for x, y in zip(*sides):
                     common = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
@@ -126,7 +134,7 @@ def _near_size(n: str, m: str):
     return 100 * F.least(n, m) >= LEAST_PERCENT * F.greatest(n, m)
 
 
-def _rarest_shared(texts: DataFrame) -> DataFrame:
+def _rarest_shared(texts: DataFrame, length: int) -> DataFrame:
     """Each row of ``texts`` (compressed) as ``doc``, with ``unshared`` (how many shingles no other text has) and ``prefix``.
 
     The prefix holds the rarest of the other shingles. What only one set has comes first in the order and is skipped; a
@@ -139,7 +147,7 @@ def _rarest_shared(texts: DataFrame) -> DataFrame:
         unpacker, sizes = zstandard.ZstdDecompressor(), [zstandard.frame_content_size(t) for t in texts]
         sets = []
         for start, end in groups_of(sizes, SET_BYTES):
-            sets += shingle_sets([unpacker.decompress(t) for t in texts[start:end]])
+            sets += shingle_sets([unpacker.decompress(t) for t in texts[start:end]], length)
         return sets, *np.unique(np.concatenate(sets) & COUNTED_BITS, return_inverse=True, return_counts=True)
 
     def counts(texts: list[bytes], _) -> Iterator[tuple]:
@@ -178,7 +186,7 @@ def _rarest_shared(texts: DataFrame) -> DataFrame:
     return answer(blocks, answers, choose, "unshared long, prefix array<bigint>")
 
 
-def _prefix_pairs(mixed: DataFrame, bodies: DataFrame) -> DataFrame:
+def _prefix_pairs(mixed: DataFrame, bodies: DataFrame, length: int) -> DataFrame:
     """Every pair of nodes in different groups that may be similar, one of them outside its posting list's largest group.
 
     A prefix-filtered join of the full sets, rarest shingles first. Similar sets of ``n`` and ``m`` shingles share 4/9 of ``n + m`` or more,
@@ -187,7 +195,7 @@ def _prefix_pairs(mixed: DataFrame, bodies: DataFrame) -> DataFrame:
     members = mixed.groupBy("node").agg(F.first("n").alias("n"), F.first("component").alias("component"), F.max(F.col("component") != F.col("largest")).alias("outside"))
     members = members.withColumnRenamed("node", "member")
     texts = bodies.join(members, F.col("node") == F.col("member")).select("node", "n", "component", "outside", F.col("body").alias("text"))
-    postings = _rarest_shared(texts).select("doc.*", "unshared", F.posexplode("prefix").alias("at", "token"))
+    postings = _rarest_shared(texts, length).select("doc.*", "unshared", F.posexplode("prefix").alias("at", "token"))
     postings = materialize(postings.withColumn("left", F.col("n") - F.col("unshared") - F.col("at")).drop("unshared", "at"), "prefixes")
 
     smaller = postings.where("9 * left >= 8 * n").select(*[F.col(c).alias(f"{c}_s") for c in postings.columns])
@@ -199,18 +207,20 @@ def _prefix_pairs(mixed: DataFrame, bodies: DataFrame) -> DataFrame:
     return pairs.select(*_pair("node", "node_s")).distinct()
 
 
-def _links(nodes: DataFrame, described: DataFrame) -> DataFrame:
-    """Links that connect every two similar nodes, directly or through others."""
+def _links(nodes: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """Links that connect every two similar nodes, directly or through others. ``texts`` has ``id`` and ``text``."""
     postings = materialize(_postings(nodes), "postings")
     involved = materialize(rows_with(nodes.select("node", "holder"), postings.select("node").distinct(), "node")
                            .withColumnsRenamed({"node": "node_i"}), "involved")
-    # The holder's id spreads the copies of a text over tasks.
+    # One holder's text stands for all copies. Its id may be repeated with other texts, so the node is checked again.
+    held = rows_with(texts, involved.select(F.col("holder").alias("id_i")).distinct(), same(F.col("id"), F.col("id_i")))
+    described = map_texts(held, F.col("text"), partial(_with_bodies, length=length), "node long, n long, signature array<long>, body binary")
     bodies = rows_with(described, involved, (F.col("node") == F.col("node_i")) & same(F.col("id"), F.col("holder")))
     bodies = materialize(bodies.groupBy("node").agg(F.first(F.struct("signature", "body")).alias("of")).select("node", "of.*"), "bodies")
 
     central = postings.groupBy("value").agg(F.max(F.struct("weight", "node", "n")).alias("centre"))
     pairs = join_split(postings, central, "value").where((F.col("node") != F.col("centre.node")) & _near_size("n", "centre.n"))
-    links = materialize(_similar(pairs.select(*_pair("node", "centre.node")).distinct(), bodies), "links")
+    links = materialize(_similar(pairs.select(*_pair("node", "centre.node")).distinct(), bodies, length), "links")
     mixed = _mixed(postings, links)
     for turn in range(DRAWS):
         if mixed.isEmpty():
@@ -218,47 +228,34 @@ def _links(nodes: DataFrame, described: DataFrame) -> DataFrame:
         drawn = mixed.where("component = largest").groupBy("value").agg(
             F.max(F.struct(F.xxhash64("node", "value", F.lit(turn)), "node", "n")).alias("other"))
         pairs = join_split(mixed.where("component <> largest"), drawn, "value").where(_near_size("n", "other.n"))
-        links = materialize(links.unionAll(_similar(pairs.select(*_pair("node", "other.node")).distinct(), bodies)), "links")
+        links = materialize(links.unionAll(_similar(pairs.select(*_pair("node", "other.node")).distinct(), bodies, length)), "links")
         mixed = _mixed(postings, links)
 
-    return links.unionAll(_similar(_prefix_pairs(mixed, bodies), bodies))
+    return links.unionAll(_similar(_prefix_pairs(mixed, bodies, length), bodies, length))
 
 
-def find_near_duplicates(docs: DataFrame, keep_text: bool = True) -> DataFrame:
+def find_near_duplicates(docs: DataFrame, keep_text: bool = True, shingle_words: int = 2) -> DataFrame:
     """``docs`` with ``n_shingles``, ``component_id`` (least ``doc_id`` linked to it, directly or not) and ``kept`` (it is that one).
 
     Texts without words, null ones too, have no shingles and stand alone. Repeated rows are copies of one another and share
     the verdict on their id. Null ids count only where a group has no other. Columns of ``docs`` named
-    like an added column are replaced; without ``keep_text`` the text is left out.
+    like an added column are replaced; without ``keep_text`` the text is left out. ``docs`` is read twice.
     """
-    others = docs.select(*[f"`{c}`" for c in docs.columns if c != "text"])
-    rows = docs.select(packed(others).alias("doc"), F.col("doc_id").alias("id"), "text")
-    described = materialize(map_texts(rows, F.col("text"), _describe, "node long, n long, signature array<long>, body binary"), "signatures")
+    kept = docs if keep_text else docs.select(*[f"`{c}`" for c in docs.columns if c != "text"])
+    rows = docs.select(packed(kept).alias("doc"), F.col("doc_id").alias("id"), "text")
+    described = materialize(map_texts(rows, F.col("text"), partial(_describe, length=shingle_words), "node long, n long, signature array<long>"), "signatures")
     nodes = materialize(described.where("node IS NOT NULL").groupBy("node").agg(
         F.min("id").alias("holder"), F.first("n").alias("n"), F.count("*").alias("copies"), F.first("signature").alias("signature")), "nodes")
 
-    groups = materialize(connected_components(_links(nodes, described)), "groups")
+    links = _links(nodes, docs.select(F.col("doc_id").alias("id"), "text"), shingle_words)
+    groups = materialize(connected_components(links), "groups")
     named = nodes.select("node", "holder", "copies").join(groups, "node", "left").where("copies > 1 OR component IS NOT NULL")
     named = named.select("node", "holder", F.coalesce("component", "node").alias("component"))
     least = named.groupBy("component").agg(F.min("holder").alias("component_id"))
     out = join_split(described.drop("signature"), join_split(named, least, "component").select("node", "component_id"), "node", "left")
     out = out.withColumn("component_id", F.coalesce("component_id", "id")).withColumnRenamed("n", "n_shingles")
     out = out.withColumn("kept", same(F.col("id"), F.col("component_id")))
-    if not keep_text:
-        return out.select(*unpacked(out, "doc", "n_shingles", "component_id", "kept"))
-    return _with_text(out.select(*unpacked(out, "doc", "n_shingles", "component_id", "kept"), F.col("body").alias("text")))
-
-
-def _with_text(rows: DataFrame) -> DataFrame:
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpacker = zstandard.ZstdDecompressor()
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                texts = pa.array([unpacker.decompress(b) for b in part.column("text").to_pylist()], pa.binary())
-                yield part.set_column(part.schema.get_field_index("text"), "text", texts)
-
-    return rows.mapInArrow(unpack, rows.schema).withColumn("text", F.col("text").cast("string"))
+    return out.select(*unpacked(out, "doc", "n_shingles", "component_id", "kept"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

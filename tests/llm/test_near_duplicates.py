@@ -28,7 +28,7 @@ def test_groups_equal_those_of_all_pairs(documents):
     assert "text" in found.columns and found.columns.count("shard") == 1
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found.collect()} == expected(rows)
     assert {r.doc_id for r in found.where("kept").collect()} == {c for _, _, c in expected(rows)}
-    assert {r.doc_id: r.text for r in found.collect()} == {i: t or "" for i, t in rows}
+    assert {r.doc_id: r.text for r in found.collect()} == dict(rows)
 
 
 def test_no_documents(documents, spark):
