@@ -1,4 +1,6 @@
-from sluice.llm.mixing import apportion, capped_targets, mix_sources
+from pyspark.sql import functions as F
+
+from sluice.llm.mixing import apportion, block_rank, capped_targets, mix_sources
 from sluice.llm.sharding import shard_by_bytes
 
 from tests.llm.words import ODD, text
@@ -39,3 +41,19 @@ def test_taken_words_come_near_the_targets_and_reruns_agree(documents):
     again = mix_sources(documents(*rows).repartition(5), block_words=16).collect()
     assert sorted(map(str, again)) == sorted(map(str, found))
     assert mix_sources(documents((1, "a")).limit(0)).count() == 0
+
+
+def test_whole_documents_fill_the_targets(documents):
+    rows = [*((i, text(i, 20 + i % 300)) for i in range(100, 700)), (7, "x y"), (7, "x y"), (8, None)]
+    found = mix_sources(documents(*rows), block_words=16).collect()
+    for source in ("a", "b", None):
+        mine = [r for r in found if r.source == source]
+        assert abs(sum(r.whole_copies * r.size for r in mine) - mine[0].target) <= 400
+    assert all(0 <= r.whole_copies <= 3 for r in found)
+
+
+def test_block_ranks_of_very_large_sources(spark):
+    blocks, stride, shift = 10**12 + 39, 99999989, 10**12
+    some = [0, 1, 2**20 - 1, 2**20, 10**11, 10**12 + 38]
+    ranks = spark.createDataFrame([(b,) for b in some], "b long").select("b", block_rank(F.col("b"), *[F.lit(v).cast("long") for v in (stride, blocks, shift)]))
+    assert {r[0]: r[1] for r in ranks.collect()} == {b: (b * stride + shift) % blocks for b in some}
