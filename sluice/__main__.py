@@ -5,10 +5,12 @@
     python -m sluice loads.hourly_ingest_and_validate /data/catalogue --output /shared/reports/run-42
     python -m sluice check my_checks.yaml /data/catalogue
     python -m sluice load my_job.yaml /data/catalogue --landing /shared/landing
+    python -m sluice load my_job.yaml jdbc:postgresql://host/films --landing /shared/landing
 
 A job is ``<module>.<function>`` of ``sluice.plans``. ``check`` runs every check
 a YAML job spec or source catalogue configures; ``load`` runs a YAML job spec's
-loads into the landing folder and checks the landed tables. The result is
+loads into the landing folder and checks the landed tables. A database is named by its JDBC address; its user and
+password come from the environment variables SLUICE_DB_USER and SLUICE_DB_PASSWORD. The result is
 shown, or written as Parquet to a new ``--output`` folder. Spark settings come
 from the usual places (``spark-submit`` options, ``spark-defaults.conf``).
 """
@@ -18,6 +20,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import os
 import sys
 
 PLAN_MODULES = ("reports", "table_checks", "models", "loads", "guarded_loads", "repairs", "warehouse")
@@ -40,7 +43,7 @@ def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="python -m sluice", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="<module>.<function> of sluice.plans, or 'list', 'check', 'load'")
     parser.add_argument("base_dir", nargs="?", help="folder holding one Parquet file or folder per table")
-    parser.add_argument("tables", nargs="?", help="for 'check' and 'load': the tables' folder")
+    parser.add_argument("tables", nargs="?", help="for 'check' and 'load': the tables' folder; for 'load' also a JDBC address")
     parser.add_argument("--landing", help="for 'load': the folder of the landing namespace")
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
@@ -62,7 +65,14 @@ def main(argv=None) -> int:
             result = spec_checks_report(spark, args.tables, spec_yaml)
         else:
             from sluice.plans.loads import run_spec
-            audit, result = run_spec(spark, args.tables, spec_yaml, args.landing)
+            source = args.tables
+            if source.startswith("jdbc:"):
+                from sluice.sources.stores import JdbcStore
+                from sluice.spec import JobSpec
+                login = {name: os.environ[variable] for name, variable in (("user", "SLUICE_DB_USER"), ("password", "SLUICE_DB_PASSWORD"))
+                         if variable in os.environ}
+                source = JdbcStore(spark, source, login, schema=JobSpec.from_yaml(spec_yaml)[0].source_schema)
+            audit, result = run_spec(spark, source, spec_yaml, args.landing)
             audit.show(truncate=False)
     elif args.job not in jobs or not args.base_dir:
         parser.error(f"unknown job {args.job!r} or missing base_dir; try 'list'")

@@ -358,8 +358,10 @@ def ordered_page(df: DataFrame, key: str, offset: int, size: int) -> DataFrame:
 
 def backfill_hourly(source: DataFrame, landed: DataFrame, key: str, changed_at: str,
                     first_run: _dt.datetime, last_run: _dt.datetime,
-                    every: _dt.timedelta = _dt.timedelta(hours=1)) -> DataFrame:
-    """The rows a series of scheduled incremental loads appends to ``landed``, in time order.
+                    every: _dt.timedelta = _dt.timedelta(hours=1), run_column: str | None = None) -> DataFrame:
+    """The rows a series of scheduled incremental loads appends to ``landed``.
+
+    With ``run_column``, that column names the run, from 0, that appends each row.
 
     Run ``h`` (``first_run``, ``first_run + every``, ... ``last_run``) sees the
     snapshot of source rows with ``changed_at < h`` and appends the snapshot rows
@@ -405,5 +407,18 @@ def backfill_hourly(source: DataFrame, landed: DataFrame, key: str, changed_at:
     last_open = marks.where(F.col("__mark_before").isNull()).select(F.max("__run")).scalar()
     nulls = (marked.where(F.col(key).isNull() & F.col("__mark_before").isNull())
              .withColumn("__copy", F.explode(F.sequence(F.col("__run"), last_open)))
-             .drop("__copy"))
-    return keyed.unionByName(nulls).drop("__run", "__mark_before")
+             .withColumn("__run", F.col("__copy")).drop("__copy"))
+    appended = keyed.unionByName(nulls).drop("__mark_before")
+    return appended.withColumnRenamed("__run", run_column) if run_column else appended.drop("__run")
+
+
+def append_run_by_run(store, table: str, rows: DataFrame, run_column: str) -> int:
+    """Append the rows of each run to ``table``, in order; returns how many runs had rows.
+
+    ``rows`` come from ``backfill_hourly``, so there are at most as many writes as runs.
+    """
+    staged = stage_rows(rows, store, table)
+    runs = sorted(r[0] for r in staged.select(run_column).distinct().collect())
+    for run in runs:
+        store.append(table, staged.where(F.col(run_column) == run).drop(run_column).coalesce(1))
+    return len(runs)

@@ -34,6 +34,21 @@ def reconcile_join(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
             .select(*[target[c] for c in target.columns]))
 
 
+def reconcile_join_tests(source: DataFrame, target: DataFrame, key: str, model: str) -> DataFrame:
+    """The ``unique`` and ``not_null`` tests of ``reconcile_join``'s ``key``, without making the join's rows.
+
+    A key on ``k`` source rows and ``m`` landed rows is on ``k * m`` rows of the join, so it repeats unless both are
+    1. A NULL key matches nothing, so none is in the join. Columns as in ``models.model_tests``.
+    """
+    def repeats(df: DataFrame, name: str) -> DataFrame:
+        return df.where(F.col(key).isNotNull()).groupBy(key).agg((F.count(F.lit(1)) > 1).alias(name))
+
+    failures = repeats(source, "s").join(repeats(target, "t"), key).agg(F.count_if(F.col("s") | F.col("t")).alias("n"))
+    tests = failures.selectExpr("stack(2, 'unique', n, 'not_null', 0L) AS (test, failures)")
+    return tests.select(F.lit(model).alias("model"), F.lit(key).alias("column_name"), "test", "failures",
+                        F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"))
+
+
 def reconcile_counts(spark: SparkSession, pairs: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """One row per table: ``table_name, source_rows, target_rows``, every row counted.
 

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from sluice.functions.schema import schema_diff
 from sluice.operators import ingest
-from sluice.operators.suite import ingest_and_validate, ingest_tables
+from sluice.operators.range_loads import load_job_in_ranges
+from sluice.operators.suite import ingest_and_validate, ingest_tables, landed_checks, record_report, run_checks
 from sluice.plans.context import landing_store_with, new_landing_store, table
 from sluice.sources.catalogue import read_tables
-from sluice.spec import film_job
+from sluice.sources.stores import CatalogStore, JdbcStore
+from sluice.spec import JobSpec, film_job
 
 # --- reading the landed state -------------------------------------------------------------
 
@@ -230,19 +232,18 @@ def backfill_hourly_film_loads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replay a month of hourly film loads against time snapshots of film.
 
     Runs at every whole hour from 2026-04-01 01:00 to 2026-05-01 00:00; the
-    target starts as raw_film. Returns the target after the last run.
+    target starts as raw_film. What each run lands is worked out for all of them at once; then every run
+    with new rows appends its own, in time order. Returns the target after the last run.
     """
     store = landing_store_with(spark, base_dir, ["raw_film"])
     landed = store.read("raw_film")
     appended = ingest.backfill_hourly(table(spark, base_dir, "film"), landed, "film_id", "last_update",
-                                      BACKFILL_FIRST_RUN, BACKFILL_LAST_RUN)
-    staged = ingest.stage_rows(appended, store, "raw_film")
-    store.append("raw_film", staged)
+                                      BACKFILL_FIRST_RUN, BACKFILL_LAST_RUN, run_column="run")
+    ingest.append_run_by_run(store, "raw_film", appended, "run")
     return store.read("raw_film")
 
 
 def _hourly_report_sql() -> str:
-    from sluice.operators.suite import landed_checks
     from sluice.plans.reports import report_sql
     job = film_job()
     landed = {
@@ -259,19 +260,25 @@ def _hourly_report_sql() -> str:
 HOURLY_JOB_REPORT_SQL = _hourly_report_sql()
 
 
-def run_spec(spark: SparkSession, source_dir: str, spec_yaml: str, landing_dir: str,
+def run_spec(spark: SparkSession, source: str | JdbcStore, spec_yaml: str, landing_dir: str,
              record: bool = True):
     """Run the first job of a YAML job spec: load its tables, then check the landed copies.
 
+    ``source`` is a folder of Parquet tables, or a database: its new rows are then read in ranges of each table's
+    key, and the audit has one row a range. Its ``source_schema`` in the spec is left to the store.
+
     The landing namespace is the spec's ``target_schema``, stored at
     ``landing_dir``. Returns ``(audit, report)``; with ``record`` the report is
     also appended to the namespace's results table.
     """
-    from sluice.sources.stores import CatalogStore
-    from sluice.spec import JobSpec
     job = JobSpec.from_yaml(spec_yaml)[0]
     store = CatalogStore(spark, job.target_schema, location=landing_dir)
-    sources = read_tables(spark, source_dir, [s.name for s in job.tables])
+    log = ingest.LoadLog(store)
     related_names = sorted({r for s in job.tables for r in s.related_tables})
-    related = read_tables(spark, source_dir, related_names)
-    return ingest_and_validate(spark, sources, store, job, related, ingest.LoadLog(store), record=record)
+    if not isinstance(source, str):
+        audit = load_job_in_ranges(source, store, job, log)
+        landed = {job.landing_name(s.name): store.read(job.landing_name(s.name)) for s in job.tables}
+        report = run_checks(landed, landed_checks(job), {name: source.read(name) for name in related_names})
+        return audit, record_report(store, report) if record else report
+    sources = read_tables(spark, source, [s.name for s in job.tables])
+    return ingest_and_validate(spark, sources, store, job, read_tables(spark, source, related_names), log, record=record)

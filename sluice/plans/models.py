@@ -109,12 +109,13 @@ LATERAL VIEW explode(sequence(1, CAST(s.source_rows AS INT))) copies AS copy
 def build_target_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish ``target_data_quality``, source actors joined to landed actors, and test it.
 
-    The view is the reconciliation join (one landed row per matching pair);
-    returns the results of its ``unique`` and ``not_null`` tests on actor_id.
+    The view is the reconciliation join (one landed row per matching pair). Returns the results of its ``unique`` and
+    ``not_null`` tests on actor_id, taken from counts per id: no pair is written out for them.
     """
     register_views(spark, base_dir, ["actor", "raw_actor"], prefix=SOURCE_VIEW_PREFIX)
-    view = models.publish_view(spark, "target_data_quality", TARGET_MODEL_VIEW)
-    return models.model_tests(view, "target_data_quality", ["actor_id"])
+    models.publish_view(spark, "target_data_quality", TARGET_MODEL_VIEW)
+    return reconcile.reconcile_join_tests(table(spark, base_dir, "actor"), table(spark, base_dir, "raw_actor"), "actor_id",
+                                          "target_data_quality")
 
 
 TARGET_MODEL_TESTS_SQL = f"""

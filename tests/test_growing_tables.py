@@ -103,3 +103,26 @@ def test_daily_anomalies_equal_plain_arithmetic(spark):
     expected.append(("quiet", (day0 + dt.timedelta(days=14)).date(), 2, 1.0))
     found = volume_anomalies(daily_counts(tables, "changed")).collect()
     assert sorted(map(tuple, found)) == expected and len(expected) > 2
+
+
+def test_a_job_spec_loads_from_a_database_and_checks_what_landed(spark, scratch):
+    from sluice.plans.loads import run_spec
+    from sluice.session import unique_name
+
+    class Films(StandInDatabase):
+        def read(self, name):
+            return self.rows
+
+    spec = f"""
+    films:
+        target_schema: {unique_name("from_database")}
+        table_name:
+            t:
+                unique_key_id: [id]
+                cross_chk_table: [t]
+                check_type: [uniqueness, integrity]
+    """
+    for source, loaded in ((Films(spark, [1, 2, 2]), 3), (Films(spark, [1, 2, 2, 30]), 1)):
+        audit, report = run_spec(spark, source, spec, scratch)
+        assert sum(r.rows_loaded for r in audit.collect()) == loaded
+        assert {r.check_name: r.observed for r in report.where("severity = 'error'").collect()} == {"uniqueness": 1, "integrity": 0}
