@@ -9,8 +9,7 @@ Documents are posted under their coordinate values. Documents with enough collis
 already meet among the rarest values of each, so values that only one document has are
 skipped, and of the rest each document is posted under a prefix, rarest first. Members
 of a posting list are compared with its most central document. Those that this leaves outside the list's
-largest group are compared with one of its documents, drawn anew for each value, and what
-then still stands outside meets the rest through a prefix-filtered join of the full sets, which finds
+largest group meet the rest through a prefix-filtered join of the full sets, which finds
 every similar pair. Pairs with enough equal coordinates are confirmed on the full sets.
 
 Documents with equal sets are one node from the start. With 64-bit set hashes, a wrong merge
@@ -37,8 +36,6 @@ COORDINATES = 32
 #: A pair at a similarity of 0.8 has fewer equal coordinates than this with a chance below 1 in a million.
 MATCHES = 8
 LEAST_PERCENT = 80
-#: Rounds in which stragglers of a posting list meet drawn members of its largest group.
-DRAWS = 1
 #: Compressed text in a block that counts its shingles, and the plain text turned into sets at once.
 COUNT_BYTES, SET_BYTES = 2 << 20, 1 << 20
 #: Shingles are counted by these bits of their hashes. Two that agree there only seem more common, which costs time, not pairs.
@@ -222,15 +219,8 @@ def _links(nodes: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     pairs = join_split(postings, central, "value").where((F.col("node") != F.col("centre.node")) & _near_size("n", "centre.n"))
     links = materialize(_similar(pairs.select(*_pair("node", "centre.node")).distinct(), bodies, length), "links")
     mixed = _mixed(postings, links)
-    for turn in range(DRAWS):
-        if mixed.isEmpty():
-            return links
-        drawn = mixed.where("component = largest").groupBy("value").agg(
-            F.max(F.struct(F.xxhash64("node", "value", F.lit(turn)), "node", "n")).alias("other"))
-        pairs = join_split(mixed.where("component <> largest"), drawn, "value").where(_near_size("n", "other.n"))
-        links = materialize(links.unionAll(_similar(pairs.select(*_pair("node", "other.node")).distinct(), bodies, length)), "links")
-        mixed = _mixed(postings, links)
-
+    if mixed.isEmpty():
+        return links
     return links.unionAll(_similar(_prefix_pairs(mixed, bodies, length), bodies, length))
 
 
