@@ -115,9 +115,9 @@ def _postings(nodes: DataFrame) -> DataFrame:
     return per_node
 
 
-def _mixed(postings: DataFrame, links: DataFrame) -> DataFrame:
+def _mixed(postings: DataFrame, groups: DataFrame) -> DataFrame:
     """The postings of values whose documents are in several groups, with their ``component`` and the list's ``largest``."""
-    grouped = materialize(postings.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node")), "postings")
+    grouped = materialize(postings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "postings")
     largest = (grouped.groupBy("value", "component").agg(F.count("*").alias("members")).groupBy("value")
                .agg(F.max(F.struct("members", "component")).getField("component").alias("largest"), F.count("*").alias("components")).where("components > 1"))
     return materialize(join_split(grouped, largest, "value"), "mixed-postings")
@@ -218,7 +218,8 @@ def _links(nodes: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     central = postings.groupBy("value").agg(F.max(F.struct("weight", "node", "n")).alias("centre"))
     pairs = join_split(postings, central, "value").where((F.col("node") != F.col("centre.node")) & _near_size("n", "centre.n"))
     links = materialize(_similar(pairs.select(*_pair("node", "centre.node")).distinct(), bodies, length), "links")
-    mixed = _mixed(postings, links)
+    groups = connected_components(links)
+    mixed, links = _mixed(postings, groups), groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
     if mixed.isEmpty():
         return links
     return links.unionAll(_similar(_prefix_pairs(mixed, bodies, length), bodies, length))
