@@ -2,15 +2,15 @@
 
 Fixed rules catch very short and very repetitive texts. Everything else is judged against
 the documents of the same language and source: mergeable quantile sketches (KLL) of
-each measure give its quartiles, and a document far outside them is dropped. Sketches
-of small groups are merged into their language's, and those of rare languages into one
-for the whole corpus, so a threshold always rests on enough documents.
+each measure give its quartiles, and a document far outside them is dropped. Quartiles of
+a group are averaged with its language's, and those with the whole corpus's, weighted by documents:
+the fewer a group has, the more it is judged like its language, without a size at which that changes.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.common import map_texts, materialize, packed, read_table, same, unpacked
@@ -62,20 +62,32 @@ def text_counts(texts: list[bytes]) -> list[np.ndarray]:
     return list(out)
 
 
-def _fences(sketches: DataFrame, reach: float) -> list:
-    """Lowest and highest value in line, per measure."""
+def _quartiles() -> Column:
+    return F.struct(*[F.kll_sketch_get_quantile_double(f"{name}_sketch", F.lit(q)).alias(f"{name}_{side}")
+                      for name in MEASURES for side, q in (("low", 0.25), ("high", 0.75))])
+
+
+def _fences(reach: float, prior: int) -> list[Column]:
+    """Lowest and highest value in line, per measure, from the quartiles of the source (``_s``), language (``_l``) and corpus (``_o``)."""
+    def averaged(quartile: str) -> Column:
+        value = F.col(f"quartiles_o.{quartile}")
+        for level in ("l", "s"):
+            value = (F.col(f"documents_{level}") * F.col(f"quartiles_{level}.{quartile}") + prior * value) / (F.col(f"documents_{level}") + prior)
+        return value
+
     columns = []
     for name, (_, least, both) in MEASURES.items():
-        low, high = (F.kll_sketch_get_quantile_double(f"{name}_sketch", F.lit(q)) for q in (0.25, 0.75))
+        low, high = averaged(f"{name}_low"), averaged(f"{name}_high")
         width = F.greatest(high - low, F.lit(least)) * reach
         columns += [(low - width if both else F.lit(float("-inf"))).alias(f"{name}_low"), (high + width).alias(f"{name}_high")]
     return columns
 
 
-def adaptive_rules(counted: DataFrame, reach: float = 4.0, least_documents: int = 200, min_words: int = 20,
+def adaptive_rules(counted: DataFrame, reach: float = 4.0, prior_documents: int = 200, min_words: int = 20,
                    max_repeat_percent: int = 30) -> DataFrame:
     """``counted`` (documents with their counts, ``lang`` and ``source``) with ``base_failed`` and ``kept``.
 
+    A language's quartiles count as ``prior_documents`` more documents of each of its sources, and the corpus's of each language.
     Quartiles leave out documents that fail the fixed rules. Null languages and sources are groups of their own.
     A corpus without any passing document keeps none.
     """
@@ -88,24 +100,21 @@ def adaptive_rules(counted: DataFrame, reach: float = 4.0, least_documents: int
     documents = F.sum("documents").alias("documents")
     by_lang = by_source.groupBy("lang").agg(documents, *merge)
     overall = by_source.agg(documents, *merge).where(F.col("documents") > 0)
-    enough = F.col("documents") >= least_documents
 
     def named(df, suffix, *keys):
-        return df.select(*[F.col(k).alias(f"{k}_{suffix}") for k in keys], F.struct(*_fences(df, reach)).alias(f"fences_{suffix}"))
+        return df.select(*[F.col(k).alias(f"{k}_{suffix}") for k in keys], F.col("documents").alias(f"documents_{suffix}"),
+                         _quartiles().alias(f"quartiles_{suffix}"))
 
-    source, lang, every = (named(by_source.where(enough), "s", "lang", "source"), named(by_lang.where(enough), "l", "lang"),
-                           named(overall, "o"))
+    source, lang, every = named(by_source, "s", "lang", "source"), named(by_lang, "l", "lang"), named(overall, "o")
     # One row per language and source, and one for the corpus, so the counted documents are joined to small tables.
-    groups = by_source.select("lang", "source").withColumnsRenamed({"lang": "lang_g", "source": "source_g"})
-    groups = (groups.join(source, same(F.col("lang_g"), F.col("lang_s")) & same(F.col("source_g"), F.col("source_s")), "left")
-              .join(lang, same(F.col("lang_g"), F.col("lang_l")), "left").join(F.broadcast(every), how="left")
-              .select("lang_g", "source_g", F.coalesce("fences_s", "fences_l", "fences_o").alias("fences")))
-    judged = counted.join(groups, same(F.col("lang"), F.col("lang_g")) & same(F.col("source"), F.col("source_g")), "left")
+    groups = (source.join(lang, same(F.col("lang_s"), F.col("lang_l")), "left").join(F.broadcast(every), how="left")
+              .select("lang_s", "source_s", F.struct(*_fences(reach, prior_documents)).alias("fences")))
+    judged = counted.join(groups, same(F.col("lang"), F.col("lang_s")) & same(F.col("source"), F.col("source_s")), "left")
     in_line = F.lit(True)
     for m in MEASURES:
         in_line &= F.col(m).between(F.col(f"fences.{m}_low"), F.col(f"fences.{m}_high"))
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(in_line, F.lit(False))).drop(
-        "lang_g", "source_g", "fences", *MEASURES)
+        "lang_s", "source_s", "fences", *MEASURES)
 
 
 def filter_by_rules(docs: DataFrame, keep_text: bool = True, **settings) -> DataFrame:

@@ -86,7 +86,7 @@ def test_no_two_contexts_of_a_large_vocabulary_share_a_count():
 def test_quality_rules(documents):
     good = [(100 + i, text(i, 120)) for i in range(30)]
     junk = [(200, text(1, 40).replace(" ", " ### ")), (201, text(2, 40).replace(" ", " | "))]
-    found = {r.doc_id: r for r in filter_by_rules(documents(*ROWS, *good, *junk), least_documents=20).collect()}
+    found = {r.doc_id: r for r in filter_by_rules(documents(*ROWS, *good, *junk), prior_documents=20).collect()}
     assert all(found[i].kept for i, _ in good) and not any(found[i].kept for i, _ in junk)
     assert found[ROWS[-2][0]].n_repeat_words == 90 and found[ROWS[-2][0]].base_failed
     last = found[ROWS[-1][0]]
