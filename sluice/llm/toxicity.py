@@ -16,7 +16,7 @@ from functools import cached_property
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.common import map_texts, packed, read_table, unpacked
@@ -122,14 +122,21 @@ def fit_toxicity(texts: list[bytes], labels: np.ndarray, common_words: int = 300
     return ToxicityModel(model.toxic, model.ordinary, fit_logistic(features, labels))
 
 
+def excerpts(text: Column, most: int, pieces: int = 20) -> Column:
+    """The bytes of ``text``, or of a longer one than ``most`` as many, in pieces from places spread evenly over it."""
+    data, size = text.cast("binary"), F.octet_length(text)
+    parts = [F.substring(data, F.floor(size * (i / pieces)).cast("int") + 1, F.lit(most // pieces)) for i in range(pieces)]
+    return F.when(size <= most, data).otherwise(F.concat(*[p for part in parts for p in (part, F.lit(b" "))]))
+
+
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = 5000, max_bytes: int = 20_000) -> ToxicityModel:
     """Fit on at most ``max_rows`` labelled documents outside the held-out fold, on the driver.
 
-    Longer documents than ``max_bytes`` are left out of the training (never of the scoring), so the sample stays below
-    their product. Without labelled rows every score is one half.
+    Of documents longer than ``max_bytes``, so much is learned from, in pieces of the whole text (scoring reads all of it), so
+    the sample stays at about their product. Without labelled rows every score is one half.
     """
-    sample = training_sample(docs.where(F.octet_length("text") <= max_bytes), labels, "toxic", max_rows)
-    rows = sorted((bytes(r["text"]), r["label"]) for r in sample.select(F.col("text").cast("binary").alias("text"), "label").collect())
+    sample = training_sample(docs.where("text IS NOT NULL"), labels, "toxic", max_rows)
+    rows = sorted((bytes(r["text"]), r["label"]) for r in sample.select(excerpts(F.col("text"), max_bytes).alias("text"), "label").collect())
     return fit_toxicity([t for t, _ in rows], np.array([y for _, y in rows], int))
 
 

@@ -51,6 +51,16 @@ def test_insults_that_begin_alike_are_all_learned():
     assert all(b" " + i in model.toxic and b" " + i not in model.ordinary for i in insults)
 
 
+def test_long_documents_are_learned_from(documents, spark):
+    rows = []
+    for i in range(300):
+        words = text(i, 2000).split()
+        rows.append((i, " ".join(w + " blorgface" * (i % 4 == 1 and k % 40 == 0) for k, w in enumerate(words))))
+    labels = spark.createDataFrame([(i, int(i % 4 == 1)) for i, _ in rows], "doc_id long, toxic int")
+    model = train_toxicity_model(documents(*rows), labels, max_bytes=4000)
+    assert min(len(t) for _, t in rows) > 4000 and b" blorgface" in model.toxic and b" blorgface" not in model.ordinary
+
+
 def test_without_labels_scores_are_undecided(documents, spark):
     docs = documents((1, "a b c"), (2, None))
     assert {r.score for r in score_quality(docs, train_quality_model(docs, spark.createDataFrame([], "doc_id long, quality int"))).collect()} == {0.5}
