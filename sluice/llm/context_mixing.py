@@ -1,9 +1,10 @@
-"""A bitwise context-mixing model of words.
+"""A bitwise context-mixing model of texts, whose mixing weights learn while a text is read.
 
-A word is coded bit by bit, with a space as its last byte. Several predictors each know how often a
-bit was 1 in one context: the bits so far of the byte, with the one to four bytes before it or with the
-whole word so far. The predictions, as log-odds, are added with weights; a gate, the bit's
-place in its byte and the byte's in its word, picks the set of weights. Logistic regression fits them.
+A text is its words, each followed by a space; one more space ends it. It is read bit by bit. Several
+predictors each know how often a bit was 1 in one context: the bits so far of the byte, with the two to
+five bytes before it, which reach into the words before, or with the whole word so far. The
+predictions, as log-odds, are added with weights; a gate, the bit's place in its byte and how many of the contexts are
+known, picks the set of weights. After each bit, its set moves towards the predictors that were right.
 
 A context and the byte that follows are one 64-bit key, with the byte in its last 8 bits. Keys that
 agree in all but their last bits thus share the first bits of that byte, so sorted keys with
@@ -12,49 +13,82 @@ counts hold the counts of all bits. No two contexts share a count, however many
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 
-from sluice.llm.tokens import mix, powers
+from sluice.llm.tokens import groups_of, mix, powers
 
-ORDERS = (0, 1, 2, 3, 4, None)  # bytes before the coded one; None: the word so far
-PLACES = 4
-#: Shape of what a fit of the weights returns: by place and bit, a matrix and a vector.
-TERMS = (PLACES, 8, len(ORDERS), len(ORDERS) + 1)
+ORDERS = (2, 3, 5, None)  # bytes before the coded one; None: the word so far
 PRIOR = 0.4
-FIRST_WEIGHT = 0.3
-STEP = 1 << 16
+#: By context, the weights that reading begins with, and how fast they learn; chosen on training texts scored without their own counts.
+FIRST_WEIGHTS = (0.2, 0.35, 0.6, 0.25)
+RATE = 0.01
+#: Longer texts are read in pieces of this many bytes, side by side, each with the first weights.
+PIECE = 1 << 12
+#: Bytes read at once, and those whose keys are made at once, which a processor's cache holds.
+RUN = 2 << 20
+_CACHED = 1 << 17
+_BEFORE = b" " * 5
 _SALTS = mix(powers(0xD1342543DE82EF95, len(ORDERS)))
+_BASE = 0x9E3779B97F4A7C15
+_POWERS, _INVERSES = powers(_BASE, 2 * _CACHED), powers(pow(_BASE, -1, 1 << 64), 2 * _CACHED)
 
+#: Fewer occurrences than this are told apart exactly, as pairs; of more, only the log-odds are kept, in steps of ``_FINE``.
+_EXACT = 12
+_PAIRS = np.array([(same, total - same) for total in range(_EXACT) for same in range(total + 1)])
+_FINE = 0.14
+_MIDDLE = len(_PAIRS) + (256 - len(_PAIRS)) // 2
 
-def _coded(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every byte of the words: its keys (by context), its place in the word, and its word."""
-    data = np.frombuffer(b" ".join(words) + b" ", np.uint8)
-    lengths = np.array([len(w) + 1 for w in words])
-    owner = np.repeat(np.arange(len(words)), lengths)
-    begin = np.repeat(np.cumsum(lengths) - lengths, lengths)
-    place = np.arange(len(data)) - begin
-    context = np.zeros((len(ORDERS), len(data)), np.uint64)
-    for k, order in enumerate(ORDERS):
-        if order is None:
-            sums = np.concatenate([[np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(0x9E3779B97F4A7C15, len(data)))])
-            inverse = powers(pow(0x9E3779B97F4A7C15, -1, 1 << 64), len(data))
-            context[k] = (sums[:-1] - sums[begin]) * inverse[begin]
-        else:
-            for back in range(1, order + 1):
-                before = np.where(place >= back, data[np.maximum(np.arange(len(data)) - back, 0)], 32)
-                context[k] = context[k] * np.uint64(257) + before.astype(np.uint64) + np.uint64(1)
-    keys = mix(context + _SALTS[:, None]) & np.uint64(0xFFFFFFFFFFFFFF00) | data
-    return keys, np.minimum(place, PLACES - 1), owner
+
+def _log_odds(same: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.log((same + PRIOR) / (other + PRIOR))
+
+
+#: The log-odds that each code of ``bit_codes`` stands for.
+_EVIDENCE = np.concatenate([_log_odds(*_PAIRS.T), (np.arange(len(_PAIRS), 256) - _MIDDLE) * _FINE]).astype(np.float32)
 
 
-def _runs(words: list[bytes]):
-    """Runs of words of about ``STEP`` bytes."""
-    ends = np.cumsum([len(w) + 1 for w in words])
-    start = 0
-    while start < len(words):
-        end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + STEP)))
-        yield start, min(end, len(words))
-        start = end
+def _pieces(texts: list[bytes]) -> Iterator[tuple[int, bytes]]:
+    for i, text in enumerate(texts):
+        padded = _BEFORE + text + b" "
+        for at in range(0, len(text) + 1, PIECE):
+            yield i, padded[at:at + len(_BEFORE) + PIECE]
+
+
+def _runs(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Bytes of about ``RUN`` at a time; where the coded bytes of each piece start, how many they are, and the piece's text."""
+    pieces = list(_pieces(texts))
+    for first, last in groups_of([len(p) for _, p in pieces], RUN):
+        lengths = np.array([len(p) for _, p in pieces[first:last]])
+        yield (np.frombuffer(b"".join(p for _, p in pieces[first:last]), np.uint8), np.cumsum(lengths) - lengths + len(_BEFORE),
+               lengths - len(_BEFORE), np.array([i for i, _ in pieces[first:last]]))
+
+
+def _keys(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The keys of all bytes, a row a context."""
+    out = np.empty((len(ORDERS), len(data)), np.uint64)
+    for first, last in groups_of(lengths.tolist(), _CACHED):
+        run = slice(starts[first] - len(_BEFORE), starts[last - 1] + lengths[last - 1])
+        out[:, run] = _run_keys(data[run], starts[first:last] - starts[first])
+    return out
+
+
+def _run_keys(data: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    wide, before, known = data.astype(np.uint64), np.zeros(len(data), np.uint64), 0
+    contexts = np.empty((len(ORDERS), len(data)), np.uint64)
+    for context, order in zip(contexts, ORDERS):
+        if order is None:
+            first = np.concatenate([[True], data[:-1] == 32])
+            first[begins] = True
+            begin = np.maximum.accumulate(np.where(first, np.arange(len(data)), 0))
+            sums = np.concatenate([[np.uint64(0)], np.cumsum((wide + np.uint64(1)) * _POWERS[:len(data)])])
+            context[:] = (sums[:-1] - sums[begin]) * _INVERSES[begin]
+        else:
+            for back in range(known + 1, order + 1):
+                before[back:] |= wide[:-back] << np.uint64(8 * back - 8)
+            context[:], known = before, order
+    return mix(contexts + _SALTS[:, None]) & np.uint64(0xFFFFFFFFFFFFFF00) | data
 
 
 def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,75 +99,104 @@ def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     return distinct, total, index
 
 
-def path_counts(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """By row, for sorted distinct ``keys``: how often each of the byte's 8 bits was the other one, and the byte's count."""
-    out = np.zeros((9, len(keys)), np.int64)
-    out[8] = inner = counts
-    for bit in range(7, -1, -1):
-        node = keys >> np.uint64(8 - bit)
-        starts = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]])) if len(keys) else np.zeros(0, np.int64)
-        outer = np.repeat(np.add.reduceat(counts, starts), np.diff(np.append(starts, len(keys)))) if len(keys) else counts
-        out[bit], inner = outer - inner, outer
-    return out
+def _coded(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which bytes are no mere context."""
+    coded = np.ones(len(data), bool)
+    for back in range(1, len(_BEFORE) + 1):
+        coded[starts - back] = False
+    return coded
+
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, sorted, and how often each occurs."""
+    keys = np.sort(keys, axis=None)
+    first = np.flatnonzero(np.concatenate([np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1]]))
+    return keys[first], np.diff(np.append(first, len(keys)))
 
-def support(paths: np.ndarray, own: int = 0) -> np.ndarray:
-    """By key and bit, the log-odds of the byte's bit over the other one, after taking ``own`` occurrences out."""
-    other = paths[:8]
-    same = np.maximum(paths[8] + np.concatenate([np.cumsum(other[:0:-1], axis=0)[::-1], np.zeros_like(other[:1])]) - own, 0)
-    return np.log((same + PRIOR) / (other + PRIOR)).T.astype(np.float32)
+
+def distinct_keys(texts: list[bytes]) -> np.ndarray:
+    """The ``keys`` of ``Spelling``, without counts."""
+    found = [_distinct(_keys(data, starts, lengths)[:, _coded(data, starts)])[0] for data, starts, lengths, _ in _runs(texts)]
+    return _distinct(np.concatenate([np.zeros(0, np.uint64), *found]))[0]
 
 
 class Spelling:
-    """Some words as keys: the distinct ``keys``, sorted, and ``counts``, how often the words marked ``known`` have them."""
-
-    def __init__(self, words: list[bytes], known: np.ndarray):
-        self.known, self.runs, found = known, [], []
-        for start, end in _runs(words):
-            keys, place, owner = _coded(words[start:end])
-            weight = np.broadcast_to(known[start:end][owner].astype(np.int64), keys.shape).ravel()
-            distinct, counts, index = sum_by_key(keys.ravel(), weight)
-            found.append((distinct, counts))
-            self.runs.append((start, end, index.reshape(keys.shape).astype(np.int32), place.astype(np.int8), owner.astype(np.int32)))
-        none = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.keys, self.counts, index = sum_by_key(*(np.concatenate(c) for c in zip(none, *found)))
-        self._at = np.split(index.astype(np.int32), np.cumsum([len(d) for d, _ in found])[:-1]) if found else []
-
-    def _inputs(self, evidence: np.ndarray, known_only: bool = False):
-        """By run and place in the word: the run's words, the place, the inputs (bit, byte, context) and the bytes' owners."""
-        for (start, end, index, place, owner), at in zip(self.runs, self._at):
-            chosen = self.known[start:end][owner] if known_only else True
-            for p in range(PLACES):
-                here = np.flatnonzero((place == p) & chosen)
-                yield slice(start, end), p, evidence[at[index[:, here]]].transpose(2, 1, 0), owner[here]
-
-    def log10_probability(self, evidence: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Of each word, given the log-odds of each key's bits."""
-        out = np.zeros(len(self.known))
-        for words, p, inputs, owner in self._inputs(evidence):
-            logit = np.matmul(inputs, weights[p][:, :, None].astype(np.float32))[:, :, 0]
-            out[words] -= np.bincount(owner, np.logaddexp(0, -logit).sum(0), words.stop - words.start)
-        return out / np.log(10)
-
-    def fit_weights(self, evidence: np.ndarray, turns: int = 8) -> np.ndarray:
-        """The weights best for the known words, by Newton's method, as terms that ``joint_weights`` adds up over sets of words."""
-        weights = np.full((PLACES, 8, len(ORDERS)), FIRST_WEIGHT)
-        for _ in range(turns):
-            slope = FIRST_WEIGHT - weights
-            curve = np.tile(np.eye(len(ORDERS)), (PLACES, 8, 1, 1))
-            for _, p, inputs, _ in self._inputs(evidence, known_only=True):
-                logit = np.matmul(inputs, weights[p][:, :, None].astype(np.float32))
-                wrong = 1 / (1 + np.exp(np.clip(logit, -30, 30)))
-                flipped = inputs.transpose(0, 2, 1)
-                slope[p] += np.matmul(flipped, wrong)[:, :, 0]
-                curve[p] += np.matmul(flipped, inputs * (wrong * (1 - wrong)))
-            step = np.clip(np.linalg.solve(curve, slope[..., None])[..., 0], -0.5, 0.5)
-            weights += step
-            if np.abs(step).max() < 0.01:
-                break
-        return np.concatenate([curve, np.matmul(curve, weights[..., None])], axis=-1)
+    """Some texts as keys: the distinct ``keys``, sorted, and ``counts``, how often the texts marked ``known`` have them."""
+
+    def __init__(self, texts: list[bytes], known: np.ndarray):
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        for data, starts, lengths, owner in _runs(texts):
+            keys, coded, learned = _keys(data, starts, lengths), _coded(data, starts), np.repeat(known[owner], lengths + len(_BEFORE))
+            new = _distinct(keys[:, coded & ~learned])[0]
+            found += [_distinct(keys[:, coded & learned]), (new, np.zeros(len(new), np.int64))]
+        self.keys, self.counts, _ = sum_by_key(*(np.concatenate(c) for c in zip(*found)))
+
+
+def bit_codes(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For sorted distinct ``keys``, by bit of the byte: a code for how often the context had this bit and the other one."""
+    out = np.zeros((8, len(keys)), np.uint8)
+    inner = counts
+    for bit in range(7, -1, -1) if len(keys) else ():
+        node = keys >> np.uint64(8 - bit)
+        starts = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]]))
+        outer = np.repeat(np.add.reduceat(counts, starts), np.diff(np.append(starts, len(keys))))
+        rough = np.clip(np.rint(_log_odds(inner, outer - inner) / _FINE), len(_PAIRS) + 1 - _MIDDLE, _MIDDLE - len(_PAIRS) - 1) + _MIDDLE
+        out[bit] = np.where(outer < _EXACT, outer * (outer + 1) // 2 + inner, rough)
+        inner = outer
+    return out
 
 
-def joint_weights(terms: np.ndarray) -> np.ndarray:
-    """Weights by place, bit and context: the mean of those fitted to each set of words, each as far as its words determine it."""
-    return np.linalg.solve(terms[..., :-1], terms[..., -1:])[..., 0]
+def _finder(distinct: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the places of keys among the ``distinct`` ones, all of which it must have."""
+    tables, left = [], np.arange(len(distinct), dtype=np.int32)
+    for factor in powers(_BASE, 200)[1:]:
+        shift = np.uint64(62 - len(left).bit_length())
+        table = np.zeros(1 << (64 - int(shift)), np.int32)
+        slots = distinct[left] * factor >> shift
+        table[slots] = left
+        tables.append((factor, shift, table))
+        left = left[table[slots] != left]
+        if not len(left):
+            break
+
+    def find(keys: np.ndarray) -> np.ndarray:
+        out, missing = np.zeros(len(keys), np.int32), slice(None)
+        for factor, shift, table in tables:
+            wanted = keys[missing]
+            out[missing] = found = table[wanted * factor >> shift]
+            wrong = np.flatnonzero(distinct[found] != wanted)
+            missing = wrong if isinstance(missing, slice) else missing[wrong]
+            if not len(missing):
+                break
+        return out
+
+    return find
+
+
+def read(texts: list[bytes], keys: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The log10 probability of each text.
+
+    ``codes`` has the ``bit_codes`` of all ``keys`` of the texts, a row a key. All pieces are read side by side, a byte at a time; each has weights
+    of its own. The bits of a byte have a set each, so they can be read and learned from at once.
+    """
+    codes = np.ascontiguousarray(codes)
+    nats, find, evidence, known = np.zeros(len(texts)), _finder(keys), _EVIDENCE[codes], codes[:, 0] > 0
+    for data, starts, lengths, owner in _runs(texts):
+        index = np.stack([find(keys) for keys in _keys(data, starts, lengths)], axis=1)
+        order = np.argsort(-lengths, kind="stable")
+        starts, lengths, owner = starts[order], lengths[order], owner[order]
+        weights = np.empty((len(starts) * (len(ORDERS) + 1), len(ORDERS), 8), np.float32)
+        weights[:] = np.array(FIRST_WEIGHTS)[:, None]
+        first_set, piece_nats = np.arange(len(starts)) * (len(ORDERS) + 1), np.zeros(len(starts))
+        for at, n in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()):
+            here = index[starts[:n] + at]
+            inputs = evidence.take(here, axis=0)
+            chosen = first_set[:n] + known.take(here).sum(axis=1)
+            mine = weights.take(chosen, axis=0)
+            against = np.exp(-np.einsum("nkb,nkb->nb", mine, inputs).clip(-20, 20))
+            piece_nats[:n] -= np.log1p(against).sum(axis=1)
+            inputs *= (RATE * against / (1 + against))[:, None]
+            mine += inputs
+            weights[chosen] = mine
+        nats += np.bincount(owner, piece_nats, len(texts))
+    return nats / np.log(10)

@@ -1,10 +1,9 @@
 """Score texts with a context-mixing language model of the corpus, and with word counts as a baseline.
 
-All words of the training documents are counted, by part of the hash range. The parts exchange
-counts of what follows each context in their words, which train the model; its mixing weights are
-fitted to all counted words. A word's own count is one more predictor: each count gives up ``DISCOUNT``, and what that
-adds up to is shared among all words by the bitwise model. The parts then answer every block with the counts and log-probabilities of its words, so
-each distinct word is scored once, however often it occurs.
+The training documents are counted: their words for the baseline, and for the model what follows each context, which may reach
+over several words. Each block of documents asks for what it needs, and each part of the hash range adds up its counts and answers all
+blocks. The texts are then read from start to end: the counts stay, while the weights that mix the
+contexts' predictions begin alike for every text and learn from each bit of it. So a score depends on the order of the words, but not on other texts read.
 """
 
 from __future__ import annotations
@@ -17,97 +16,16 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.blocks import answer, ask, each_row, pack_blocks, pack_sorted, part_bits, part_bounds, unpack_sorted
+from sluice.llm.blocks import answer, ask, pack_blocks, pack_sorted, part_bits, part_bounds, unpack_sorted
 from sluice.llm.common import materialize, read_table, unpacked
-from sluice.llm.context_mixing import TERMS, Spelling, joint_weights, path_counts, sum_by_key, support
+from sluice.llm.context_mixing import Spelling, bit_codes, distinct_keys, read, sum_by_key
 from sluice.llm.labelled import held_out
 from sluice.llm.tokens import Texts
 
-#: The token after the last word of a text. As white space, it is no word.
-END = b"\n"
-DISCOUNT = 0.75
 
-
-def _distinct(texts: list[bytes]) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarray]:
-    words = Texts(texts, lower=True)
-    return words, *np.unique(words.hashes, return_index=True, return_inverse=True)
-
-
-def _spelled(words: list[bytes]) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(b" ".join(words))
-
-
-def _words(spelled: bytes) -> list[bytes]:
-    return zstandard.ZstdDecompressor().decompress(spelled).split(b" ")
-
-
-def word_questions(blocks: DataFrame, bits: int) -> DataFrame:
-    """The distinct words of each block, by part, and how often its training documents have them."""
-    def questions(texts: list[bytes], docs: pa.StructArray) -> Iterator[tuple]:
-        words, distinct, first, index = _distinct(texts)
-        training = np.repeat(np.array(docs.field("training").to_pylist(), bool), words.sizes())
-        counts = np.bincount(index[training], minlength=len(distinct)).astype(np.int64)
-        bounds = part_bounds(distinct, bits)
-        for part in np.flatnonzero(np.diff(bounds)):
-            run = slice(bounds[part], bounds[part + 1])
-            spelled = [words.data[words.starts[i]:words.ends[i]] for i in first[run]]
-            yield int(part), pack_sorted(distinct[run]), counts[run].tobytes(), _spelled(spelled)
-
-    return materialize(ask(blocks, questions, "part int, hashes binary, counts binary, words binary"), "word-questions")
-
-
-def vocabulary(asked: DataFrame) -> DataFrame:
-    """One row a part: its distinct words, sorted by hash, with their counts in the training documents."""
-    def merge(table: pa.Table) -> pa.Table:
-        hashes = np.concatenate([unpack_sorted(v.as_buffer()) for v in table.column("hashes")])
-        counts = np.concatenate([np.frombuffer(v.as_buffer(), np.int64) for v in table.column("counts")])
-        distinct, first, index = np.unique(hashes, return_index=True, return_inverse=True)
-        total = np.zeros(len(distinct), np.int64)
-        np.add.at(total, index, counts)
-        spelled, at, taken = [None] * len(distinct), 0, dict(zip(first.tolist(), range(len(first))))
-        for v in table.column("words"):
-            for word in _words(v.as_py()):
-                if at in taken:
-                    spelled[taken[at]] = word
-                at += 1
-        return pa.table({"part": table.column("part")[:1], "hashes": pa.array([pack_sorted(distinct)]), "counts": pa.array([total.tobytes()]),
-                         "words": pa.array([_spelled(spelled)]), "tokens": pa.array([int(total.sum())]), "known": pa.array([int((total > 0).sum())])})
-
-    grouped = asked.select("part", "hashes", "counts", "words").groupBy("part")
-    return materialize(grouped.applyInArrow(merge, "part int, hashes binary, counts binary, words binary, tokens long, known long"), "vocabulary")
-
-
-def _spelling(row: dict, first: int) -> tuple[np.ndarray, Spelling]:
-    """The counts and the spelling of a part's words. The end token comes last; the part ``first`` learns it."""
-    counts = np.frombuffer(row["counts"].as_py(), np.int64)
-    words = _words(row["words"].as_py())
-    return counts, Spelling([*words, END], np.append(counts > 0, row["part"].as_py() == first))
-
-
-def exchange_contexts(words: DataFrame, bits: int, first: int) -> DataFrame:
-    """For each part of the words and each part of the keys of their contexts, the counts of the keys' bits in all words.
-
-    Each distinct word seen in training counts once: the model's part is to spell words that are rare or new.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in each_row(batches):
-            _, spelling = _spelling(row, first)
-            bounds = part_bounds(spelling.keys, bits)
-            for of in np.flatnonzero(np.diff(bounds)):
-                run = slice(bounds[of], bounds[of + 1])
-                yield pa.RecordBatch.from_arrays([pa.array([row["part"].as_py()], pa.int32()), pa.array([of], pa.int32()),
-                                                  pa.array([_squeezed(np.diff(spelling.keys[run], prepend=np.uint64(0)))], pa.binary()),
-                                                  pa.array([_squeezed(spelling.counts[run])], pa.binary())], names=["part", "of", "keys", "counts"])
-
-    def add(table: pa.Table) -> pa.Table:
-        keys = [np.cumsum(_unsqueezed(v.as_py()).view(np.uint64), dtype=np.uint64) for v in table.column("keys")]
-        distinct, total, index = sum_by_key(np.concatenate(keys), np.concatenate([_unsqueezed(v.as_py()) for v in table.column("counts")]))
-        paths, ends = path_counts(distinct, total), np.cumsum([len(k) for k in keys])
-        replies = [_squeezed(paths[:, index[end - len(k):end]]) for k, end in zip(keys, ends)]
-        return pa.table({"part": table.column("part"), "of": table.column("of"), "paths": pa.array(replies, pa.binary())})
-
-    asked = words.select("part", "counts", "words").mapInArrow(count, "part int, of int, keys binary, counts binary")
-    return materialize(asked.groupBy("of").applyInArrow(add, "part int, of int, paths binary"), "contexts")
+def _spaced(texts: list[bytes]) -> list[bytes]:
+    """The words of each text in lower case, each followed by a space."""
+    return [b" ".join([*text.lower().split(), b""]) for text in texts]
 
 
 def _squeezed(values: np.ndarray) -> bytes:
@@ -119,53 +37,43 @@ def _unsqueezed(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
-def _paths(contexts: pa.Table) -> np.ndarray:
-    """The counts of the bits of all keys of a part's words, in the order of the keys."""
-    replies = sorted(zip(contexts.column("of").to_pylist(), contexts.column("paths").to_pylist()))
-    return np.concatenate([_unsqueezed(paths).reshape(9, -1) for _, paths in replies], axis=1)
-
-
-def score_words(words: DataFrame, bits: int) -> tuple[DataFrame, float]:
-    """The ``part``, ``hashes`` and ``counts`` of all words with their ``spelled`` log10 probabilities, and that of the end token.
-
-    The mixing weights are fitted to all words seen in training, by part; sums of a few thousand numbers reach the driver, sixteen at most.
-    """
-    first = words.agg(F.min("part")).first()[0]
-    if first is None:
-        return words.select("part", "hashes", "counts", F.lit(b"").alias("spelled")), 16 * float(np.log10(0.5))
-    contexts = exchange_contexts(words, bits, first)
-
-    def fit(part: pa.Table, replies: pa.Table) -> pa.Table:
-        _, spelling = _spelling({c: part.column(c)[0] for c in part.column_names}, first)
-        return pa.table({"terms": pa.array([spelling.fit_weights(support(_paths(replies), own=1)).tobytes()], pa.binary())})
+def ask_counts(blocks: DataFrame, bits: int) -> DataFrame:
+    """The distinct words and context keys of each block, by part, and how often its training documents have them."""
+    def questions(texts: list[bytes], docs: pa.StructArray) -> Iterator[tuple]:
+        training = np.array(docs.field("training").to_pylist(), bool)
+        words = Texts(texts, lower=True)
+        distinct, counts, _ = sum_by_key(words.hashes, np.repeat(training, words.sizes()).astype(np.int64))
+        contexts = Spelling(_spaced(texts), training)
+        of_words, of_keys = part_bounds(distinct, bits), part_bounds(contexts.keys, bits)
+        for part in range(1 << bits):
+            w, k = slice(*of_words[part:part + 2]), slice(*of_keys[part:part + 2])
+            if w.start < w.stop or k.start < k.stop:
+                yield part, pack_sorted(distinct[w]), _squeezed(counts[w]), pack_sorted(contexts.keys[k]), _squeezed(contexts.counts[k])
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(np.frombuffer, sorted(row["terms"].as_py() for row in each_row(batches))))
-        if np.ndim(total):
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["terms"])
+    return ask(blocks, questions, "part int, words binary, word_counts binary, keys binary, key_counts binary")
 
-    spelled = words.select("part", "hashes", "counts", "words").groupBy("part").cogroup(contexts.groupBy("part"))
-    fitted = spelled.applyInArrow(fit, "terms binary").mapInArrow(add, "terms binary").repartition(16, "terms").mapInArrow(add, "terms binary")
-    terms = sum(map(np.frombuffer, sorted(bytes(r["terms"]) for r in fitted.collect())))
-    weights = joint_weights(terms.reshape(TERMS))
 
-    def score(part: pa.Table, replies: pa.Table) -> pa.Table:
-        _, spelling = _spelling({c: part.column(c)[0] for c in part.column_names}, first)
-        scores = spelling.log10_probability(support(_paths(replies)), weights)
-        return part.select(["part", "hashes", "counts"]).append_column("spelled", pa.array([scores[:-1].astype(np.float32).tobytes()], pa.binary())
-                                                                       ).append_column("end", pa.array([float(scores[-1])]))
+def answer_counts(asked: DataFrame) -> DataFrame:
+    """For each block and part, the ``counts`` of its words in all training documents and the ``codes`` of its keys' bits, in the order asked.
 
-    scored = materialize(spelled.applyInArrow(score, "part int, hashes binary, counts binary, spelled binary, end double"), "word-scores")
-    return scored.drop("end"), scored.where(F.col("part") == first).first()["end"]
+    One row of each part has the number of its words there (``tokens``) and of distinct ones (``known``), the others 0.
+    """
+    def add(table: pa.Table) -> pa.Table:
+        def summed(values: str, counts: str):
+            asked_for = [unpack_sorted(v.as_buffer()) for v in table.column(values)]
+            distinct, total, index = sum_by_key(np.concatenate(asked_for), np.concatenate([_unsqueezed(v.as_py()) for v in table.column(counts)]))
+            return distinct, total, np.split(index, np.cumsum([len(a) for a in asked_for])[:-1])
 
+        _, total, of_words = summed("words", "word_counts")
+        keys, key_total, of_keys = summed("keys", "key_counts")
+        codes, others = bit_codes(keys, key_total), [0] * (table.num_rows - 1)
+        packer = zstandard.ZstdCompressor(level=1)
+        return pa.table({"block": table.column("block"), "part": table.column("part"), "counts": pa.array([_squeezed(total[i]) for i in of_words], pa.binary()),
+                         "codes": pa.array([packer.compress(codes[:, i].tobytes()) for i in of_keys], pa.binary()),
+                         "tokens": pa.array([int(total.sum()), *others]), "known": pa.array([int((total > 0).sum()), *others])})
 
-def blended(counts: np.ndarray, spelled: np.ndarray, tokens: int, known: int) -> np.ndarray:
-    """log10 probability of words by their ``counts`` and the bitwise model's log10 probability."""
-    if not tokens:
-        return spelled
-    own = np.log10(np.maximum(counts - DISCOUNT, 1e-300) / tokens)
-    shared = spelled + np.log10(DISCOUNT * known / tokens)
-    return np.maximum(own, shared) + np.log10(1 + 10 ** -np.abs(own - shared))
+    answered = asked.groupBy("part").applyInArrow(add, "block long, part int, counts binary, codes binary, tokens long, known long")
+    return materialize(answered, "context-counts")
 
 
 def score_texts(docs: DataFrame, training: str = "training") -> DataFrame:
@@ -173,50 +81,36 @@ def score_texts(docs: DataFrame, training: str = "training") -> DataFrame:
 
     Learns from the rows where the column ``training`` is true. Added: ``n_tokens`` (words and one end), ``n_known`` (of them seen in training),
     ``train_tokens``, ``base_score`` (log10 probability by counts plus one), ``score`` (by the model) and
-    ``bits_per_byte`` (of the words and the white space after each). A null text is an empty one: an end alone. Columns
+    ``bits_per_byte`` (of the words, a space after each and the end). A null text is an empty one: an end alone. Columns
     of ``docs`` named like an added column are replaced.
     """
     blocks = pack_blocks(docs.withColumn("training", F.coalesce(F.col(training), F.lit(False))))
     bits = part_bits(blocks)
-    asked = word_questions(blocks, bits)
-    words = vocabulary(asked)
+    answers = answer_counts(ask_counts(blocks, bits))
     ends = docs.where(F.col(training)).count()
-    scored, end_spelled = score_words(words, bits)
-    total = words.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("known"), F.lit(0))).first()
+    total = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("known"), F.lit(0))).first()
     train_tokens = total[0] + ends
-    distinct_tokens = total[1] + (ends > 0)
-    floor = train_tokens + distinct_tokens + 1
-    end_score = float(blended(np.array([ends]), np.array([end_spelled]), train_tokens, distinct_tokens)[0])
-
-    def reply(questions: pa.Table, known: pa.Table) -> pa.Table:
-        hashes, counts = unpack_sorted(known.column("hashes")[0].as_py()), np.frombuffer(known.column("counts")[0].as_py(), np.int64)
-        scores = np.frombuffer(known.column("spelled")[0].as_py(), np.float32).astype(float)
-        scores = blended(counts, scores, train_tokens, distinct_tokens).astype(np.float32)
-        at = [np.searchsorted(hashes, unpack_sorted(v.as_buffer())) for v in questions.column("hashes")]
-        return pa.table({"block": questions.column("block"), "part": questions.column("part"),
-                         "counts": pa.array([counts[i].tobytes() for i in at], pa.binary()), "scores": pa.array([scores[i].tobytes() for i in at], pa.binary())})
-
-    answers = (asked.select("block", "part", "hashes").groupBy("part").cogroup(scored.groupBy("part"))
-               .applyInArrow(reply, "block long, part int, counts binary, scores binary"))
+    floor = np.log10(train_tokens + total[1] + (ends > 0) + 1)
 
     def score(texts: list[bytes], given: dict[int, tuple]) -> list:
-        words_, distinct, _, index = _distinct(texts)
-        counts, scores, bounds = np.zeros(len(distinct), np.int64), np.zeros(len(distinct)), part_bounds(distinct, bits)
-        for part, (seen, scored) in given.items():
-            counts[bounds[part]:bounds[part + 1]] = np.frombuffer(seen, np.int64)
-            scores[bounds[part]:bounds[part + 1]] = np.frombuffer(scored, np.float32)
-        owner = np.repeat(np.arange(len(texts)), words_.sizes())
+        words, spaced = Texts(texts, lower=True), _spaced(texts)
+        distinct, index = np.unique(words.hashes, return_inverse=True)
+        parts = sorted(given)
+        counts = np.concatenate([np.zeros(0, np.int64), *(_unsqueezed(given[p][0]) for p in parts)])
+        codes = np.concatenate([np.frombuffer(zstandard.ZstdDecompressor().decompress(given[p][1]), np.uint8).reshape(8, -1).T for p in parts])
+        owner = np.repeat(np.arange(len(texts)), words.sizes())
 
         def by_text(values, end):
             return np.bincount(owner, values[index], len(texts)) + end
 
-        score_ = by_text(scores, end_score)
-        coded = np.bincount(owner, words_.ends - words_.starts + 1, len(texts)) + 2
-        return [words_.sizes() + 1, by_text(counts > 0, ends > 0).astype(np.int64), np.full(len(texts), train_tokens),
-                by_text(np.log10(counts + 1) - np.log10(floor), np.log10(ends + 1) - np.log10(floor)), score_, -score_ * np.log2(10) / coded]
+        score_ = read(spaced, distinct_keys(spaced), codes)
+        return [words.sizes() + 1, by_text(counts > 0, ends > 0).astype(np.int64), np.full(len(texts), train_tokens),
+                by_text(np.log10(counts + 1) - floor, np.log10(ends + 1) - floor), score_,
+                -score_ * np.log2(10) / np.array([len(t) + 1 for t in spaced])]
 
     added = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
-    out = answer(blocks, answers, score, "n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double")
+    out = answer(blocks, answers.select("block", "part", "counts", "codes"), score,
+                 "n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double")
     return out.select(*unpacked(out, "doc", *added))
 
 

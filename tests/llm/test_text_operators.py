@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from sluice.llm.context_mixing import ORDERS, Spelling
+from sluice.llm.context_mixing import FIRST_WEIGHTS, ORDERS, PRIOR, RATE, Spelling
 from sluice.llm.decontamination import find_items
 from sluice.llm.language_model import score_texts
 from sluice.llm.repeated_spans import remove_repeated_spans
@@ -71,6 +71,34 @@ def test_word_counts_and_scores(documents):
         assert r.score < 0 and r.bits_per_byte > 0
 
 
+def test_score_reads_across_words_and_learns_on_the_way(documents):
+    rows = [(i, text(i, 30, 40)) for i in range(8)] + [(8, "w1 w2 w3 w4"), (9, "w4 w3 w2 w1"), (10, ""), (11, "w7 " * 60)]
+    spaced = {i: "".join(w + " " for w in t.split()) + " " for i, t in rows}
+
+    def contexts(t, at):
+        return [(k, t[t.rfind(" ", 0, at) + 1:at] if k is None else (" " * 5 + t[:at])[at + 5 - k:]) for k in ORDERS]
+
+    seen = collections.Counter((c, f"{ord(t[at]):08b}"[:bits]) for i, t in spaced.items() if i % 5 for at in range(len(t))
+                               for c in contexts(t, at) for bits in range(9))
+
+    def score(t):
+        weights, total = collections.defaultdict(lambda: list(FIRST_WEIGHTS)), 0
+        for at, byte in enumerate(t):
+            here, bits = contexts(t, at), f"{ord(byte):08b}"
+            for b in range(8):
+                other = bits[:b] + "10"[int(bits[b])]
+                inputs = [math.log((seen[c, bits[:b + 1]] + PRIOR) / (seen[c, other] + PRIOR)) for c in here]
+                mine = weights[b, sum(seen[c, ""] > 0 for c in here)]
+                wrong = 1 / (1 + math.exp(sum(w * x for w, x in zip(mine, inputs))))
+                total += math.log10(1 - wrong)
+                mine[:] = [w + RATE * wrong * x for w, x in zip(mine, inputs)]
+        return total
+
+    found = {r.doc_id: r.score for r in score_texts(documents(*rows).selectExpr("*", "doc_id % 5 <> 0 AS training")).collect()}
+    assert found == {i: pytest.approx(score(t), rel=0.01) for i, t in spaced.items()}
+    assert abs(found[8] - found[9]) > 0.1
+
+
 def test_no_two_contexts_of_a_large_vocabulary_share_a_count():
     vocabulary = [f"{i * 7919 % 1000003:06d}".encode() for i in range(60_000)]
     wanted = collections.Counter()
