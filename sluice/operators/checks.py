@@ -25,6 +25,8 @@ from sluice.functions.predicates import (all_null, as_column, case_insensitive_k
                                          is_not_true, is_true)
 
 _PARENT_KEY = "__parent_key"
+#: Unmatched keys that are looked up row by row before any row is shuffled.
+_FEW_KEYS = 1000
 _COUNT = "n"
 
 
@@ -275,13 +277,17 @@ def unmatched_keys(child: DataFrame, parent: DataFrame, child_cols: list[str],
 def _rows_with_keys(df: DataFrame, cols: list[str], keys: DataFrame) -> DataFrame:
     """Rows of ``df`` whose key is among ``keys``: a semi join on the (usually few) keys.
 
-    Adaptive execution broadcasts ``keys`` when its measured size is small, so
-    ``df`` is then filtered where it lies and never shuffled. Otherwise both sides
-    are shuffled. The hash as a further join key gives ``keys`` a shuffle of its own
+    Up to ``_FEW_KEYS`` keys are looked up where the rows lie, so that no other row is
+    shuffled for the join: a column of few values, such as a language, would send most
+    of the table to one task. The hash as a further join key gives ``keys`` a shuffle of its own
     instead of the one that made it distinct, without which a hot key's rows could
     not be split over tasks.
     """
-    same_hash = F.xxhash64(*[df[c] for c in cols]) == F.xxhash64(*[keys[f"__key{i}"] for i in range(len(cols))])
+    names = [f"__key{i}" for i in range(len(cols))]
+    some = keys.limit(_FEW_KEYS + 1).agg(F.collect_list(F.struct(*names))).scalar()
+    row_key = F.struct(*[df[c].alias(n) for c, n in zip(cols, names)])
+    df = df.where((F.size(some) > _FEW_KEYS) | F.array_contains(some, row_key))
+    same_hash = F.xxhash64(*[df[c] for c in cols]) == F.xxhash64(*[keys[n] for n in names])
     return df.join(keys, _match(df, cols, keys, "__key") & same_hash, "left_semi")
 
 

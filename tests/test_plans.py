@@ -54,6 +54,26 @@ def test_not_in_never_needs_a_broadcast(spark, sf001):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def test_reference_check_shuffles_only_rows_with_unmatched_keys(spark, monkeypatch):
+    films = spark.range(20_000).selectExpr("id", "CASE WHEN id % 100 = 0 THEN 40 + id % 7 ELSE 1 END AS language_id")
+    languages = spark.createDataFrame([(1,), (41,)], "language_id long")
+    wanted = sorted(i for i in range(0, 20_000, 100) if i % 7 != 1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for few, shuffled in ((1000, len(wanted)), (3, 20_000)):
+            monkeypatch.setattr(checks, "_FEW_KEYS", few)
+            found = checks.check_foreign_key(films, languages, "language_id", nulls="ignore")
+            assert sorted(r.id for r in found.collect()) == wanted
+            rows = found._jdf.queryExecution().executedPlan()
+            while "Exchange" not in rows.nodeName():
+                rows = rows.children().head()
+            assert rows.metrics().apply("shuffleRecordsWritten").value() == shuffled
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_reconcile_join_counts_the_source_before_joining(spark, sf001):
     text = plan(models.actor_reconcile_join(spark, sf001))
     assert "Generate" in text and "HashAggregate" in text
