@@ -13,7 +13,7 @@ counts hold the counts of all bits. No two contexts share a count, however many
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -28,11 +28,13 @@ RATE = 0.01
 PIECE = 1 << 12
 #: Bytes read at once, and those whose keys are made at once, which a processor's cache holds.
 RUN = 2 << 20
-_CACHED = 1 << 17
+_CACHED = 1 << 15
+_ONE, _RATE, _MOST = np.float32(1), np.float32(RATE), np.float32(20)
 _BEFORE = b" " * 5
-_SALTS = mix(powers(0xD1342543DE82EF95, len(ORDERS)))
+_SALTS = mix(powers(0xD1342543DE82EF95, len(ORDERS) + len(_BEFORE) + 1))
+_FOLLOWING = np.uint64(0xFF)
 _BASE = 0x9E3779B97F4A7C15
-_POWERS, _INVERSES = powers(_BASE, 2 * _CACHED), powers(pow(_BASE, -1, 1 << 64), 2 * _CACHED)
+_POWERS, _INVERSES = powers(_BASE, _CACHED), powers(pow(_BASE, -1, 1 << 64), _CACHED)
 
 #: Fewer occurrences than this are told apart exactly, as pairs; of more, only the log-odds are kept, in steps of ``_FINE``.
 _EXACT = 12
@@ -65,59 +67,56 @@ def _runs(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
                lengths - len(_BEFORE), np.array([i for i, _ in pieces[first:last]]))
 
 
-def _keys(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The keys of all bytes, a row a context."""
-    out = np.empty((len(ORDERS), len(data)), np.uint64)
-    for first, last in groups_of(lengths.tolist(), _CACHED):
-        run = slice(starts[first] - len(_BEFORE), starts[last - 1] + lengths[last - 1])
-        out[:, run] = _run_keys(data[run], starts[first:last] - starts[first])
-    return out
-
+def _joint(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all bytes, a key of all contexts together, and a hash of the word so far.
 
-def _run_keys(data: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    wide, before, known = data.astype(np.uint64), np.zeros(len(data), np.uint64), 0
-    contexts = np.empty((len(ORDERS), len(data)), np.uint64)
-    for context, order in zip(contexts, ORDERS):
-        if order is None:
-            first = np.concatenate([[True], data[:-1] == 32])
-            first[begins] = True
-            begin = np.maximum.accumulate(np.where(first, np.arange(len(data)), 0))
-            sums = np.concatenate([[np.uint64(0)], np.cumsum((wide + np.uint64(1)) * _POWERS[:len(data)])])
-            context[:] = (sums[:-1] - sums[begin]) * _INVERSES[begin]
-        else:
-            for back in range(known + 1, order + 1):
-                before[back:] |= wide[:-back] << np.uint64(8 * back - 8)
-            context[:], known = before, order
-    return mix(contexts + _SALTS[:, None]) & np.uint64(0xFFFFFFFFFFFFFF00) | data
+    From five bytes on, the word so far has all bytes of the other contexts; the five bytes before have any shorter one.
+    """
+    at = np.arange(len(data))
+    first = np.concatenate([[True], data[:-1] == 32])
+    first[begins] = True
+    begin = np.maximum.accumulate(np.where(first, at, 0))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _POWERS[:len(data)])])
+    word = (sums[:-1] - sums[begin]) * _INVERSES[begin]
+    length = np.minimum(at - begin, len(_BEFORE))
+    longest = np.where(length == len(_BEFORE), word, _before(data) >> np.uint64(64 - 8 * len(_BEFORE)))
+    return mix(longest + _SALTS[len(ORDERS):].take(length)) & ~_FOLLOWING | data, word
+
+
+def _before(data: np.ndarray) -> np.ndarray:
+    """The 8 bytes before each byte as one number, the last one highest."""
+    return np.ndarray(len(data), "<u8", bytes(8) + data.tobytes(), strides=(1,))
+
+
+def _spelled(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of every coded byte among the distinct cases of a byte after all its contexts, and the keys of these cases, a row a context."""
+    joint, word = np.empty(len(data), np.uint64), np.empty(len(data), np.uint64)
+    for first, last in groups_of((lengths + len(_BEFORE)).tolist(), _CACHED):
+        run = slice(starts[first] - len(_BEFORE), starts[last - 1] + lengths[last - 1])
+        joint[run], word[run] = _joint(data[run], starts[first:last] - starts[first])
+    coded = np.ones(len(data), bool)
+    for back in range(1, len(_BEFORE) + 1):
+        coded[starts - back] = False
+    joint = joint[coded]
+    cases = _distinct(joint)
+    places, example = _places(joint, cases), np.empty(len(cases), np.int64)
+    example[places] = np.flatnonzero(coded)
+    before = _before(data)[example]
+    contexts = np.stack([word[example] if order is None else before >> np.uint64(64 - 8 * order) for order in ORDERS])
+    return places, mix(contexts + _SALTS[:len(ORDERS), None]) & ~_FOLLOWING | data[example]
 
 
 def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys, sorted, their summed counts, and the place of each given key among them."""
-    distinct, index = np.unique(keys, return_inverse=True)
-    total = np.zeros(len(distinct), np.int64)
+    distinct = _distinct(keys)
+    index, total = _places(keys, distinct), np.zeros(len(distinct), np.int64)
     np.add.at(total, index, counts)
     return distinct, total, index
 
 
-def _coded(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Which bytes are no mere context."""
-    coded = np.ones(len(data), bool)
-    for back in range(1, len(_BEFORE) + 1):
-        coded[starts - back] = False
-    return coded
-
-
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, sorted, and how often each occurs."""
-    keys = np.sort(keys, axis=None)
-    first = np.flatnonzero(np.concatenate([np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1]]))
-    return keys[first], np.diff(np.append(first, len(keys)))
-
-
-def distinct_keys(texts: list[bytes]) -> np.ndarray:
-    """The ``keys`` of ``Spelling``, without counts."""
-    found = [_distinct(_keys(data, starts, lengths)[:, _coded(data, starts)])[0] for data, starts, lengths, _ in _runs(texts)]
-    return _distinct(np.concatenate([np.zeros(0, np.uint64), *found]))[0]
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[np.concatenate([np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1]])]
 
 
 class Spelling:
@@ -126,9 +125,9 @@ class Spelling:
     def __init__(self, texts: list[bytes], known: np.ndarray):
         found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
         for data, starts, lengths, owner in _runs(texts):
-            keys, coded, learned = _keys(data, starts, lengths), _coded(data, starts), np.repeat(known[owner], lengths + len(_BEFORE))
-            new = _distinct(keys[:, coded & ~learned])[0]
-            found += [_distinct(keys[:, coded & learned]), (new, np.zeros(len(new), np.int64))]
+            places, keys = _spelled(data, starts, lengths)
+            counts = np.bincount(places[np.repeat(known[owner], lengths)], minlength=keys.shape[1])
+            found += [sum_by_key(of_context, counts)[:2] for of_context in keys]
         self.keys, self.counts, _ = sum_by_key(*(np.concatenate(c) for c in zip(*found)))
 
 
@@ -146,57 +145,68 @@ def bit_codes(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return out
 
 
-def _finder(distinct: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """A function that gives the places of keys among the ``distinct`` ones, all of which it must have."""
-    tables, left = [], np.arange(len(distinct), dtype=np.int32)
+def _places(keys: np.ndarray, distinct: np.ndarray) -> np.ndarray:
+    """The places of ``keys`` among the ``distinct`` ones, all of which are known to be there."""
+    out, missing, left = np.zeros(len(keys), np.int32), None, np.arange(len(distinct), dtype=np.int32)
     for factor in powers(_BASE, 200)[1:]:
-        shift = np.uint64(62 - len(left).bit_length())
-        table = np.zeros(1 << (64 - int(shift)), np.int32)
-        slots = distinct[left] * factor >> shift
+        # Keys that share a slot are left to the next factor, so a filled slot is always right.
+        shift = np.uint64(61 - len(left).bit_length())
+        table, slots = np.full(1 << (64 - int(shift)), -1, np.int32), distinct[left] * factor >> shift
         table[slots] = left
-        tables.append((factor, shift, table))
-        left = left[table[slots] != left]
-        if not len(left):
-            break
-
-    def find(keys: np.ndarray) -> np.ndarray:
-        out, missing = np.zeros(len(keys), np.int32), slice(None)
-        for factor, shift, table in tables:
-            wanted = keys[missing]
-            out[missing] = found = table[wanted * factor >> shift]
-            wrong = np.flatnonzero(distinct[found] != wanted)
-            missing = wrong if isinstance(missing, slice) else missing[wrong]
-            if not len(missing):
-                break
-        return out
-
-    return find
-
-
-def read(texts: list[bytes], keys: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        table[slots[table[slots] != left]] = -1
+        left = left[table[slots] < 0]
+        if missing is None:
+            for at in range(0, len(keys), _CACHED):
+                out[at:at + _CACHED] = table.take((keys[at:at + _CACHED] * factor >> shift).view(np.int64))
+            missing = np.flatnonzero(out < 0)
+        else:
+            out[missing] = found = table[keys[missing] * factor >> shift]
+            missing = missing[found < 0]
+        if not len(missing):
+            return out
+    raise ValueError("a key is not among the distinct ones")
+
+
+def read(texts: list[bytes], codes: np.ndarray) -> np.ndarray:
     """The log10 probability of each text.
 
-    ``codes`` has the ``bit_codes`` of all ``keys`` of the texts, a row a key. All pieces are read side by side, a byte at a time; each has weights
-    of its own. The bits of a byte have a set each, so they can be read and learned from at once.
+    ``codes`` has the ``bit_codes`` of all ``keys`` of the texts' ``Spelling``, a row a key. All pieces are read side by side, a byte at a time; each
+    has weights of its own. The bits of a byte have a set each, so they can be read and learned from at once.
     """
-    codes = np.ascontiguousarray(codes)
-    nats, find, evidence, known = np.zeros(len(texts)), _finder(keys), _EVIDENCE[codes], codes[:, 0] > 0
-    for data, starts, lengths, owner in _runs(texts):
-        index = np.stack([find(keys) for keys in _keys(data, starts, lengths)], axis=1)
+    codes = np.ascontiguousarray(codes).view(np.uint64)[:, 0]  # those of all bits as one number
+    runs = [(*_spelled(data, starts, lengths), lengths, owner) for data, starts, lengths, owner in _runs(texts)]
+    distinct = _distinct(np.concatenate([np.zeros(0, np.uint64), *(_distinct(keys.ravel()) for _, keys, _, _ in runs)]))
+    nats, sets, contexts = np.zeros(len(texts)), len(ORDERS) + 1, np.arange(len(ORDERS))[:, None]
+    for places, keys, lengths, owner in runs:
+        # The codes of all contexts lie side by side, so that what one byte needs is read at once.
+        evidence = np.empty(keys.shape[::-1], np.uint64)
+        for context, of_context in enumerate(keys):
+            own = _distinct(of_context)
+            evidence[:, context] = codes[np.searchsorted(distinct, own)][_places(of_context, own)]
+        known, starts = (evidence.view(np.uint8)[:, ::8] > 0).sum(axis=1, dtype=np.int8), np.cumsum(lengths) - lengths
         order = np.argsort(-lengths, kind="stable")
         starts, lengths, owner = starts[order], lengths[order], owner[order]
-        weights = np.empty((len(starts) * (len(ORDERS) + 1), len(ORDERS), 8), np.float32)
-        weights[:] = np.array(FIRST_WEIGHTS)[:, None]
-        first_set, piece_nats = np.arange(len(starts)) * (len(ORDERS) + 1), np.zeros(len(starts))
+        # By context and piece: the weights of the set in use, for all bits; and those of all sets, which a change of set looks up.
+        used, chosen = np.empty((len(ORDERS), len(starts), 8), np.float32), np.zeros(len(starts), np.int8)
+        used[:] = np.array(FIRST_WEIGHTS)[:, None, None]
+        kept, piece_nats = np.repeat(used[:, None], sets, axis=1), np.zeros((len(starts), 8))
         for at, n in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()):
-            here = index[starts[:n] + at]
-            inputs = evidence.take(here, axis=0)
-            chosen = first_set[:n] + known.take(here).sum(axis=1)
-            mine = weights.take(chosen, axis=0)
-            against = np.exp(-np.einsum("nkb,nkb->nb", mine, inputs).clip(-20, 20))
-            piece_nats[:n] -= np.log1p(against).sum(axis=1)
-            inputs *= (RATE * against / (1 + against))[:, None]
-            mine += inputs
-            weights[chosen] = mine
-        nats += np.bincount(owner, piece_nats, len(texts))
+            here = places.take(starts[:n] + at)
+            wanted = known.take(here)
+            changed = np.flatnonzero(wanted != chosen[:n])
+            if len(changed):
+                kept[contexts, chosen[changed], changed] = used[:, changed]
+                chosen[changed] = new = wanted[changed]
+                used[:, changed] = kept[contexts, new, changed]
+            inputs = _EVIDENCE.take(np.ascontiguousarray(evidence.take(here, axis=0).T).view(np.uint8), mode="clip").reshape(-1, n, 8)
+            weights = used[:, :n]
+            against = (weights * inputs).sum(axis=0)
+            np.negative(against, out=against)
+            np.exp(np.minimum(against, _MOST, out=against), out=against)
+            piece_nats[:n] -= np.log1p(against)
+            against /= against + _ONE
+            against *= _RATE
+            inputs *= against
+            weights += inputs
+        nats += np.bincount(owner, piece_nats.sum(axis=1), len(texts))
     return nats / np.log(10)

@@ -16,9 +16,9 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.blocks import answer, ask, pack_blocks, pack_sorted, part_bits, part_bounds, unpack_sorted
+from sluice.llm.blocks import answer, ask, pack_blocks, part_bits, part_bounds
 from sluice.llm.common import materialize, read_table, unpacked
-from sluice.llm.context_mixing import Spelling, bit_codes, distinct_keys, read, sum_by_key
+from sluice.llm.context_mixing import Spelling, bit_codes, read, sum_by_key
 from sluice.llm.labelled import held_out
 from sluice.llm.tokens import Texts
 
@@ -37,6 +37,21 @@ def _unsqueezed(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
+def _packed_keys(keys: np.ndarray) -> tuple[bytes, bytes]:
+    """Sorted distinct keys, in less room: how far each context is from the one before, with its number of bytes that follow; and these bytes."""
+    context = keys >> np.uint64(8)
+    first = np.flatnonzero(np.diff(context, prepend=~context[:1]))
+    sizes = np.diff(first, append=len(keys)).astype(np.uint64) - np.uint64(1)
+    following = zstandard.ZstdCompressor(level=1).compress(keys.astype(np.uint8).tobytes())
+    return _squeezed(np.diff(context[first], prepend=np.uint64(0)) | sizes << np.uint64(56)), following
+
+
+def _unpacked_keys(contexts: bytes, following: bytes) -> np.ndarray:
+    steps = _unsqueezed(contexts).view(np.uint64)
+    context = np.cumsum(steps & np.uint64((1 << 56) - 1), dtype=np.uint64)
+    return np.repeat(context << np.uint64(8), (steps >> np.uint64(56)).astype(np.int64) + 1) | np.frombuffer(zstandard.ZstdDecompressor().decompress(following), np.uint8)
+
+
 def ask_counts(blocks: DataFrame, bits: int) -> DataFrame:
     """The distinct words and context keys of each block, by part, and how often its training documents have them."""
     def questions(texts: list[bytes], docs: pa.StructArray) -> Iterator[tuple]:
@@ -48,9 +63,10 @@ def ask_counts(blocks: DataFrame, bits: int) -> DataFrame:
         for part in range(1 << bits):
             w, k = slice(*of_words[part:part + 2]), slice(*of_keys[part:part + 2])
             if w.start < w.stop or k.start < k.stop:
-                yield part, pack_sorted(distinct[w]), _squeezed(counts[w]), pack_sorted(contexts.keys[k]), _squeezed(contexts.counts[k])
+                yield (part, _squeezed(np.diff(distinct[w], prepend=np.uint64(0))), _squeezed(counts[w]), *_packed_keys(contexts.keys[k]),
+                       _squeezed(contexts.counts[k]))
 
-    return ask(blocks, questions, "part int, words binary, word_counts binary, keys binary, key_counts binary")
+    return ask(blocks, questions, "part int, words binary, word_counts binary, contexts binary, following binary, key_counts binary")
 
 
 def answer_counts(asked: DataFrame) -> DataFrame:
@@ -59,13 +75,12 @@ def answer_counts(asked: DataFrame) -> DataFrame:
     One row of each part has the number of its words there (``tokens``) and of distinct ones (``known``), the others 0.
     """
     def add(table: pa.Table) -> pa.Table:
-        def summed(values: str, counts: str):
-            asked_for = [unpack_sorted(v.as_buffer()) for v in table.column(values)]
+        def summed(asked_for: list[np.ndarray], counts: str):
             distinct, total, index = sum_by_key(np.concatenate(asked_for), np.concatenate([_unsqueezed(v.as_py()) for v in table.column(counts)]))
             return distinct, total, np.split(index, np.cumsum([len(a) for a in asked_for])[:-1])
 
-        _, total, of_words = summed("words", "word_counts")
-        keys, key_total, of_keys = summed("keys", "key_counts")
+        _, total, of_words = summed([np.cumsum(_unsqueezed(v.as_py()).view(np.uint64), dtype=np.uint64) for v in table.column("words")], "word_counts")
+        keys, key_total, of_keys = summed([_unpacked_keys(c.as_py(), f.as_py()) for c, f in zip(table.column("contexts"), table.column("following"))], "key_counts")
         codes, others = bit_codes(keys, key_total), [0] * (table.num_rows - 1)
         packer = zstandard.ZstdCompressor(level=1)
         return pa.table({"block": table.column("block"), "part": table.column("part"), "counts": pa.array([_squeezed(total[i]) for i in of_words], pa.binary()),
@@ -103,7 +118,7 @@ def score_texts(docs: DataFrame, training: str = "training") -> DataFrame:
         def by_text(values, end):
             return np.bincount(owner, values[index], len(texts)) + end
 
-        score_ = read(spaced, distinct_keys(spaced), codes)
+        score_ = read(spaced, codes)
         return [words.sizes() + 1, by_text(counts > 0, ends > 0).astype(np.int64), np.full(len(texts), train_tokens),
                 by_text(np.log10(counts + 1) - floor, np.log10(ends + 1) - floor), score_,
                 -score_ * np.log2(10) / np.array([len(t) + 1 for t in spaced])]
