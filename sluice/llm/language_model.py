@@ -70,7 +70,7 @@ def ask_counts(blocks: DataFrame, bits: int) -> DataFrame:
 
 
 def answer_counts(asked: DataFrame) -> DataFrame:
-    """For each block and part, the ``counts`` of its words in all training documents and the ``codes`` of its keys' bits, in the order asked.
+    """For each block and part, the ``counts`` of its words in all training documents and the ``codes`` of its keys' bits, as changes from bit to bit, in the order asked.
 
     One row of each part has the number of its words there (``tokens``) and of distinct ones (``known``), the others 0.
     """
@@ -81,7 +81,8 @@ def answer_counts(asked: DataFrame) -> DataFrame:
 
         _, total, of_words = summed([np.cumsum(_unsqueezed(v.as_py()).view(np.uint64), dtype=np.uint64) for v in table.column("words")], "word_counts")
         keys, key_total, of_keys = summed([_unpacked_keys(c.as_py(), f.as_py()) for c, f in zip(table.column("contexts"), table.column("following"))], "key_counts")
-        codes, others = bit_codes(keys, key_total), [0] * (table.num_rows - 1)
+        # A bit's code is often that of the bit before, so only changes are sent.
+        codes, others = np.diff(bit_codes(keys, key_total), axis=0, prepend=np.uint8(0)), [0] * (table.num_rows - 1)
         packer = zstandard.ZstdCompressor(level=1)
         return pa.table({"block": table.column("block"), "part": table.column("part"), "counts": pa.array([_squeezed(total[i]) for i in of_words], pa.binary()),
                          "codes": pa.array([packer.compress(codes[:, i].tobytes()) for i in of_keys], pa.binary()),
@@ -112,7 +113,8 @@ def score_texts(docs: DataFrame, training: str = "training") -> DataFrame:
         distinct, index = np.unique(words.hashes, return_inverse=True)
         parts = sorted(given)
         counts = np.concatenate([np.zeros(0, np.int64), *(_unsqueezed(given[p][0]) for p in parts)])
-        codes = np.concatenate([np.frombuffer(zstandard.ZstdDecompressor().decompress(given[p][1]), np.uint8).reshape(8, -1).T for p in parts])
+        changes = [np.frombuffer(zstandard.ZstdDecompressor().decompress(given[p][1]), np.uint8).reshape(8, -1) for p in parts]
+        codes = np.concatenate([np.cumsum(c, axis=0, dtype=np.uint8).T for c in changes])
         owner = np.repeat(np.arange(len(texts)), words.sizes())
 
         def by_text(values, end):

@@ -3,6 +3,7 @@
 import collections
 import math
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -111,6 +112,16 @@ def test_no_two_contexts_of_a_large_vocabulary_share_a_count():
     assert len(wanted) * 8 > 1 << 18 and sorted(spelling.counts.tolist()) == sorted(wanted.values())
 
 
+def test_counting_contexts_needs_little_memory():
+    texts = [text(i, 500).encode() for i in range(700)]
+    tracemalloc.start()
+    try:
+        Spelling(texts, np.ones(len(texts), bool))
+        assert tracemalloc.get_traced_memory()[1] < 50 * sum(map(len, texts))
+    finally:
+        tracemalloc.stop()
+
+
 def test_quality_rules(documents):
     good = [(100 + i, text(i, 120)) for i in range(30)]
     junk = [(200, text(1, 40).replace(" ", " ### ")), (201, text(2, 40).replace(" ", " | "))]
